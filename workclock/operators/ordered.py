@@ -46,23 +46,32 @@ def process_window() -> Window:
     return Window.partitionBy("process_id").orderBy("bucket")
 
 
+def prefix_within_process(df: DataFrame, order_cols: list[str], value: F.Column, out: str,
+                          time_col: str, split_us: int = SPLIT_US, inclusive: bool = True) -> DataFrame:
+    """Running sum of ``value`` per ``process_id`` in ``order_cols`` order, without a per-process task.
+
+    Rows are bucketed by ``time_col`` (epoch microseconds, non-decreasing along
+    ``order_cols``).  Each row gets the running sum inside its bucket plus the
+    total of the process's earlier buckets (a level-2 window over one row per
+    bucket).  ``inclusive=False`` excludes the row itself.
+    """
+    b, v = "_px_bucket", "_px_value"
+    df = df.withColumn(b, floor_div(time_col, split_us)).withColumn(v, value)
+    frame_end = 0 if inclusive else -1
+    local = F.sum(v).over(Window.partitionBy("process_id", b).orderBy(*order_cols)
+                          .rowsBetween(Window.unboundedPreceding, frame_end))
+    summed = df.withColumn("_px_local", F.coalesce(local, F.lit(0)))
+    totals = df.groupBy("process_id", b).agg(F.sum(v).alias("_px_total"))
+    before = F.sum("_px_total").over(Window.partitionBy("process_id").orderBy(b)
+                                     .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select("process_id", b, F.coalesce(before, F.lit(0)).alias("_px_offset"))
+    return (summed.join(offsets, ["process_id", b])
+            .withColumn(out, F.col("_px_offset") + F.col("_px_local"))
+            .drop(b, v, "_px_local", "_px_offset"))
+
+
 def rank_within_process(df: DataFrame, order_col: str, out: str, split_us: int = SPLIT_US,
                         time_col: str | None = None) -> DataFrame:
-    """Number rows 1, 2, ... per ``process_id`` in ``order_col`` order, without a per-process task.
-
-    Rows are bucketed by ``time_col`` (epoch microseconds; it must not decrease
-    along ``order_col``).  Each row gets its rank inside its bucket plus the
-    number of rows of the process in earlier buckets.
-    """
-    time_col = time_col or order_col
-    b = "_rank_bucket"
-    df = df.withColumn(b, floor_div(time_col, split_us))
-    local = F.row_number().over(Window.partitionBy("process_id", b).orderBy(order_col))
-    ranked = df.withColumn("_local_rank", local)
-    counts = ranked.groupBy("process_id", b).agg(F.count("*").alias("_n"))
-    before = F.sum("_n").over(Window.partitionBy("process_id").orderBy(b)
-                              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select("process_id", b, F.coalesce(before, F.lit(0)).alias("_offset"))
-    return (ranked.join(offsets, ["process_id", b])
-            .withColumn(out, (F.col("_offset") + F.col("_local_rank")).cast("int"))
-            .drop(b, "_local_rank", "_offset"))
+    """Number rows 1, 2, ... per ``process_id`` in ``order_col`` order (see ``prefix_within_process``)."""
+    ranked = prefix_within_process(df, [order_col], F.lit(1), out, time_col or order_col, split_us)
+    return ranked.withColumn(out, F.col(out).cast("int"))
