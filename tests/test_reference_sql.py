@@ -1,0 +1,29 @@
+"""Each query with reference SQL beside its code equals that SQL (DuckDB) on the sf0.01 tables."""
+
+import datetime as dt
+from pathlib import Path
+
+import pytest
+
+import workclock
+from workclock import jobs
+
+from conftest import as_multiset, data_dir, duck_for
+
+SQL_FILES = sorted(Path(workclock.__file__).parent.rglob("*.sql"))
+JOB_NAMES = {"net_working_time": "net_working_time_job"}
+
+
+@pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda p: p.stem)
+def test_query_equals_reference_sql(spark, sql_file):
+    name = sql_file.stem
+    sf_dir = data_dir("sf0.01")
+    job = getattr(jobs, JOB_NAMES.get(name, name))
+    kwargs = {"load_date": dt.date.today()} if "load_date" in job.__code__.co_varnames else {}
+    got = job(spark, sf_dir, **kwargs)
+    expected = duck_for(sf_dir).sql(sql_file.read_text())
+    assert [c.lower() for c in got.columns] == [c.lower() for c in expected.columns]
+    a, b = as_multiset(got.collect()), as_multiset(expected.fetchall())
+    only_spark = {k: v for k, v in a.items() if b.get(k) != v}
+    only_sql = {k: v for k, v in b.items() if a.get(k) != v}
+    assert not only_spark and not only_sql, (list(only_spark.items())[:3], list(only_sql.items())[:3])

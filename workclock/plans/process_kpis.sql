@@ -29,7 +29,7 @@ ord AS (
     FROM ev WHERE event_datetime IS NOT NULL
 ),
 marked AS (
-    SELECT *, CASE WHEN s IS NOT DISTINCT FROM lag(s) OVER (PARTITION BY process_id ORDER BY rn)
+    SELECT *, CASE WHEN rn > 1 AND s IS NOT DISTINCT FROM lag(s) OVER (PARTITION BY process_id ORDER BY rn)
                    THEN 0 ELSE 1 END AS new_run,
            max(rn) OVER (PARTITION BY process_id) AS last_rn
     FROM ord
