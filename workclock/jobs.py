@@ -627,3 +627,16 @@ def sla_due_dates(spark: SparkSession, tables_dir: str, allowance_minutes: int =
     rules, _ = _config(spark, tables_dir)
     return reports.sla_due_dates(_log(spark, tables_dir), WorkingClock.build(_calendar(spark, tables_dir)),
                                  rules, allowance_minutes)
+
+
+def remaining_time_forecast(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Working minutes left until the last milestone for processes open at ``as_of``.
+
+    By default ``as_of`` is the latest event time in the log: the forecast for
+    every process still open at the end of the log.
+    """
+    log = _log(spark, tables_dir)
+    rules, _ = _config(spark, tables_dir)
+    if as_of is None:
+        as_of = log.agg(F.max("event_datetime")).first()[0] or dt.datetime(1970, 1, 1)
+    return reports.remaining_time_forecast(log, WorkingClock.build(_calendar(spark, tables_dir)), rules, as_of)

@@ -422,3 +422,45 @@ def inverse_clock(df: DataFrame, clock: WorkingClock, reading: str, out: str) ->
     t = F.col("_inv_h") * F.lit(HOUR_US) + (F.col(reading) - F.col("_inv_cum"))
     return j.withColumn(out, t).drop(k, "_inv_h", "_inv_cum")
 
+
+
+def remaining_time_forecast(log: DataFrame, clock: WorkingClock, rules: list[Rule], as_of: dt.datetime,
+                            split_us: int = SPLIT_US, accuracy: int = 10_000) -> DataFrame:
+    """Forecast the working minutes left until the last milestone for open processes.
+
+    Learning: for every completed process (first and last milestone reached)
+    and every milestone it reached before the last one, the net working
+    minutes from that milestone to the last one; the model is the median of
+    those per milestone (``percentile_approx``, a grouped aggregate).
+
+    Forecast: an open process (first milestone reached, last not, up to
+    ``as_of``) is at the stage of its latest milestone; its forecast is the
+    stage's median less the net working minutes already spent since reaching
+    it, never below zero.  Stages with no completed example give NULL.
+    """
+    first, last = rules[0], rules[-1]
+    pivot = milestone_pivot(log.filter(F.col("event_datetime") <= F.lit(as_of).cast("timestamp_ntz")), rules)
+    reached = milestones_long(pivot, rules)
+    blocks = blocked_intervals_us(log, split_us=split_us)
+    done = pivot.filter(F.col(first.column).isNotNull() & F.col(last.column).isNotNull()).select(
+        "process_id", F.col(last.column).alias("done_at"))
+    examples = (reached.filter(F.col("milestone") != F.lit(last.milestone)).join(done, "process_id")
+                .filter(F.col("at") <= F.col("done_at"))
+                .withColumn("key", F.concat_ws("\u0000", "process_id", "milestone")))
+    left = net_working_time(examples, clock, blocks, ["key", "process_id"], "at", "done_at")
+    model = (examples.select("key", "milestone").join(left, "key")
+             .groupBy("milestone").agg(F.count("*").alias("trained_on"),
+                                       F.percentile_approx("minutes", 0.5, accuracy).alias("median_minutes")))
+    open_ = pivot.filter(F.col(first.column).isNotNull() & F.col(last.column).isNull())
+    stage_of = F.max_by(F.struct("milestone", "at"), F.struct("at", "milestone"))
+    stages = (reached.join(open_.select("process_id"), "process_id").groupBy("process_id")
+              .agg(stage_of.alias("s"))
+              .select("process_id", F.col("s.milestone").alias("stage"), F.col("s.at").alias("stage_at"),
+                      F.lit(as_of).cast("timestamp_ntz").alias("as_of")))
+    spent = net_working_time(stages, clock, blocks, ["process_id"], "stage_at", "as_of")
+    return (stages.join(spent.select("process_id", F.col("minutes").alias("elapsed_minutes")), "process_id")
+            .join(F.broadcast(model), F.col("stage") == F.col("milestone"), "left")
+            .select("process_id", "stage", "stage_at", "elapsed_minutes",
+                    F.greatest(F.lit(0), F.col("median_minutes") - F.col("elapsed_minutes")).cast("int")
+                    .alias("forecast_remaining_minutes"),
+                    F.coalesce("trained_on", F.lit(0)).cast("long").alias("trained_on")))
