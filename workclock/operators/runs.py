@@ -9,8 +9,9 @@ of the log give no period, and a NULL status between two ``BLOCK`` events
 splits them.
 
 Runs are built with the two-level scan of :mod:`workclock.operators.ordered`:
-pieces of runs inside each process-bucket, then a per-bucket carry that
-numbers them and joins pieces that continue across a bucket edge.
+pieces of runs inside each process-bucket, then a level-2 window over the
+first and last piece of each bucket that joins pieces continuing across a
+bucket edge.
 """
 
 from __future__ import annotations
@@ -20,14 +21,19 @@ from pyspark.sql import functions as F
 
 from workclock.functions.time import from_epoch_us
 from workclock.operators.ordered import (
-    SPLIT_US, bucket_window, process_window, rank_within_process, timed_events,
+    SPLIT_US, bucket_window, prefix_within_process, rank_within_process, timed_events,
 )
 
 BLOCK_STATUS = "BLOCK"
 
 
 def run_pieces(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
-    """Runs cut at bucket edges: one row per run piece inside a process-bucket."""
+    """Runs cut at bucket edges: one row per run piece inside a process-bucket.
+
+    ``is_first``/``is_last`` mark the bucket's first and last pieces, the only
+    ones that can continue a run across a bucket edge; ``next_us`` is the time
+    of the event after the piece inside the bucket (NULL at the bucket's end).
+    """
     ev = timed_events(log, split_us)
     w = bucket_window()
     status = F.col("process_status")
@@ -38,6 +44,7 @@ def run_pieces(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
     piece_last = ~has_next | ~status.eqNullSafe(next_status)
     marked = (ev.withColumn("_new", starts.cast("int"))
               .withColumn("_piece_last", piece_last)
+              .withColumn("_bucket_last", ~has_next)
               .withColumn("_next_t", F.lead("t_us").over(w))
               .withColumn("local_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     return (marked.groupBy("process_id", "bucket", "local_run")
@@ -45,48 +52,51 @@ def run_pieces(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
                  F.min("t_us").alias("first_us"),
                  F.max("t_us").alias("last_us"),
                  F.count("*").alias("events"),
-                 F.max(F.when(F.col("_piece_last"), F.col("_next_t"))).alias("next_us")))
+                 F.max(F.when(F.col("_piece_last"), F.col("_next_t"))).alias("next_us"),
+                 F.max("_bucket_last").alias("is_last"))
+            .withColumn("is_first", F.col("local_run") == 1))
 
 
-def status_runs_us(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
-    """Runs per process with epoch-microsecond bounds.
+def runs_us(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
+    """Runs per process, unnumbered, with epoch-microsecond bounds.
 
-    Columns: process_id, run_no, process_status, start_us (first event),
-    last_us (last event), end_us (first event after the run, NULL for the last
-    run), events.
+    Columns: process_id, process_status, start_us (first event), last_us (last
+    event), end_us (first event after the run, NULL for the last run), events.
+    Pieces inside a bucket are complete runs; the first and last piece of each
+    bucket are stitched to their neighbours by a level-2 window over at most
+    two rows per bucket, so no join and no per-process task is needed.
     """
     pieces = run_pieces(log, split_us)
-    per_bucket = (pieces.groupBy("process_id", "bucket")
-                  .agg(F.max("local_run").alias("n_pieces"),
-                       F.min_by("process_status", "local_run").alias("first_status"),
-                       F.max_by("process_status", "local_run").alias("last_status"),
-                       F.min("first_us").alias("bucket_first_us")))
-    w2 = process_window()
-    cont = (F.lag(F.lit(1)).over(w2).isNotNull()
-            & F.col("first_status").eqNullSafe(F.lag("last_status").over(w2))).cast("int")
-    carried = per_bucket.withColumn("cont", cont)
-    before = F.sum(F.col("n_pieces") - F.col("cont")).over(w2.rowsBetween(Window.unboundedPreceding, -1))
-    carry = carried.select(
-        "process_id", "bucket", "n_pieces", "cont",
-        F.coalesce(before, F.lit(0)).alias("runs_before"),
-        F.lead("bucket_first_us").over(w2).alias("following_us"))
-    numbered = (pieces.join(carry, ["process_id", "bucket"])
-                .withColumn("run_no", (F.col("runs_before") + F.col("local_run") - F.col("cont")).cast("int"))
-                .withColumn("next_us", F.coalesce(
-                    "next_us", F.when(F.col("local_run") == F.col("n_pieces"), F.col("following_us"))))
-                .withColumn("edge", (F.col("local_run") == 1) | (F.col("local_run") == F.col("n_pieces"))))
-    cols = ["process_id", "run_no", "process_status", "start_us", "last_us", "end_us", "events"]
-    inner = numbered.filter(~F.col("edge")).select(
-        "process_id", "run_no", "process_status", F.col("first_us").alias("start_us"),
-        "last_us", F.col("next_us").alias("end_us"), F.col("events").cast("int").alias("events"))
-    # Only a bucket's first and last pieces can continue a run across an edge.
-    edges = (numbered.filter(F.col("edge")).groupBy("process_id", "run_no")
-             .agg(F.min("process_status").alias("process_status"),
-                  F.min("first_us").alias("start_us"),
-                  F.max("last_us").alias("last_us"),
-                  F.max_by("next_us", "bucket").alias("end_us"),
-                  F.sum("events").cast("int").alias("events")))
-    return inner.select(*cols).unionByName(edges.select(*cols))
+    cols = ["process_id", "process_status", "start_us", "last_us", "end_us", "events"]
+    inner = (pieces.filter(~F.col("is_first") & ~F.col("is_last"))
+             .select("process_id", "process_status", F.col("first_us").alias("start_us"), "last_us",
+                     F.col("next_us").alias("end_us"), F.col("events").cast("int").alias("events")))
+    edges = pieces.filter(F.col("is_first") | F.col("is_last"))
+    w2 = Window.partitionBy("process_id").orderBy("bucket", "local_run")
+    cont = (F.col("is_first") & F.lag(F.lit(1)).over(w2).isNotNull()
+            & F.col("process_status").eqNullSafe(F.lag("process_status").over(w2)))
+    stitched = (edges.withColumn("_new", (~cont).cast("int"))
+                .withColumn("_following", F.lead("first_us").over(w2))
+                .withColumn("_edge_run", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+                .withColumn("_next", F.coalesce("next_us", F.when(F.col("is_last"), F.col("_following")))))
+    merged = (stitched.groupBy("process_id", "_edge_run")
+              .agg(F.min("process_status").alias("process_status"),
+                   F.min("first_us").alias("start_us"),
+                   F.max("last_us").alias("last_us"),
+                   F.max_by("_next", F.struct("bucket", "local_run")).alias("end_us"),
+                   F.sum("events").cast("int").alias("events")))
+    return inner.select(*cols).unionByName(merged.select(*cols))
+
+
+def status_runs_us(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
+    """``runs_us`` numbered 1, 2, ... per process in event order (``run_no``).
+
+    Runs of one process start at distinct (time, status) pairs, which is their
+    order; the numbering is a bucketed rank (see ``prefix_within_process``).
+    """
+    runs = runs_us(log, split_us)
+    ranked = prefix_within_process(runs, ["start_us", "process_status"], F.lit(1), "run_no", "start_us", split_us)
+    return ranked.withColumn("run_no", F.col("run_no").cast("int"))
 
 
 def status_runs(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
@@ -101,11 +111,11 @@ def status_runs(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
 
 def blocked_intervals_us(log: DataFrame, block_status: str = BLOCK_STATUS,
                          split_us: int = SPLIT_US) -> DataFrame:
-    """Blocked periods as (process_id, run_no, bs_us, be_us)."""
-    runs = status_runs_us(log, split_us)
+    """Blocked periods as (process_id, bs_us, be_us)."""
+    runs = runs_us(log, split_us)
     return (runs.filter((F.col("process_status") == F.lit(block_status))
                         & F.col("end_us").isNotNull() & (F.col("last_us") > F.col("start_us")))
-            .select("process_id", "run_no", F.col("start_us").alias("bs_us"), F.col("last_us").alias("be_us")))
+            .select("process_id", F.col("start_us").alias("bs_us"), F.col("last_us").alias("be_us")))
 
 
 def blocked_intervals(log: DataFrame, block_status: str = BLOCK_STATUS, split_us: int = SPLIT_US) -> DataFrame:
@@ -118,7 +128,7 @@ def blocked_intervals(log: DataFrame, block_status: str = BLOCK_STATUS, split_us
 
 
 def _block_runs(log: DataFrame, block_status: str, split_us: int) -> DataFrame:
-    runs = status_runs_us(log, split_us)
+    runs = runs_us(log, split_us)
     return runs.filter(F.col("process_status") == F.lit(block_status))
 
 
@@ -136,11 +146,11 @@ def block_ends(log: DataFrame, block_status: str = BLOCK_STATUS, split_us: int =
 
 def _numbered_boundaries(log: DataFrame, block_status: str, split_us: int) -> tuple[DataFrame, DataFrame]:
     runs = _block_runs(log, block_status, split_us)
-    starts = rank_within_process(runs.select("process_id", "run_no", F.col("start_us").alias("at_us")),
-                                 "run_no", "block_no", split_us, time_col="at_us")
+    starts = rank_within_process(runs.select("process_id", F.col("start_us").alias("at_us")),
+                                 "at_us", "block_no", split_us)
     ends = rank_within_process(runs.filter(F.col("end_us").isNotNull())
-                               .select("process_id", "run_no", F.col("last_us").alias("at_us")),
-                               "run_no", "block_no", split_us, time_col="at_us")
+                               .select("process_id", F.col("last_us").alias("at_us")),
+                               "at_us", "block_no", split_us)
     return starts, ends
 
 

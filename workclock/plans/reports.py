@@ -19,7 +19,7 @@ from workclock.operators.net_time import blocked_valid_us, net_working_time
 from workclock.operators.ordered import (
     EVENT_ORDER, SPLIT_US, bucket_window, prefix_within_process, process_window, timed_events,
 )
-from workclock.operators.runs import BLOCK_STATUS, blocked_intervals_us, status_runs_us
+from workclock.operators.runs import blocked_intervals_us, runs_us
 from workclock.schemas import KPI_FACTS
 
 
@@ -77,7 +77,7 @@ def status_transitions(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
 
 def status_dwell_time(log: DataFrame, clock: WorkingClock, split_us: int = SPLIT_US) -> DataFrame:
     """Valid working time per process and status, over runs that have an end."""
-    runs = status_runs_us(log, split_us).filter(F.col("end_us").isNotNull())
+    runs = runs_us(log, split_us).filter(F.col("end_us").isNotNull())
     runs = clock.attach_many(runs, [("start_us", "w0"), ("end_us", "w1")])
     return (runs.groupBy("process_id", "process_status")
             .agg(F.count("*").cast("int").alias("runs"), F.sum(F.col("w1") - F.col("w0")).cast("long").alias("valid_us")))
