@@ -23,7 +23,7 @@ from workclock.operators import calendar as cal
 from workclock.operators import milestones as ms
 from workclock.operators import runs
 from workclock.operators.calendar import WorkingClock
-from workclock.operators.intervals import merge_intervals, overlap_pairs
+from workclock.operators.intervals import disjoint_pieces, merge_intervals, overlap_pairs
 from workclock.operators.net_time import merged_supplied_blocks, net_working_time
 from workclock.plans import kpis, loads, reports
 from workclock.session import new_output_dir
@@ -242,7 +242,7 @@ def kpi_with_supplied_blocks(spark: SparkSession, tables_dir: str, load_date: dt
     supplied = read_table(spark, tables_dir, "block_windows").select(
         "process_id", epoch_us("block_start").alias("bs_us"), epoch_us("block_end").alias("be_us"))
     own = runs.blocked_intervals_us(log).select("process_id", "bs_us", "be_us")
-    blocks = merge_intervals(own.unionByName(supplied), "process_id", "bs_us", "be_us")
+    blocks = disjoint_pieces(own.unionByName(supplied), "process_id", "bs_us", "be_us")
     pivot = ms.milestone_pivot(log, rules)
     sp = ms.spans(pivot, rules, pairs).withColumn("key", F.concat_ws("\u0000", "process_id", "kpi"))
     nt = net_working_time(sp, clock, blocks, ["key", "process_id"], "start_at", "end_at")

@@ -74,3 +74,29 @@ def merge_intervals(df: DataFrame, key: str, lo: str, hi: str, split_us: int = S
     return (islands.groupBy("_k", "_island")
             .agg(F.min("_lo").alias(lo), F.max("_hi").alias(hi), F.count("*").cast("int").alias("members"))
             .select(F.col("_k").alias(key), lo, hi, "members"))
+
+
+def disjoint_pieces(df: DataFrame, key: str, lo: str, hi: str, bin_us: int = DAY_US) -> DataFrame:
+    """Disjoint pieces covering the union of each key's intervals: (key, lo, hi).
+
+    Intervals are cut at bin edges and merged inside each (key, bin), so a
+    window partition holds one bin of one key, and no state crosses bins.
+    Pieces touching at a bin edge are not joined: the pieces cover exactly the
+    union, which is what any measure of blocked time needs.  Use
+    ``merge_intervals`` for maximal intervals.
+    """
+    rows = (df.filter(F.col(key).isNotNull() & F.col(lo).isNotNull() & F.col(hi).isNotNull()
+                      & (F.col(hi) > F.col(lo)))
+            .select(F.col(key).alias("_k"), F.col(lo).alias("_lo"), F.col(hi).alias("_hi")))
+    b = F.explode(F.sequence(floor_div("_lo", bin_us), floor_div(F.col("_hi") - F.lit(1), bin_us)))
+    cut = rows.withColumn("_bin", b)
+    start = F.col("_bin") * F.lit(bin_us)
+    cut = cut.select("_k", "_bin", F.greatest("_lo", start).alias("_lo"),
+                     F.least("_hi", start + F.lit(bin_us)).alias("_hi"))
+    w = Window.partitionBy("_k", "_bin").orderBy("_lo", "_hi")
+    prev = F.max("_hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    flagged = cut.withColumn("_new", (prev.isNull() | (F.col("_lo") > prev)).cast("int"))
+    islands = flagged.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (islands.groupBy("_k", "_bin", "_island")
+            .agg(F.min("_lo").alias(lo), F.max("_hi").alias(hi))
+            .select(F.col("_k").alias(key), lo, hi))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from workclock.functions.time import epoch_us, round_minutes
 from workclock.operators.calendar import WorkingClock
-from workclock.operators.intervals import merge_intervals, overlap_pairs
+from workclock.operators.intervals import disjoint_pieces, overlap_pairs
 
 
 def blocked_valid_us(regions: DataFrame, blocks: DataFrame, clock: WorkingClock,
@@ -34,9 +34,9 @@ def blocked_valid_us(regions: DataFrame, blocks: DataFrame, clock: WorkingClock,
 
 
 def merged_supplied_blocks(windows: DataFrame) -> DataFrame:
-    """Supplied blocked windows merged per process: (process_id, bs_us, be_us)."""
+    """Supplied blocked windows as disjoint pieces per process: (process_id, bs_us, be_us)."""
     raw = windows.select("process_id", epoch_us("block_start").alias("bs_us"), epoch_us("block_end").alias("be_us"))
-    return merge_intervals(raw, "process_id", "bs_us", "be_us").select("process_id", "bs_us", "be_us")
+    return disjoint_pieces(raw, "process_id", "bs_us", "be_us")
 
 
 def net_working_time(spans: DataFrame, clock: WorkingClock, blocks: DataFrame | None,
