@@ -103,3 +103,26 @@ def test_kpis_ignore_repeated_calendar_rows(spark, inputs):
     _, log, calendar, rules, pairs = inputs
     assert same_rows(kpis.process_kpis(log, calendar, rules, pairs, LOAD),
                      kpis.process_kpis(log, calendar.unionByName(calendar), rules, pairs, LOAD))
+
+
+def test_session_time_zone_changes_nothing(spark, inputs):
+    """Wall-clock arithmetic never consults the session zone, even across a DST change."""
+    _, log, calendar, rules, pairs = inputs
+    before = kpis.process_kpis(log, calendar, rules, pairs, LOAD).collect()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = kpis.process_kpis(log, calendar, rules, pairs, LOAD).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert as_multiset(before) == as_multiset(after)
+
+
+def test_epoch_inside_a_daylight_saving_gap(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = spark.sql("SELECT TIMESTAMP_NTZ'2025-03-09 02:30:00.5' AS t").select(epoch_us("t").alias("us")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert row["us"] == 1741487400500000

@@ -14,10 +14,16 @@ SQL_FILES = sorted(Path(workclock.__file__).parent.rglob("*.sql"))
 JOB_NAMES = {"net_working_time": "net_working_time_job"}
 
 
+DATASETS = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda p: p.stem)
-def test_query_equals_reference_sql(spark, sql_file):
+def test_query_equals_reference_sql(spark, sql_file, dataset):
     name = sql_file.stem
-    sf_dir = data_dir("sf0.01")
+    sf_dir = data_dir(dataset)
+    if not Path(sf_dir).is_dir():
+        pytest.skip(f"no {dataset} tables")
     job = getattr(jobs, JOB_NAMES.get(name, name))
     kwargs = {"load_date": dt.date.today()} if "load_date" in job.__code__.co_varnames else {}
     got = job(spark, sf_dir, **kwargs)

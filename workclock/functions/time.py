@@ -20,8 +20,17 @@ def _col(c) -> Column:
 
 
 def epoch_us(ts) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ value (NULL stays NULL)."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(ts))
+    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ value (NULL stays NULL).
+
+    Built from the value's own fields (day number, hour, minute, seconds with
+    fraction), so no session time zone is consulted: a wall-clock time inside a
+    daylight-saving gap of the session zone keeps its exact value.
+    """
+    t = _col(ts)
+    return (F.unix_date(t.cast("date")).cast("long") * F.lit(DAY_US)
+            + F.hour(t).cast("long") * F.lit(HOUR_US)
+            + F.minute(t).cast("long") * F.lit(MINUTE_US)
+            + (F.extract(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long"))
 
 
 def from_epoch_us(us) -> Column:
@@ -35,6 +44,18 @@ def floor_div(x, m: int) -> Column:
     return ((x - F.pmod(x, F.lit(m))) / F.lit(m)).cast("long")
 
 
+def hour_start(ts) -> Column:
+    """A TIMESTAMP_NTZ value truncated to its hour, without consulting a time zone."""
+    us = epoch_us(ts)
+    return from_epoch_us(floor_div(us, HOUR_US) * F.lit(HOUR_US))
+
+
+def week_monday(ts) -> Column:
+    """The Monday (DATE) of the week holding a timestamp or date."""
+    d = _col(ts).cast("date")
+    return F.date_sub(d, F.pmod(F.dayofweek(d) + F.lit(5), F.lit(7)))
+
+
 def day_start_us(us) -> Column:
     """Epoch microseconds of the midnight at or before ``us``."""
     return floor_div(us, DAY_US) * F.lit(DAY_US)

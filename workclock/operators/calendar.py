@@ -55,23 +55,23 @@ def calendar_normalize(calendar: DataFrame) -> DataFrame:
             .select("day_id", F.col("start_hour").cast("int"), F.col("end_hour").cast("int")))
 
 
-def _day_midnight(day_col: str = "day_id") -> F.Column:
-    return F.col(day_col).cast("timestamp_ntz")
+def _hour_bound(hour_col: str) -> F.Column:
+    """Midnight of ``day_id`` plus a whole number of hours, as TIMESTAMP_NTZ."""
+    base = F.unix_date("day_id").cast("long") * DAY_US
+    return from_epoch_us(base + F.col(hour_col).cast("long") * HOUR_US)
 
 
 def calendar_ranges(calendar: DataFrame) -> DataFrame:
     """Each valid calendar row as timestamp bounds ``[rs, re)``; hour 24 is the next midnight."""
     rows = calendar_scan(calendar)
-    return rows.select(
-        "day_id",
-        F.timestamp_add("HOUR", F.col("start_hour"), _day_midnight()).alias("rs"),
-        F.timestamp_add("HOUR", F.col("end_hour"), _day_midnight()).alias("re"))
+    return rows.select("day_id", _hour_bound("start_hour").alias("rs"), _hour_bound("end_hour").alias("re"))
 
 
 def calendar_range_durations(calendar: DataFrame) -> DataFrame:
     """``calendar_ranges`` plus ``range_us``, each range's length in microseconds."""
-    return calendar_ranges(calendar).withColumn(
-        "range_us", F.timestamp_diff("MICROSECOND", F.col("rs"), F.col("re")))
+    rows = calendar_scan(calendar)
+    return rows.select("day_id", _hour_bound("start_hour").alias("rs"), _hour_bound("end_hour").alias("re"),
+                       ((F.col("end_hour") - F.col("start_hour")).cast("long") * HOUR_US).alias("range_us"))
 
 
 def merged_ranges(calendar: DataFrame) -> DataFrame:
@@ -79,9 +79,7 @@ def merged_ranges(calendar: DataFrame) -> DataFrame:
     norm = calendar_normalize(calendar)
     base = F.unix_date("day_id").cast("long") * DAY_US
     return norm.select(
-        "day_id",
-        F.timestamp_add("HOUR", F.col("start_hour"), _day_midnight()).alias("rs"),
-        F.timestamp_add("HOUR", F.col("end_hour"), _day_midnight()).alias("re"),
+        "day_id", _hour_bound("start_hour").alias("rs"), _hour_bound("end_hour").alias("re"),
         (base + F.col("start_hour").cast("long") * HOUR_US).alias("rs_us"),
         (base + F.col("end_hour").cast("long") * HOUR_US).alias("re_us"))
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from workclock.functions.time import from_epoch_us
+from workclock.functions.time import epoch_us, from_epoch_us
 from workclock.operators.ordered import (
     SPLIT_US, bucket_window, prefix_within_process, rank_within_process, timed_events,
 )
@@ -178,4 +178,4 @@ def positive_block_filter(pairs: DataFrame) -> DataFrame:
     return (pairs.filter(F.col("be").isNotNull() & (F.col("be") > F.col("bs")))
             .select("process_id", "block_no", "bs", "be",
                     F.col("bs").cast("date").alias("day_id"),
-                    F.timestamp_diff("MICROSECOND", F.col("bs"), F.col("be")).alias("block_us")))
+                    (epoch_us("be") - epoch_us("bs")).alias("block_us")))

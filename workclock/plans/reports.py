@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from workclock.functions.time import DAY_US, HOUR_US, epoch_us, floor_div, from_epoch_us
+from workclock.functions.time import DAY_US, HOUR_US, epoch_us, floor_div, from_epoch_us, week_monday
 from workclock.operators.calendar import WorkingClock, valid_hours
 from workclock.operators.milestones import KpiPair, Rule, milestone_pivot, milestones_long, rule_match, spans
 from workclock.operators.net_time import blocked_valid_us, net_working_time
@@ -124,14 +124,16 @@ def work_in_progress_daily(pivot: DataFrame) -> DataFrame:
     """Processes open at the end of each day between the first and last T0 date.
 
     A process is open at the end of day D when t0 is before the next midnight
-    and t5 is NULL or not before it: it adds +1 from date(t0) and -1 from
-    date(t5) when that is later.  A running sum over the days (one row a day)
+    and t5 is NULL or not before it, so it is open from date(t0) to the day
+    before date(t5): +1 at date(t0) and -1 at date(t5), and never open when
+    t5 falls on or before t0's day.  A running sum over the days (one row a day)
     turns the changes into counts.
     """
     started = pivot.filter(F.col("t0").isNotNull())
     d0, d5 = F.col("t0").cast("date"), F.col("t5").cast("date")
-    deltas = (started.select(d0.alias("day_id"), F.lit(1).alias("d"))
-              .unionByName(started.filter(F.col("t5").isNotNull() & (d5 > d0))
+    ever_open = started.filter(F.col("t5").isNull() | (d5 > d0))
+    deltas = (ever_open.select(d0.alias("day_id"), F.lit(1).alias("d"))
+              .unionByName(ever_open.filter(F.col("t5").isNotNull())
                            .select(d5.alias("day_id"), F.lit(-1).alias("d"))))
     per_day = deltas.groupBy("day_id").agg(F.sum("d").alias("d"))
     bounds = started.agg(F.min(d0).alias("lo"), F.max(d0).alias("hi"))
@@ -300,7 +302,7 @@ def kpi_weekly_trend(kpis: DataFrame, kpi_columns: list[str]) -> DataFrame:
     """KPI statistics by the Monday of the week each process started."""
     long = kpi_long(kpis.select("process_id", "t0", *kpi_columns), kpi_columns)
     rows = long.filter(F.col("t0").isNotNull() & F.col("minutes").isNotNull())
-    return rows.groupBy(F.date_trunc("week", F.col("t0")).cast("date").alias("week_start"), "kpi").agg(
+    return rows.groupBy(week_monday("t0").alias("week_start"), "kpi").agg(
         F.count("*").alias("processes"), F.avg("minutes").alias("avg_minutes"),
         F.min("minutes").alias("min_minutes"), F.max("minutes").alias("max_minutes"))
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from workclock import schemas
+from workclock.functions.time import hour_start
 from workclock.operators import milestones as ms
 from workclock.operators import runs
 from workclock.plans import kpis
@@ -157,7 +158,7 @@ def streaming_hourly_event_counts(spark: SparkSession, tables_dir: str, out_dir:
 
     def handle(batch, batch_id):
         timed = batch.filter(F.col("event_datetime").isNotNull())
-        part = timed.groupBy(F.date_trunc("hour", "event_datetime").cast("timestamp_ntz").alias("event_hour"),
+        part = timed.groupBy(hour_start("event_datetime").alias("event_hour"),
                              "process_id").agg(
             F.count("*").alias("events"),
             F.count(F.when(F.col("process_status") == F.lit(block_status), 1)).alias("blocked_events"))
