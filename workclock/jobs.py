@@ -64,11 +64,12 @@ def _today() -> dt.date:
 
 
 def _log_midpoint(log: DataFrame) -> dt.datetime:
-    """Default reporting instant: the middle of the log's event-time range."""
+    """Default reporting instant: the middle of the log's event-time range, floored to the microsecond."""
     row = log.agg(F.min("event_datetime").alias("lo"), F.max("event_datetime").alias("hi")).first()
     if row["lo"] is None:
         return dt.datetime(1970, 1, 1)
-    return row["lo"] + (row["hi"] - row["lo"]) / 2
+    half = ((row["hi"] - row["lo"]) // dt.timedelta(microseconds=1)) // 2
+    return row["lo"] + dt.timedelta(microseconds=half)
 
 
 def _kpi_rows(spark, d, load_date=None, log=None):
