@@ -74,14 +74,16 @@ def span_breakdown(spans: DataFrame, ranges: DataFrame, clock: WorkingClock, blo
     """
     e = span_edges(spans, ranges, clock)
     e = clock.attach_many(e, [("a_us", "wa"), ("b_us", "wb"), ("ia_us", "wia"), ("ib_us", "wib")])
-    regions = (e.filter(F.col("head_us") > 0).select(*SPAN_KEY, F.lit("blocked_head").alias("part"),
-                                                       F.col("a_us").alias("lo_us"), F.col("a_re_us").alias("hi_us"))
-               .unionByName(e.filter(F.col("tail_us") > 0).select(
-                   *SPAN_KEY, F.lit("blocked_tail").alias("part"), F.col("b_rs_us").alias("lo_us"), F.col("b_us").alias("hi_us")))
-               .unionByName(e.filter(~F.col("same") & (F.col("ib_us") > F.col("ia_us"))).select(
-                   *SPAN_KEY, F.lit("blocked_interior").alias("part"), F.col("ia_us").alias("lo_us"), F.col("ib_us").alias("hi_us")))
-               .unionByName(e.filter(F.col("same")).select(
-                   *SPAN_KEY, F.lit("blocked_same").alias("part"), F.col("a_us").alias("lo_us"), F.col("b_us").alias("hi_us"))))
+    def region(name, keep, lo, hi):
+        return F.when(keep, F.struct(F.lit(name).alias("part"), F.col(lo).alias("lo_us"), F.col(hi).alias("hi_us")))
+    parts = F.array(
+        region("blocked_head", F.col("head_us") > 0, "a_us", "a_re_us"),
+        region("blocked_tail", F.col("tail_us") > 0, "b_rs_us", "b_us"),
+        region("blocked_interior", ~F.col("same") & (F.col("ib_us") > F.col("ia_us")), "ia_us", "ib_us"),
+        region("blocked_same", F.col("same"), "a_us", "b_us"))
+    # One pass over the spans: each span yields its head, tail, interior or same-range region.
+    regions = (e.select(*SPAN_KEY, F.explode(F.filter(parts, lambda x: x.isNotNull())).alias("r"))
+               .select(*SPAN_KEY, "r.part", "r.lo_us", "r.hi_us"))
     blocked = (blocked_valid_us(regions, blocks, clock, SPAN_KEY + ["part"])
                .groupBy(*SPAN_KEY).pivot("part", ["blocked_head", "blocked_tail", "blocked_interior", "blocked_same"]).agg(F.first("blocked_us")))
     j = e.join(blocked, SPAN_KEY, "left")

@@ -174,8 +174,9 @@ def concurrent_blocked_peak(log: DataFrame, split_us: int = SPLIT_US) -> DataFra
     buckets of the day, so no day is held by one task.
     """
     pieces = _block_day_pieces(blocked_intervals_us(log, split_us=split_us))
-    deltas = (pieces.select("day_us", F.col("lo_us").alias("t"), F.lit(1).alias("d"))
-              .unionByName(pieces.select("day_us", F.col("hi_us").alias("t"), F.lit(-1).alias("d"))))
+    ends = F.array(F.struct(F.col("lo_us").alias("t"), F.lit(1).alias("d")),
+                   F.struct(F.col("hi_us").alias("t"), F.lit(-1).alias("d")))
+    deltas = pieces.select("day_us", F.explode(ends).alias("e")).select("day_us", "e.t", "e.d")
     per_t = (deltas.groupBy("day_us", "t").agg(F.sum("d").alias("d"))
              .withColumn("_b", floor_div("t", split_us)))
     w1 = Window.partitionBy("day_us", "_b").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
