@@ -20,9 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workclock.functions.time import epoch_us, from_epoch_us
-from workclock.operators.ordered import (
-    SPLIT_US, bucket_window, prefix_within_process, rank_within_process, timed_events,
-)
+from workclock.operators.ordered import SPLIT_US, bucket_window, rank_within_process, timed_events
 
 BLOCK_STATUS = "BLOCK"
 
@@ -57,46 +55,59 @@ def run_pieces(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
             .withColumn("is_first", F.col("local_run") == 1))
 
 
-def runs_us(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
-    """Runs per process, unnumbered, with epoch-microsecond bounds.
+def runs_us(log: DataFrame, split_us: int = SPLIT_US, numbered: bool = False) -> DataFrame:
+    """Runs per process with epoch-microsecond bounds.
 
     Columns: process_id, process_status, start_us (first event), last_us (last
-    event), end_us (first event after the run, NULL for the last run), events.
+    event), end_us (first event after the run, NULL for the last run), events,
+    and with ``numbered`` also run_no (1, 2, ... in event order).
+
     Pieces inside a bucket are complete runs; the first and last piece of each
     bucket are stitched to their neighbours by a level-2 window over at most
-    two rows per bucket, so no join and no per-process task is needed.
+    two rows per bucket, so no per-process task is needed.  The same window
+    counts the runs that start in earlier buckets, which numbers the runs; only
+    the inner pieces then need that count, by a join with one row per bucket.
     """
     pieces = run_pieces(log, split_us)
     cols = ["process_id", "process_status", "start_us", "last_us", "end_us", "events"]
-    inner = (pieces.filter(~F.col("is_first") & ~F.col("is_last"))
-             .select("process_id", "process_status", F.col("first_us").alias("start_us"), "last_us",
-                     F.col("next_us").alias("end_us"), F.col("events").cast("int").alias("events")))
+    if numbered:
+        cols.append("run_no")
     edges = pieces.filter(F.col("is_first") | F.col("is_last"))
     w2 = Window.partitionBy("process_id").orderBy("bucket", "local_run")
     cont = (F.col("is_first") & F.lag(F.lit(1)).over(w2).isNotNull()
-            & F.col("process_status").eqNullSafe(F.lag("process_status").over(w2)))
-    stitched = (edges.withColumn("_new", (~cont).cast("int"))
+            & F.col("process_status").eqNullSafe(F.lag("process_status").over(w2))).cast("int")
+    stitched = (edges.withColumn("_cont", cont)
                 .withColumn("_following", F.lead("first_us").over(w2))
-                .withColumn("_edge_run", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+                .withColumn("_edge_run", F.sum(1 - F.col("_cont")).over(w2.rowsBetween(Window.unboundedPreceding, 0)))
                 .withColumn("_next", F.coalesce("next_us", F.when(F.col("is_last"), F.col("_following")))))
+    # Runs starting in a bucket = its pieces less one if the first continues the previous bucket.
+    bucket_cont = F.when(F.col("is_first"), F.col("_cont")).otherwise(F.lag("_cont").over(w2))
+    starts_here = F.when(F.col("is_last"), F.col("local_run") - bucket_cont).otherwise(F.lit(0))
+    stitched = (stitched.withColumn("_bucket_cont", bucket_cont)
+                .withColumn("_starts", starts_here)
+                .withColumn("_before", F.coalesce(F.sum("_starts").over(
+                    w2.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
     merged = (stitched.groupBy("process_id", "_edge_run")
               .agg(F.min("process_status").alias("process_status"),
                    F.min("first_us").alias("start_us"),
                    F.max("last_us").alias("last_us"),
                    F.max_by("_next", F.struct("bucket", "local_run")).alias("end_us"),
-                   F.sum("events").cast("int").alias("events")))
+                   F.sum("events").cast("int").alias("events"),
+                   F.min(F.col("_before") + F.col("local_run") - F.col("_bucket_cont")).cast("int").alias("run_no")))
+    inner = pieces.filter(~F.col("is_first") & ~F.col("is_last"))
+    if numbered:
+        offsets = stitched.filter(F.col("is_first")).select(
+            "process_id", "bucket", F.col("_before"), F.col("_bucket_cont"))
+        inner = (inner.join(offsets, ["process_id", "bucket"])
+                 .withColumn("run_no", (F.col("_before") + F.col("local_run") - F.col("_bucket_cont")).cast("int")))
+    inner = (inner.withColumnRenamed("first_us", "start_us").withColumnRenamed("next_us", "end_us")
+             .withColumn("events", F.col("events").cast("int")))
     return inner.select(*cols).unionByName(merged.select(*cols))
 
 
 def status_runs_us(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
-    """``runs_us`` numbered 1, 2, ... per process in event order (``run_no``).
-
-    Runs of one process start at distinct (time, status) pairs, which is their
-    order; the numbering is a bucketed rank (see ``prefix_within_process``).
-    """
-    runs = runs_us(log, split_us)
-    ranked = prefix_within_process(runs, ["start_us", "process_status"], F.lit(1), "run_no", "start_us", split_us)
-    return ranked.withColumn("run_no", F.col("run_no").cast("int"))
+    """``runs_us`` numbered 1, 2, ... per process in event order (``run_no``)."""
+    return runs_us(log, split_us, numbered=True)
 
 
 def status_runs(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
