@@ -7,6 +7,7 @@ import pytest
 
 import workclock
 from workclock import jobs
+from workclock.streaming import jobs as streaming_jobs
 
 from conftest import as_multiset, data_dir, duck_for
 
@@ -24,7 +25,7 @@ def test_query_equals_reference_sql(spark, sql_file, dataset):
     sf_dir = data_dir(dataset)
     if not Path(sf_dir).is_dir():
         pytest.skip(f"no {dataset} tables")
-    job = getattr(jobs, JOB_NAMES.get(name, name))
+    job = getattr(jobs, JOB_NAMES.get(name, name), None) or getattr(streaming_jobs, name)
     kwargs = {"load_date": dt.date.today()} if "load_date" in job.__code__.co_varnames else {}
     got = job(spark, sf_dir, **kwargs)
     expected = duck_for(sf_dir).sql(sql_file.read_text())
