@@ -334,12 +334,13 @@ def interior_range_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _edge_block_join(spark, d, head: bool):
     sp, ranges, clock, blocks = _breakdown_inputs(spark, d)
     e = bd.span_edges(sp, ranges, clock)
+    # A span has a head (tail) when its end lies in a range not holding the other end, even if empty.
     if head:
-        left = e.filter(F.col("head_us") > 0).select(*bd.SPAN_KEY, F.col("a_us").alias("lo_us"),
-                                                     F.col("a_re_us").alias("hi_us"))
+        left = e.filter(F.col("a_re_us").isNotNull() & ~F.col("same")).select(
+            *bd.SPAN_KEY, F.col("a_us").alias("lo_us"), F.col("a_re_us").alias("hi_us"))
     else:
-        left = e.filter(F.col("tail_us") > 0).select(*bd.SPAN_KEY, F.col("b_rs_us").alias("lo_us"),
-                                                     F.col("b_us").alias("hi_us"))
+        left = e.filter(F.col("b_rs_us").isNotNull() & ~F.col("same")).select(
+            *bd.SPAN_KEY, F.col("b_rs_us").alias("lo_us"), F.col("b_us").alias("hi_us"))
     pairs = bd.block_overlaps(left, blocks, "lo_us", "hi_us")
     rows = bd.with_left_rows(left, pairs, bd.SPAN_KEY)
     lo, hi = ("a", "re") if head else ("rs", "b")
