@@ -1,36 +1,85 @@
 """Net working time of arbitrary spans, given blocked periods from anywhere.
 
 Valid time in [x, y) is ``W(y) - W(x)`` on the working clock.  The blocked
-part is the clock-space overlap with each blocked period,
-``max(0, min(W(y), W(be)) - max(W(x), W(bs)))``, summed over the process's
-disjoint blocked periods, found with the binned overlap join.
+part is ``B(y) - B(x)``, where ``B(t)`` is the process's blocked valid time
+before ``t``: a running total over its disjoint blocked periods, read at each
+span end by an as-of lookup.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from workclock.functions.time import epoch_us, round_minutes
+from workclock.functions.time import epoch_us, floor_div, round_minutes
 from workclock.operators.calendar import WorkingClock
-from workclock.operators.intervals import disjoint_pieces, overlap_pairs
+from workclock.operators.intervals import disjoint_pieces
+from workclock.operators.ordered import SPLIT_US, prefix_within_process
+
+
+def blocked_clock(points: DataFrame, key: list[str], t_us: str, blocks: DataFrame, clock: WorkingClock,
+                  split_us: int = SPLIT_US) -> DataFrame:
+    """``key + [blocked_before]``: B(t), the process's blocked valid time before ``t_us``.
+
+    ``points`` must be unique on ``key`` (which includes ``process_id``);
+    ``blocks`` (process_id, bs_us, be_us) must be disjoint per process.  With
+    ``k`` the last block starting at or before ``t``::
+
+        B(t) = (blocked clock time of the blocks before k) + clamp(W(t) - W(bs_k), 0, W(be_k) - W(bs_k))
+
+    and 0 when there is none.  The running total over blocks is a bucketed
+    prefix sum; "last block at or before t" is an as-of lookup: blocks and
+    points are ordered together inside each (process, bucket), and the last
+    block of earlier buckets is carried by a level-2 window over one row per
+    bucket.  No point is ever paired with a block.
+    """
+    blk = clock.attach_many(blocks.select("process_id", "bs_us", "be_us"), [("bs_us", "_wbs"), ("be_us", "_wbe")])
+    blk = prefix_within_process(blk, ["bs_us"], F.col("_wbe") - F.col("_wbs"), "_cum", "bs_us", split_us,
+                                inclusive=False)
+    info = F.struct(F.col("_cum").alias("cum"), F.col("_wbs").alias("wbs"),
+                    (F.col("_wbe") - F.col("_wbs")).alias("len"))
+    pts = clock.attach(points.select(*key, F.col(t_us).alias("_t")).filter(F.col("_t").isNotNull()), "_t", "_wt")
+    key_struct = F.struct(*[F.col(c) for c in key])
+    key_type = pts.select(key_struct.alias("k")).schema["k"].dataType
+    info_type = blk.select(info.alias("i")).schema["i"].dataType
+    p_rows = pts.select("process_id", "_t", F.lit(1).alias("_kind"), F.lit(None).cast(info_type).alias("_blk"),
+                        key_struct.alias("_key"), "_wt")
+    b_rows = blk.select("process_id", F.col("bs_us").alias("_t"), F.lit(0).alias("_kind"), info.alias("_blk"),
+                        F.lit(None).cast(key_type).alias("_key"), F.lit(None).cast("long").alias("_wt"))
+    rows = b_rows.unionByName(p_rows).withColumn("_b", floor_div("_t", split_us))
+    w1 = Window.partitionBy("process_id", "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.withColumn("_last", F.last("_blk", ignorenulls=True).over(w1))
+    # Every bucket holding a point or a block gets a row, so each point finds its carry.
+    is_block = F.col("_kind") == 0
+    per_bucket = (rows.groupBy("process_id", "_b")
+                  .agg(F.max_by(F.when(is_block, F.col("_blk")), F.when(is_block, F.col("_t"))).alias("_bucket_last")))
+    w2 = Window.partitionBy("process_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select("process_id", "_b", F.last("_bucket_last", ignorenulls=True).over(w2).alias("_carry"))
+    found = (local.filter(F.col("_kind") == 1)
+             .join(carry, ["process_id", "_b"], "left")
+             .withColumn("_k", F.coalesce("_last", "_carry")))
+    k = F.col("_k")
+    value = F.when(k.isNull(), F.lit(0).cast("long")).otherwise(
+        k["cum"] + F.least(F.greatest(F.col("_wt") - k["wbs"], F.lit(0)), k["len"]))
+    return found.select(*[F.col("_key")[c].alias(c) for c in key], value.cast("long").alias("blocked_before"))
 
 
 def blocked_valid_us(regions: DataFrame, blocks: DataFrame, clock: WorkingClock,
                      region_key: list[str], lo: str = "lo_us", hi: str = "hi_us") -> DataFrame:
-    """Blocked valid time per region: ``region_key + [blocked_us]`` for regions with any.
+    """Blocked valid time per region: ``region_key + [blocked_us]``.
 
-    ``regions`` has ``region_key`` (including ``process_id``) and bounds ``lo``/``hi``
-    in epoch microseconds; ``blocks`` has ``process_id, bs_us, be_us`` and must be
-    disjoint per process (merge them first otherwise).
+    ``regions`` is unique on ``region_key`` (which includes ``process_id``) and has
+    bounds ``lo``/``hi`` in epoch microseconds; ``blocks`` has ``process_id, bs_us,
+    be_us`` and must be disjoint per process.  The result is ``B(hi) - B(lo)``
+    (see ``blocked_clock``): no region is ever paired with a block, so a process
+    with many regions and many blocks costs a sort, not a product.
     """
-    reg = clock.attach_many(regions.select(*region_key, F.col(lo).alias("_rlo"), F.col(hi).alias("_rhi")),
-                            [("_rlo", "_wlo"), ("_rhi", "_whi")])
-    blk = clock.attach_many(blocks.select("process_id", F.col("bs_us").alias("_bs"), F.col("be_us").alias("_be")),
-                            [("_bs", "_wbs"), ("_be", "_wbe")])
-    pairs = overlap_pairs(reg, blk, ["process_id"], "_rlo", "_rhi", "_bs", "_be")
-    part = F.greatest(F.lit(0), F.least("_whi", "_wbe") - F.greatest("_wlo", "_wbs"))
-    return pairs.groupBy(*region_key).agg(F.sum(part).cast("long").alias("blocked_us"))
+    ends = F.array(F.struct(F.lit(-1).alias("sign"), F.col(lo).alias("t")),
+                   F.struct(F.lit(1).alias("sign"), F.col(hi).alias("t")))
+    pts = (regions.select(*region_key, F.explode(ends).alias("_e"))
+           .select(*region_key, F.col("_e.sign").alias("_sign"), F.col("_e.t").alias("_t")))
+    b = blocked_clock(pts, region_key + ["_sign"], "_t", blocks, clock)
+    return b.groupBy(*region_key).agg(F.sum(F.col("_sign") * F.col("blocked_before")).cast("long").alias("blocked_us"))
 
 
 def merged_supplied_blocks(windows: DataFrame) -> DataFrame:
