@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from workclock.functions.time import epoch_us, floor_div, round_minutes
 from workclock.operators.calendar import WorkingClock
 from workclock.operators.intervals import disjoint_pieces
-from workclock.operators.ordered import SPLIT_US, prefix_within_process
+from workclock.operators.ordered import SPLIT_US
 
 
 def blocked_clock(points: DataFrame, key: list[str], t_us: str, blocks: DataFrame, clock: WorkingClock,
@@ -27,40 +27,47 @@ def blocked_clock(points: DataFrame, key: list[str], t_us: str, blocks: DataFram
 
         B(t) = (blocked clock time of the blocks before k) + clamp(W(t) - W(bs_k), 0, W(be_k) - W(bs_k))
 
-    and 0 when there is none.  The running total over blocks is a bucketed
-    prefix sum; "last block at or before t" is an as-of lookup: blocks and
-    points are ordered together inside each (process, bucket), and the last
-    block of earlier buckets is carried by a level-2 window over one row per
-    bucket.  No point is ever paired with a block.
+    and 0 when there is none.  Blocks and points are ordered together inside
+    each (process, bucket): a running sum over the bucket's blocks and "last
+    block so far" come from one window; a level-2 window over one row per
+    bucket carries the blocked total and the last block of earlier buckets.  No
+    point is ever paired with a block.
     """
     blk = clock.attach_many(blocks.select("process_id", "bs_us", "be_us"), [("bs_us", "_wbs"), ("be_us", "_wbe")])
-    blk = prefix_within_process(blk, ["bs_us"], F.col("_wbe") - F.col("_wbs"), "_cum", "bs_us", split_us,
-                                inclusive=False)
-    info = F.struct(F.col("_cum").alias("cum"), F.col("_wbs").alias("wbs"),
-                    (F.col("_wbe") - F.col("_wbs")).alias("len"))
     pts = clock.attach(points.select(*key, F.col(t_us).alias("_t")).filter(F.col("_t").isNotNull()), "_t", "_wt")
     key_struct = F.struct(*[F.col(c) for c in key])
     key_type = pts.select(key_struct.alias("k")).schema["k"].dataType
-    info_type = blk.select(info.alias("i")).schema["i"].dataType
-    p_rows = pts.select("process_id", "_t", F.lit(1).alias("_kind"), F.lit(None).cast(info_type).alias("_blk"),
-                        key_struct.alias("_key"), "_wt")
-    b_rows = blk.select("process_id", F.col("bs_us").alias("_t"), F.lit(0).alias("_kind"), info.alias("_blk"),
+    b_rows = blk.select("process_id", F.col("bs_us").alias("_t"), F.lit(0).alias("_kind"),
+                        (F.col("_wbe") - F.col("_wbs")).alias("_len"), F.col("_wbs"),
                         F.lit(None).cast(key_type).alias("_key"), F.lit(None).cast("long").alias("_wt"))
+    p_rows = pts.select("process_id", "_t", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_len"),
+                        F.lit(None).cast("long").alias("_wbs"), key_struct.alias("_key"), "_wt")
     rows = b_rows.unionByName(p_rows).withColumn("_b", floor_div("_t", split_us))
-    w1 = Window.partitionBy("process_id", "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    local = rows.withColumn("_last", F.last("_blk", ignorenulls=True).over(w1))
-    # Every bucket holding a point or a block gets a row, so each point finds its carry.
-    is_block = F.col("_kind") == 0
+    w1 = Window.partitionBy("process_id", "_b").orderBy("_t", "_kind")
+    before = F.coalesce(F.sum("_len").over(w1.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    last_block = F.struct(before.alias("cum"), F.col("_wbs").alias("wbs"), F.col("_len").alias("len"))
+    marked = rows.withColumn("_info", F.when(F.col("_kind") == 0, last_block))
+    local = marked.withColumn("_last", F.last("_info", ignorenulls=True).over(
+        w1.rowsBetween(Window.unboundedPreceding, 0)))
     per_bucket = (rows.groupBy("process_id", "_b")
-                  .agg(F.max_by(F.when(is_block, F.col("_blk")), F.when(is_block, F.col("_t"))).alias("_bucket_last")))
+                  .agg(F.coalesce(F.sum("_len"), F.lit(0)).alias("_total"),
+                       F.max_by(F.struct(F.col("_wbs").alias("wbs"), F.col("_len").alias("len")),
+                                F.when(F.col("_kind") == 0, F.col("_t"))).alias("_bucket_last")))
     w2 = Window.partitionBy("process_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select("process_id", "_b", F.last("_bucket_last", ignorenulls=True).over(w2).alias("_carry"))
-    found = (local.filter(F.col("_kind") == 1)
-             .join(carry, ["process_id", "_b"], "left")
-             .withColumn("_k", F.coalesce("_last", "_carry")))
-    k = F.col("_k")
-    value = F.when(k.isNull(), F.lit(0).cast("long")).otherwise(
-        k["cum"] + F.least(F.greatest(F.col("_wt") - k["wbs"], F.lit(0)), k["len"]))
+    carry = per_bucket.select(
+        "process_id", "_b",
+        F.coalesce(F.sum("_total").over(w2), F.lit(0)).alias("_carry_total"),
+        F.last("_bucket_last", ignorenulls=True).over(w2).alias("_carry_last"))
+    found = local.filter(F.col("_kind") == 1).join(carry, ["process_id", "_b"], "left")
+    here, earlier = F.col("_last"), F.col("_carry_last")
+    total = F.coalesce(F.col("_carry_total"), F.lit(0))
+
+    def part(k):
+        return F.least(F.greatest(F.col("_wt") - k["wbs"], F.lit(0)), k["len"])
+
+    value = (F.when(here.isNotNull(), total + here["cum"] + part(here))
+             .when(earlier.isNotNull(), total - earlier["len"] + part(earlier))
+             .otherwise(F.lit(0)))
     return found.select(*[F.col("_key")[c].alias(c) for c in key], value.cast("long").alias("blocked_before"))
 
 
