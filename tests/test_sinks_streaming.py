@@ -85,3 +85,17 @@ def test_streaming_restart_does_not_double_count(spark):
     assert as_multiset(first) == as_multiset(second)
     assert sum(r["events"] for r in first) == jobs._raw_log(spark, d).filter(
         F.col("event_datetime").isNotNull()).count()
+
+
+def test_incremental_refresh_resumes_from_its_watermark(spark):
+    d = data_dir("sf0.001")
+    state = fresh("state")
+    first = jobs.incremental_kpi_refresh(spark, d, load_date=LOAD, state_dir=state)
+    assert as_multiset(first.collect()) == as_multiset(
+        jobs._kpi_rows(spark, d, LOAD, log=jobs._log(spark, d).join(
+            jobs._raw_log(spark, d).filter(F.col("insert_date").isNotNull()).select("process_id").distinct(),
+            "process_id", "left_semi")).collect())
+    again = jobs.incremental_kpi_refresh(spark, d, load_date=LOAD, state_dir=state)
+    assert again.count() == 0
+    current = loads.current_facts(spark, os.path.join(state, "facts"))
+    assert current.count() == current.select("process_id").distinct().count() == first.count()

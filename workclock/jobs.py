@@ -26,7 +26,7 @@ from workclock.operators.calendar import WorkingClock
 from workclock.operators.intervals import disjoint_pieces, merge_intervals, overlap_pairs
 from workclock.operators.net_time import merged_supplied_blocks, net_working_time
 from workclock.plans import kpis, loads, reports
-from workclock.session import new_output_dir
+from workclock.session import new_output_dir, path_exists
 from workclock.sources import calendar as cal_src
 from workclock.sources import event_log as ev_src
 from workclock.sources.tables import read_table
@@ -457,28 +457,31 @@ def incremental_kpi_refresh(spark: SparkSession, tables_dir: str, watermark: dt.
                             load_date: dt.date | None = None, state_dir: str | None = None) -> DataFrame:
     """KPIs of processes with log rows inserted after the watermark, over their whole history.
 
-    The watermark is taken from ``state_dir`` when not given (NULL: every
-    process is touched); after the run the largest insert_date read is stored
-    there, and the refreshed rows are upserted into ``state_dir/facts``.
+    The watermark is read from ``state_dir`` when not given (none stored: every
+    process with an insert_date is touched).  The run fixes its new watermark,
+    the largest insert_date in the log, before it starts; it upserts the
+    refreshed rows into the fact table ``state_dir/facts`` (see
+    ``loads.upsert_run``) and only then stores the new watermark, so a stop
+    before the end replays the same run and leaves one copy.
     """
     state_dir = state_dir or new_output_dir(spark, "incremental_kpi_refresh")
-    if watermark is None:
-        try:
-            watermark = spark.read.parquet(f"{state_dir}/watermark").first()["watermark"]
-        except Exception:
-            watermark = None
+    mark_path = f"{state_dir}/watermark"
+    if watermark is None and path_exists(spark, mark_path):
+        watermark = spark.read.parquet(mark_path).first()["watermark"]
     log = _raw_log(spark, tables_dir)
-    fresh = log.filter(F.col("insert_date") > F.lit(watermark).cast("timestamp_ntz")) if watermark else \
-        log.filter(F.col("insert_date").isNotNull())
+    new_mark = log.agg(F.max("insert_date")).first()[0]
+    if new_mark is None or (watermark is not None and new_mark <= watermark):
+        return spark.createDataFrame([], schemas.KPI_FACTS)
+    arrived = F.col("insert_date") <= F.lit(new_mark).cast("timestamp_ntz")
+    after = F.col("insert_date") > F.lit(watermark).cast("timestamp_ntz") if watermark else F.lit(True)
+    fresh = log.filter(F.col("insert_date").isNotNull() & arrived & after)
     touched = fresh.filter(F.col("process_id").isNotNull()).select("process_id").distinct()
     history = log.join(touched, "process_id", "left_semi").select(*ev_src.KPI_LOG_COLUMNS)
     rows = _kpi_rows(spark, tables_dir, load_date, log=history)
-    out = f"{state_dir}/refresh"
-    loads.write_table(rows, out)
-    result = loads.read_facts(spark, out)
-    mark = log.agg(F.max("insert_date").alias("watermark"))
-    mark.write.mode("overwrite").parquet(f"{state_dir}/watermark")
-    return result
+    run = (new_mark - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    loads.upsert_run(rows, f"{state_dir}/facts", run)
+    spark.createDataFrame([(new_mark,)], "watermark timestamp_ntz").write.mode("overwrite").parquet(mark_path)
+    return loads.read_run(spark, f"{state_dir}/facts", run)
 
 
 def kpi_backfill_by_load_date(spark: SparkSession, tables_dir: str, dates: list[dt.date] | None = None,

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from workclock.plans.reports import kpi_fact_latest
 from workclock.schemas import KPI_FACTS
@@ -78,3 +79,34 @@ def split_backfill_key(facts: DataFrame) -> DataFrame:
     key = F.col("process_id")
     return (facts.withColumn("insert_date", F.substring(key, 1, 10).cast("date"))
             .withColumn("process_id", F.expr("substring(process_id, 12)")))
+
+
+def upsert_run(rows: DataFrame, path: str, run: int) -> None:
+    """Merge-on-read upsert: store ``rows`` as run ``run`` of the fact table at ``path``.
+
+    Each run is its own partition, overwritten whole by a rerun of the same
+    run; the current table is each process's row from its latest run
+    (``current_facts``).  Parquet has no in-place update, so the merge happens
+    when the table is read, as a grouped ``max_by``.
+    """
+    (_checked(rows).withColumn("run", F.lit(run).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(path))
+
+
+def read_run(spark: SparkSession, path: str, run: int) -> DataFrame:
+    """The rows one run upserted."""
+    df = spark.read.schema(_with_run()).parquet(path)
+    return df.filter(F.col("run") == F.lit(run)).select(*KPI_FACTS.fieldNames())
+
+
+def current_facts(spark: SparkSession, path: str) -> DataFrame:
+    """The fact table after all upserted runs: one row per process, from its latest run."""
+    df = spark.read.schema(_with_run()).parquet(path)
+    cols = KPI_FACTS.fieldNames()
+    return (df.groupBy("process_id").agg(F.max_by(F.struct(*cols), F.col("run")).alias("r"))
+            .select(*[F.col(f"r.{c}").alias(c) for c in cols]))
+
+
+def _with_run() -> T.StructType:
+    """The fact schema plus the ``run`` partition column (a new object; schemas are shared)."""
+    return T.StructType(list(KPI_FACTS.fields) + [T.StructField("run", T.LongType())])
