@@ -1,4 +1,4 @@
-"""Each query with reference SQL beside its code equals that SQL (DuckDB) on the sf0.01 tables."""
+"""Each query with a SQL statement beside its code equals that statement (DuckDB) on the sf0.01 and odd tables."""
 
 import datetime as dt
 from pathlib import Path
@@ -20,7 +20,7 @@ DATASETS = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda p: p.stem)
-def test_query_equals_reference_sql(spark, sql_file, dataset):
+def test_query_equals_its_sql_statement(spark, sql_file, dataset):
     name = sql_file.stem
     sf_dir = data_dir(dataset)
     if not Path(sf_dir).is_dir():
