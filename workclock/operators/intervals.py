@@ -58,7 +58,7 @@ def merge_intervals(df: DataFrame, key: str, lo: str, hi: str, split_us: int = S
     local_max = F.max("_hi").over(w1.rowsBetween(Window.unboundedPreceding, -1))
     marked = rows.withColumn("_local_prev", local_max)
     w2 = Window.partitionBy("_k").orderBy("_b")
-    per_bucket = rows.groupBy("_k", "_b").agg(F.max("_hi").alias("_bmax"))
+    per_bucket = marked.groupBy("_k", "_b").agg(F.max("_hi").alias("_bmax"))
     carry = per_bucket.select("_k", "_b", F.max("_bmax").over(w2.rowsBetween(Window.unboundedPreceding, -1))
                               .alias("_carry"))
     prev = F.greatest(F.col("_local_prev"), F.col("_carry"))
@@ -66,7 +66,7 @@ def merge_intervals(df: DataFrame, key: str, lo: str, hi: str, split_us: int = S
                .withColumn("_new", (prev.isNull() | (F.col("_lo") > prev)).cast("int")))
     local_starts = F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, 0))
     counted = flagged.withColumn("_local_island", local_starts)
-    starts = flagged.groupBy("_k", "_b").agg(F.sum("_new").alias("_n"))
+    starts = counted.groupBy("_k", "_b").agg(F.sum("_new").alias("_n"))
     offsets = starts.select("_k", "_b", F.coalesce(F.sum("_n").over(w2.rowsBetween(Window.unboundedPreceding, -1)),
                                                    F.lit(0)).alias("_off"))
     islands = (counted.join(offsets, ["_k", "_b"])

@@ -49,7 +49,7 @@ def blocked_clock(points: DataFrame, key: list[str], t_us: str, blocks: DataFram
     marked = rows.withColumn("_info", F.when(F.col("_kind") == 0, last_block))
     local = marked.withColumn("_last", F.last("_info", ignorenulls=True).over(
         w1.rowsBetween(Window.unboundedPreceding, 0)))
-    per_bucket = (rows.groupBy("process_id", "_b")
+    per_bucket = (local.groupBy("process_id", "_b")
                   .agg(F.coalesce(F.sum("_len"), F.lit(0)).alias("_total"),
                        F.max_by(F.struct(F.col("_wbs").alias("wbs"), F.col("_len").alias("len")),
                                 F.when(F.col("_kind") == 0, F.col("_t"))).alias("_bucket_last")))

@@ -11,6 +11,11 @@ task.  Instead every event is given a time bucket, ``floor(t / split_us)``:
    state across bucket edges.  Its size per process is bounded by the length of
    the process's life divided by ``split_us``, not by its number of events.
 
+Per-bucket summaries are aggregated from the level-1 window's output, which is
+already partitioned by (process_id, bucket), so the aggregate reuses the
+window's exchange instead of recomputing everything upstream for a second
+shuffle.
+
 Events are ordered by time, then ``process_status``, then ``content``, ascending
 with NULL first.  Rows with equal values of all three are interchangeable for
 every result computed here.
@@ -61,7 +66,7 @@ def prefix_within_process(df: DataFrame, order_cols: list[str], value: F.Column,
     local = F.sum(v).over(Window.partitionBy("process_id", b).orderBy(*order_cols)
                           .rowsBetween(Window.unboundedPreceding, frame_end))
     summed = df.withColumn("_px_local", F.coalesce(local, F.lit(0)))
-    totals = df.groupBy("process_id", b).agg(F.sum(v).alias("_px_total"))
+    totals = summed.groupBy("process_id", b).agg(F.sum(v).alias("_px_total"))
     before = F.sum("_px_total").over(Window.partitionBy("process_id").orderBy(b)
                                      .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select("process_id", b, F.coalesce(before, F.lit(0)).alias("_px_offset"))

@@ -62,7 +62,7 @@ def status_transitions(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
              .withColumn("_rn", F.row_number().over(w)))
     value = F.struct(F.col("process_status").alias("s"))
     order = F.struct(*[F.col(c) for c in EVENT_ORDER])
-    per_bucket = ev.groupBy("process_id", "bucket").agg(
+    per_bucket = inner.groupBy("process_id", "bucket").agg(
         F.min_by(value, order).alias("first"), F.max_by(value, order).alias("last"))
     w2 = process_window()
     edges = (per_bucket.withColumn("_prev", F.lag("last").over(w2))
@@ -181,7 +181,7 @@ def concurrent_blocked_peak(log: DataFrame, split_us: int = SPLIT_US) -> DataFra
              .withColumn("_b", floor_div("t", split_us)))
     w1 = Window.partitionBy("day_us", "_b").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     local = per_t.withColumn("_run", F.sum("d").over(w1))
-    totals = per_t.groupBy("day_us", "_b").agg(F.sum("d").alias("_tot"))
+    totals = local.groupBy("day_us", "_b").agg(F.sum("d").alias("_tot"))
     w2 = Window.partitionBy("day_us").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select("day_us", "_b", F.coalesce(F.sum("_tot").over(w2), F.lit(0)).alias("_carry"))
     level = (local.join(carry, ["day_us", "_b"])
