@@ -37,7 +37,9 @@ def conform(df: DataFrame, schema: T.StructType, column_map: dict[str, str] | No
         if stored[src] != field.dataType:
             raise SchemaMismatch(
                 f"column {src!r} is {stored[src].simpleString()}, declared {field.dataType.simpleString()}")
-        cols.append(F.col(src).alias(field.name))
+        # No alias when the name already matches: a no-op rename would keep two uses
+        # of the same scan from sharing one exchange.
+        cols.append(F.col(src) if src == field.name else F.col(src).alias(field.name))
     return df.select(*cols)
 
 
