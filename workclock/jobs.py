@@ -427,10 +427,17 @@ def kpi_fact_append(spark: SparkSession, tables_dir: str, load_date: dt.date | N
 
 def process_kpi_load(spark: SparkSession, tables_dir: str, load_date: dt.date | None = None,
                      target: str | None = None) -> DataFrame:
-    """The whole batch job: compute, append, and return the rows this run appended."""
+    """The whole batch job: compute, append, and return the rows this run appended.
+
+    Calendar rows that cannot define valid time are reported, and log rows with
+    a NULL process_id are written to a set-aside table beside the fact table.
+    """
     load_date = load_date or _today()
     calendar_scan(spark, tables_dir)
     target = target or new_output_dir(spark, "process_kpi_facts")
+    # Log rows without a process cannot reach the fact table; they are set aside beside it.
+    (_raw_log(spark, tables_dir).filter(F.col("process_id").isNull())
+     .write.mode("overwrite").parquet(f"{target.rstrip('/')}_set_aside/load_date={load_date}"))
     loads.append_facts(_kpi_rows(spark, tables_dir, load_date), target)
     return loads.read_facts(spark, target).filter(F.col("insert_date") == F.lit(load_date))
 
