@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from workclock.llm.texts import read
 
 WINDOW = 10
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-#: Lowers A-Z and turns all other ASCII characters that no word holds into spaces.
+#: A word in a text as it was, capitals included.
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+#: Lowers A-Z and turns the ASCII characters that no word holds into spaces.
 _PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 #: Characters of benchmark text that one automaton holds; a larger benchmark takes several passes.
 ITEM_CHARS = 20_000_000
