@@ -88,10 +88,10 @@ class Totals:
     parent_tables: float
     words: int
 
-    def parent(self, customers, tables):
-        """The parent's probability of words with so many customers and tables there."""
+    def parent(self, held):
+        """The parent's probability of words that hold so much there: their customers less a discount for each table."""
         unseen = (STRENGTHS[1] + DISCOUNTS[1] * self.parent_tables) / (self.words + 1)
-        return (customers - DISCOUNTS[1] * tables + unseen) / (STRENGTHS[1] + self.parent_customers)
+        return (held + unseen) / (STRENGTHS[1] + self.parent_customers)
 
     def share(self) -> np.ndarray:
         """The weight of the parent's probability in each context."""
@@ -107,7 +107,7 @@ def sweep(counts: np.ndarray, totals: Totals, sweeps: int, rng: np.random.Genera
     for _ in range(sweeps):
         sent = np.bincount(word, tables, len(counts))
         above = seat(sent, np.full(len(counts), opens), DISCOUNTS[1], rng)
-        p = totals.parent(sent, above)
+        p = totals.parent(sent - DISCOUNTS[1] * above)
         tables = seat(customers, (STRENGTHS[0] + DISCOUNTS[0] * totals.tables[context]) * p[word], DISCOUNTS[0], rng)
         all_tables = np.zeros(counts.shape)
         all_tables[word, context] = tables
@@ -120,7 +120,7 @@ def _random(hashes: pd.Series) -> np.random.Generator:
 
 @dataclass
 class Model:
-    """Per word (``h``): its count ``n``, the parent's probability ``p`` and what contexts add to it."""
+    """Per word (``h``): its count ``n``, and what it holds in the parent and in the contexts where it was seen."""
 
     words: DataFrame
     common: np.ndarray
@@ -164,17 +164,24 @@ def fit(texts: DataFrame, n_contexts: int = CONTEXTS, text: str = "text") -> Mod
         *below, above = [x or 0.0 for x in found.agg(*[F.sum(c) for c in [*names, "parent"]]).first()]
         totals = Totals(customers, np.array(below), sum(below), above, n_words)
 
-    def probabilities(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def holdings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (b for b in batches if len(b)):
             seen = batch[names].to_numpy()
             kept = list(sweep(seen, totals, SWEEPS, _random(batch["h"])))[SWEEPS // 2:]
-            parent = np.mean([totals.parent(below.sum(1), above) for below, above in kept], axis=0)
-            more = (seen - DISCOUNTS[0] * np.mean([below for below, _ in kept], axis=0)) / (STRENGTHS[0] + customers)
+            below = np.mean([t for t, _ in kept], axis=0)
             held = [np.flatnonzero(row) for row in seen]
-            yield pd.DataFrame({"h": batch["h"], "n": seen.sum(1), "p": parent, "contexts": held,
-                                "more": [m[at] for m, at in zip(more, held)]})
-
-    words = stored(counts.mapInPandas(probabilities, "h long, n long, p double, contexts array<int>, more array<float>"), "words")
+            yield pd.DataFrame({
+                "h": batch["h"], "n": seen.sum(1), "parent": below.sum(1) - DISCOUNTS[1] * np.mean([t for _, t in kept], axis=0),
+                "contexts": held, "held": [row[at] for row, at in zip(seen - DISCOUNTS[0] * below, held)]})
+
+    words = stored(counts.mapInPandas(holdings, "h long, n long, parent double, contexts array<int>, held array<double>"), "words")
+    # Totals of the averaged seats, with which the probabilities of each context sum to one.
+    context, held = F.explode(F.arrays_zip("contexts", "held")).alias("c"), np.zeros(width)
+    for r in words.select(context).groupBy("c.contexts").agg(F.sum("c.held").alias("held")).collect():
+        held[r.contexts] = r.held
+    tables = (customers - held) / DISCOUNTS[0]
+    in_parent = words.agg(F.coalesce(F.sum("parent"), F.lit(0.0))).first()[0]
+    totals = Totals(customers, tables, tables.sum(), (tables.sum() - in_parent) / DISCOUNTS[1], n_words)
     return Model(words, common, totals, n_tokens)
 
 
@@ -187,14 +194,15 @@ def score(docs: DataFrame, model: Model, text: str = "text", doc_id: str = "doc_
     """
     common = model.words.where(F.col("n") * common_words > model.n_tokens).orderBy("h").toArrow()
     share = model.totals.share()
-    width = len(share)
-    p = common["p"].to_numpy()[:, None] * share
-    held = common["contexts"].combine_chunks()
-    row = np.repeat(np.arange(len(p)), np.diff(held.offsets.to_numpy())) if len(p) else np.zeros(0, int)
-    p[row, held.flatten().to_numpy()] += common["more"].combine_chunks().flatten().to_numpy()
+    seats = STRENGTHS[0] + model.totals.customers
+    p = model.totals.parent(common["parent"].to_numpy())[:, None] * share
+    lists = common["contexts"].combine_chunks()
+    row = np.repeat(np.arange(len(p)), np.diff(lists.offsets.to_numpy())) if len(p) else np.zeros(0, int)
+    context = lists.flatten().to_numpy()
+    p[row, context] += common["held"].combine_chunks().flatten().to_numpy() / seats[context]
     table = docs.sparkSession.sparkContext.broadcast(  # at most common_words rows
         (common["h"].to_numpy(), np.log10(common["n"].to_numpy() + 1.0), np.log10(p).astype(np.float32)))
-    del common, p, held, row
+    del common, p, lists, row, context
     floor = float(np.log10(model.n_tokens + model.totals.words + 1))
     contexts_of = model.common
 
@@ -222,13 +230,14 @@ def score(docs: DataFrame, model: Model, text: str = "text", doc_id: str = "doc_
                                               "score double, rare array<long>, rare_contexts array<int>"), "scores")
     rare = looked.select("row", F.explode(F.arrays_zip("rare", "rare_contexts")).alias("t")).select(
         "row", F.col("t.rare").alias("h"), F.col("t.rare_contexts").alias("c"))
-    shares = F.array(*[F.lit(float(s)) for s in share])
-    unseen = float(model.totals.parent(0.0, 0.0))
+    of_context = lambda values: F.get(F.array(*[F.lit(float(v)) for v in values]), F.col("c"))
+    place = F.nullif(F.array_position("contexts", F.col("c")), F.lit(0)).cast("int")
+    parent = model.totals.parent(F.coalesce("parent", F.lit(0.0)))
+    likely = of_context(share) * parent + F.coalesce(F.try_element_at("held", place), F.lit(0.0)) / of_context(seats)
     others = model.words.where(F.col("n") * common_words <= model.n_tokens)
-    more = F.coalesce(F.try_element_at("more", F.nullif(F.array_position("contexts", F.col("c")), F.lit(0)).cast("int")), F.lit(0.0))
     sums = rare.join(others, "h", "left").groupBy("row").agg(
         F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("base"),
-        F.sum(F.log10(F.get(shares, F.col("c")) * F.coalesce("p", F.lit(unseen)) + more)).alias("log"))
+        F.sum(F.log10(likely)).alias("log"))
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     return looked.drop("rare", "rare_contexts").join(sums, "row", "left").select(
         "doc_id", "n_tokens", plus("n_known", "known").alias("n_known"),

@@ -147,7 +147,8 @@ def _link_sorted(max_bits: int, block: int):
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key, held, n, crowded = None, [], 0, False
-        frame = lambda rows: pd.DataFrame(rows, columns=["a", "b", "crowded"]).astype("Int64")
+        # Typed before they meet a NULL, which would turn the numbers into inexact floats.
+        frame = lambda rows: pd.DataFrame({c: pd.array(v, "Int64") for c, v in zip(("a", "b", "crowded"), zip(*rows))})
         for batch in (b for b in batches if len(b)):
             keys, prints = batch["key"].to_numpy(), batch["print"].to_numpy().view(np.uint64)
             out = []
@@ -170,8 +171,8 @@ def _link_sorted(max_bits: int, block: int):
                     held, n = [], 0
             if out:
                 yield frame(out)
-        if n > 1:
-            yield frame(flush(key, held, crowded))
+        if n > 1 and (out := flush(key, held, crowded)):
+            yield frame(out)
 
     return link
 

@@ -156,7 +156,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, terms=IDENTITY
         bias -= rate * mb / (np.sqrt(vb) + 1e-6)
     w *= scale
     if len(set(y[aside])) == 2:
-        bias += np.log(threshold / (1 - threshold)) - _cut((bias + np.bincount(row, w[held], len(y)))[aside], y[aside])
+        cut = _cut((bias + np.bincount(row, w[held], len(y)))[aside], y[aside])
+        # A text without any telling word scores the bias alone, and is never taken for toxic.
+        bias += np.log(threshold / (1 - threshold)) - max(cut, bias + 0.5)
     weights[used] = w
     return Model(weights, float(bias))
 
