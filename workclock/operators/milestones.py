@@ -7,10 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rules and KPI pairs are configuration tables of a handful of rows; more than
-# this many is a mistake in the input, not a workload.
-MAX_RULES = 256
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -31,18 +27,14 @@ class KpiPair:
 
 
 def load_rules(rules: DataFrame) -> list[Rule]:
-    """Read the milestone rules (a small configuration table) in milestone order."""
-    rows = rules.select("milestone", "content", "process_status").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} milestone rules")
+    """Read the milestone rules in milestone order; each becomes a column of the result, which bounds their number."""
+    rows = rules.select("milestone", "content", "process_status").collect()
     return sorted((Rule(r[0], r[1], r[2]) for r in rows), key=lambda r: r.milestone)
 
 
 def load_pairs(pairs: DataFrame) -> list[KpiPair]:
-    """Read the KPI pairs (a small configuration table) in KPI-name order."""
-    rows = pairs.select("kpi_name", "start_milestone", "end_milestone").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} KPI pairs")
+    """Read the KPI pairs in KPI-name order; like the rules, they become columns."""
+    rows = pairs.select("kpi_name", "start_milestone", "end_milestone").collect()
     return sorted((KpiPair(r[0], r[1], r[2]) for r in rows), key=lambda p: p.name)
 
 

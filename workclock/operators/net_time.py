@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from workclock.functions.time import epoch_us, floor_div, round_minutes
 from workclock.operators.calendar import WorkingClock
 from workclock.operators.intervals import disjoint_pieces
-from workclock.operators.ordered import SPLIT_US
+from workclock.operators.ordered import SPLIT_US, dealt_by_bucket
 
 
 def blocked_clock(points: DataFrame, key: list[str], t_us: str, blocks: DataFrame, clock: WorkingClock,
@@ -42,7 +42,7 @@ def blocked_clock(points: DataFrame, key: list[str], t_us: str, blocks: DataFram
                         F.lit(None).cast(key_type).alias("_key"), F.lit(None).cast("long").alias("_wt"))
     p_rows = pts.select("process_id", "_t", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_len"),
                         F.lit(None).cast("long").alias("_wbs"), key_struct.alias("_key"), "_wt")
-    rows = b_rows.unionByName(p_rows).withColumn("_b", floor_div("_t", split_us))
+    rows = dealt_by_bucket(b_rows.unionByName(p_rows).withColumn("_b", floor_div("_t", split_us)), "_b")
     w1 = Window.partitionBy("process_id", "_b").orderBy("_t", "_kind")
     before = F.coalesce(F.sum("_len").over(w1.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     last_block = F.struct(before.alias("cum"), F.col("_wbs").alias("wbs"), F.col("_len").alias("len"))

@@ -42,6 +42,15 @@ def timed_events(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
             .withColumn("bucket", floor_div("t_us", split_us)))
 
 
+def dealt_by_bucket(df: DataFrame, bucket: str = "bucket") -> DataFrame:
+    """``df`` dealt out by (process_id, bucket).
+
+    Rows that come from a join or window on ``process_id`` lie together by process.  Spark takes that for good enough
+    for a window on (process_id, bucket), which would order a hot process in one task.
+    """
+    return df.repartition("process_id", bucket)
+
+
 def bucket_window() -> Window:
     return Window.partitionBy("process_id", "bucket").orderBy(*EVENT_ORDER)
 
@@ -61,7 +70,7 @@ def prefix_within_process(df: DataFrame, order_cols: list[str], value: F.Column,
     bucket).  ``inclusive=False`` excludes the row itself.
     """
     b, v = "_px_bucket", "_px_value"
-    df = df.withColumn(b, floor_div(time_col, split_us)).withColumn(v, value)
+    df = dealt_by_bucket(df.withColumn(b, floor_div(time_col, split_us)), b).withColumn(v, value)
     frame_end = 0 if inclusive else -1
     local = F.sum(v).over(Window.partitionBy("process_id", b).orderBy(*order_cols)
                           .rowsBetween(Window.unboundedPreceding, frame_end))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workclock.functions.time import epoch_us, from_epoch_us
-from workclock.operators.ordered import SPLIT_US, bucket_window, rank_within_process, timed_events
+from workclock.operators.ordered import SPLIT_US, bucket_window, dealt_by_bucket, rank_within_process, timed_events
 
 BLOCK_STATUS = "BLOCK"
 
@@ -32,7 +32,7 @@ def run_pieces(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
     ones that can continue a run across a bucket edge; ``next_us`` is the time
     of the event after the piece inside the bucket (NULL at the bucket's end).
     """
-    ev = timed_events(log, split_us)
+    ev = dealt_by_bucket(timed_events(log, split_us))
     w = bucket_window()
     status = F.col("process_status")
     prev_status, next_status = F.lag(status).over(w), F.lead(status).over(w)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from workclock.functions.time import from_epoch_us, round_minutes
 from workclock.operators.calendar import WorkingClock
 from workclock.operators.milestones import KpiPair, Rule, rule_match
-from workclock.operators.ordered import SPLIT_US, bucket_window, process_window, timed_events
+from workclock.operators.ordered import SPLIT_US, bucket_window, dealt_by_bucket, process_window, timed_events
 from workclock.operators.runs import BLOCK_STATUS
 
 
@@ -48,7 +48,7 @@ def milestone_net_clock(log: DataFrame, clock: WorkingClock, rules: list[Rule],
     Every distinct non-NULL process_id gets a row, also one whose events all
     lack a time.
     """
-    ev = clock.attach(timed_events(log, split_us), "t_us", "w")
+    ev = dealt_by_bucket(clock.attach(timed_events(log, split_us), "t_us", "w"))
     w1 = bucket_window()
     is_block = F.coalesce(F.col("process_status") == F.lit(block_status), F.lit(False))
     inc = F.when(F.col("_blk") & F.lag("_blk").over(w1), F.col("w") - F.lag("w").over(w1)).otherwise(F.lit(0))

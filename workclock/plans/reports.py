@@ -17,7 +17,7 @@ from workclock.operators.calendar import WorkingClock, valid_hours
 from workclock.operators.milestones import KpiPair, Rule, milestone_pivot, milestones_long, rule_match, spans
 from workclock.operators.net_time import blocked_valid_us, net_working_time
 from workclock.operators.ordered import (
-    EVENT_ORDER, SPLIT_US, bucket_window, prefix_within_process, process_window, timed_events,
+    EVENT_ORDER, SPLIT_US, bucket_window, dealt_by_bucket, prefix_within_process, process_window, timed_events,
 )
 from workclock.operators.runs import blocked_intervals_us, runs_us
 from workclock.schemas import KPI_FACTS
@@ -55,7 +55,7 @@ def status_transitions(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
     Pairs inside a process-bucket come from ``lag``; the pair across each bucket
     edge comes from the level-2 window over per-bucket first/last statuses.
     """
-    ev = timed_events(log, split_us)
+    ev = dealt_by_bucket(timed_events(log, split_us))
     w = bucket_window()
     inner = (ev.withColumn("from_status", F.lag("process_status").over(w))
              .withColumn("_has_prev", F.lag(F.lit(1)).over(w).isNotNull())
@@ -217,7 +217,7 @@ def calendar_gaps(log: DataFrame, calendar: DataFrame) -> DataFrame:
     days = log.filter(F.col("event_datetime").isNotNull()).groupBy(
         F.col("event_datetime").cast("date").alias("day_id")).agg(F.count("*").alias("events"))
     valid_days = valid_hours(calendar).select("day_id").distinct()
-    return days.join(F.broadcast(valid_days), "day_id", "left_anti")
+    return days.join(valid_days, "day_id", "left_anti")
 
 
 def late_arrival_report(log: DataFrame, lateness_us: int = HOUR_US) -> DataFrame:
@@ -377,16 +377,14 @@ def open_process_aging(log: DataFrame, clock: WorkingClock, rules: list[Rule], a
 
 
 def sla_due_dates(log: DataFrame, clock: WorkingClock, rules: list[Rule], allowance_minutes: int,
-                  split_us: int = SPLIT_US) -> DataFrame:
+                  split_us: int = SPLIT_US, blocks: DataFrame | None = None) -> DataFrame:
     """When each process's working-time allowance from T0 runs out.
 
-    In clock space the process's blocked periods after T0 are closed intervals
-    of clock readings; the due reading is ``W(t0) + N`` plus the blocked clock
-    time of every blocked period that starts before the allowance is used up.
-    Walking the periods in order is a running sum per process (bucketed), and the
-    first period that starts after the allowance is used up is found with a
-    grouped ``min_by``.  The instant is the inverse clock of the due reading:
-    the earliest time at which ``W`` reaches it.
+    ``blocks`` (process_id, bs_us, be_us), disjoint per process, are those found in the log unless given.  A running
+    total over all blocks of a process is taken before T0 is joined, so no window follows the join and a hot process
+    stays spread out.  The net clock at a block's start is the working clock less the blocked time before it; the first
+    block that starts with the allowance used up, N past the net clock at T0, tells how much blocked time the due
+    reading has to skip.  The instant is the earliest time at which the working clock reaches it.
     """
     allowance = int(allowance_minutes) * 60_000_000
     piv = milestone_pivot(log, rules)
@@ -394,18 +392,21 @@ def sla_due_dates(log: DataFrame, clock: WorkingClock, rules: list[Rule], allowa
     starts = (piv.filter(F.col(t0).isNotNull()).select("process_id", F.col(t0).alias("t0"))
               .withColumn("t0_us", epoch_us("t0")))
     starts = clock.attach(starts, "t0_us", "w0")
-    blocks = blocked_intervals_us(log, split_us=split_us)
-    after = blocks.join(starts.select("process_id", "t0_us", "w0"), "process_id").filter(F.col("be_us") > F.col("t0_us"))
-    after = clock.attach_many(after, [("bs_us", "wbs"), ("be_us", "wbe")])
-    after = after.withColumn("_len", F.col("wbe") - F.greatest("wbs", "w0"))
-    after = prefix_within_process(after, ["bs_us"], F.col("_len"), "_before", "bs_us", split_us, inclusive=False)
-    used_before = F.greatest("wbs", "w0") - F.col("w0") - F.col("_before")
-    first_late = (after.filter(used_before >= F.lit(allowance)).groupBy("process_id")
-                  .agg(F.min_by("_before", "bs_us").alias("_blocked")))
-    total = after.groupBy("process_id").agg(F.sum("_len").alias("_all"))
-    due = (starts.join(first_late, "process_id", "left").join(total, "process_id", "left")
+    blocks = blocked_intervals_us(log, split_us=split_us) if blocks is None else blocks
+    blocks = clock.attach_many(blocks.select("process_id", "bs_us", "be_us"), [("bs_us", "wbs"), ("be_us", "wbe")])
+    blocks = prefix_within_process(blocks, ["bs_us"], F.col("wbe") - F.col("wbs"), "_before", "bs_us", split_us,
+                                   inclusive=False)
+    after = (blocks.join(starts.select("process_id", "t0_us", "w0"), "process_id")
+             .filter(F.col("be_us") > F.col("t0_us"))
+             .withColumn("_before", F.col("_before") + F.greatest(F.lit(0), F.col("w0") - F.col("wbs"))))
+    total = after.groupBy("process_id").agg(F.min("_before").alias("_at_t0"),
+                                            F.max(F.col("_before") + F.col("wbe") - F.greatest("wbs", "w0")).alias("_all"))
+    used = F.greatest("wbs", "w0") - F.col("w0") - (F.col("_before") - F.col("_at_t0"))
+    first_late = (after.join(total, "process_id").filter(used >= F.lit(allowance)).groupBy("process_id")
+                  .agg(F.min("_before").alias("_late")))
+    due = (starts.join(total, "process_id", "left").join(first_late, "process_id", "left")
            .withColumn("_c", F.col("w0") + F.lit(allowance)
-                       + F.coalesce("_blocked", "_all", F.lit(0))))
+                       + F.coalesce(F.coalesce("_late", "_all") - F.col("_at_t0"), F.lit(0))))
     return inverse_clock(due, clock, "_c", "due_us").select(
         "process_id", "t0", from_epoch_us(F.col("due_us")).alias("due_at"))
 
@@ -442,7 +443,8 @@ def remaining_time_forecast(log: DataFrame, clock: WorkingClock, rules: list[Rul
     it, never below zero.  Stages with no completed example give NULL.
     """
     first, last = rules[0], rules[-1]
-    pivot = milestone_pivot(log.filter(F.col("event_datetime") <= F.lit(as_of).cast("timestamp_ntz")), rules)
+    log = log.filter(F.col("event_datetime") <= F.lit(as_of).cast("timestamp_ntz"))
+    pivot = milestone_pivot(log, rules)
     reached = milestones_long(pivot, rules)
     blocks = blocked_intervals_us(log, split_us=split_us)
     done = pivot.filter(F.col(first.column).isNotNull() & F.col(last.column).isNotNull()).select(
@@ -462,7 +464,7 @@ def remaining_time_forecast(log: DataFrame, clock: WorkingClock, rules: list[Rul
                       F.lit(as_of).cast("timestamp_ntz").alias("as_of")))
     spent = net_working_time(stages, clock, blocks, ["process_id"], "stage_at", "as_of")
     return (stages.join(spent.select("process_id", F.col("minutes").alias("elapsed_minutes")), "process_id")
-            .join(F.broadcast(model), F.col("stage") == F.col("milestone"), "left")
+            .join(model, F.col("stage") == F.col("milestone"), "left")
             .select("process_id", "stage", "stage_at", "elapsed_minutes",
                     F.greatest(F.lit(0), F.col("median_minutes") - F.col("elapsed_minutes")).cast("int")
                     .alias("forecast_remaining_minutes"),
