@@ -77,8 +77,12 @@ def sort_key(r):
     return (t, status is not None, status or "", content is not None, content or "")
 
 
-def brute_force(rows, valid):
-    by_pid = {}
+def brute_force(rows, valid, supplied=None, spans=()):
+    """Milestones, KPIs and due time per process, and the minutes of other spans (id, process, from, to).
+
+    ``supplied`` has minutes per process that count as blocked beside those of the log, but not in the spans.
+    """
+    by_pid, own = {}, {}
     for r in rows:
         if r[0] is not None:
             by_pid.setdefault(r[0], []).append(r)
@@ -98,7 +102,8 @@ def brute_force(rows, valid):
         for m, content, status in RULES:
             hits = [r[1] for r in timed if r[2] == content and r[3] == status]
             first[m] = min(hits) if hits else None
-        good = valid - blocked
+        own[pid] = blocked
+        good = valid - blocked - (supplied or {}).get(pid, set())
         kpi = {}
         for name, s, e in PAIRS:
             a, b = first[s], first[e]
@@ -118,6 +123,10 @@ def brute_force(rows, valid):
                         break
                 m += 1
         out[pid] = (first, kpi, due)
+    if spans:
+        out = out, {i: None if a is None or b is None else
+                    (1 if a <= b else -1) * len((valid - own.get(pid, set())) & set(range(min(a, b), max(a, b))))
+                    for i, pid, a, b in spans}
     return out
 
 

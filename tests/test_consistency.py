@@ -126,3 +126,12 @@ def test_epoch_inside_a_daylight_saving_gap(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert row["us"] == 1741487400500000
+
+
+def test_forecast_knows_nothing_after_its_instant(spark, inputs):
+    _, log, calendar, rules, _ = inputs
+    clock, as_of = WorkingClock.build(calendar), dt.datetime(2025, 6, 1)
+    cut = log.where(F.col("event_datetime") <= F.lit(as_of).cast("timestamp_ntz"))
+    found = reports.remaining_time_forecast(log, clock, rules, as_of)
+    assert same_rows(found, reports.remaining_time_forecast(cut, clock, rules, as_of))
+    assert found.count() > 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from workclock import jobs
 from workclock.plans import loads
+from workclock.schemas import KPI_FACTS
 from workclock.streaming import jobs as sjobs
 
 from conftest import as_multiset, data_dir
@@ -99,3 +100,77 @@ def test_incremental_refresh_resumes_from_its_watermark(spark):
     assert again.count() == 0
     current = loads.current_facts(spark, os.path.join(state, "facts"))
     assert current.count() == current.select("process_id").distinct().count() == first.count()
+    # A stop while the watermark is written leaves an unfinished file folder; the earlier watermark still holds.
+    os.makedirs(os.path.join(state, "watermark", "_temporary", "0"))
+    os.remove(os.path.join(state, "watermark", "_SUCCESS"))
+    assert jobs.incremental_kpi_refresh(spark, d, load_date=LOAD, state_dir=state).count() == 0
+
+
+def test_a_second_load_returns_its_own_rows(spark):
+    d, target = data_dir("sf0.001"), fresh("facts")
+    rows = as_multiset(jobs.process_kpis(spark, d, LOAD).collect())
+    for _ in range(2):
+        assert as_multiset(jobs.process_kpi_load(spark, d, LOAD, target=target).collect()) == rows
+    assert as_multiset(loads.read_facts(spark, target).collect()) == {r: 2 * n for r, n in rows.items()}
+
+
+def test_readers_switch_to_whole_versions_only(spark):
+    target, later = fresh("facts"), dt.date(2025, 9, 8)
+    row = lambda pid, day: (pid, *[None] * 10, day)
+    facts = lambda *rows: spark.createDataFrame([row(*r) for r in rows], KPI_FACTS)
+    now = lambda: sorted((r.process_id, r.insert_date) for r in loads.read_facts(spark, target).collect())
+    loads.append_facts(facts(("a", LOAD), ("b", later)), target)
+    loads.replace_dates(facts(("c", LOAD)), target, [LOAD])
+    assert now() == [("b", later), ("c", LOAD)]
+    # A load that stopped before its version was complete.
+    facts(("x", LOAD)).write.parquet(f"{target}.versions/00000002")
+    os.remove(f"{target}.versions/00000002/_SUCCESS")
+    assert now() == [("b", later), ("c", LOAD)]
+    loads.replace_dates(facts(), target, [LOAD])
+    assert now() == [("b", later)]
+    loads.append_facts(facts(("d", later)), target)
+    assert now() == [("b", later), ("d", later)]
+
+
+def test_upsert_changes_the_given_table(spark):
+    d, target = data_dir("sf0.001"), fresh("facts")
+    loads.append_facts(jobs._facts(spark, d), target)
+    first = as_multiset(jobs.kpi_fact_upsert(spark, d, LOAD, target=target).select("process_id", "insert_date").collect())
+    assert as_multiset(loads.read_facts(spark, target).select("process_id", "insert_date").collect()) == first
+    assert set(first.values()) == {1} and sum(k[1] == LOAD for k in first) > 300
+
+
+def test_load_diff_keeps_a_single_given_date(spark):
+    facts = [("a", day, value) for day, value in ((LOAD, 1), (dt.date(2025, 9, 8), 2), (dt.date(2025, 9, 15), 3))]
+    folder = tempfile.mkdtemp(prefix="workclock-diff-")
+    rows = [(pid, *[None] * 6, value, 0, 0, 0, day) for pid, day, value in facts]
+    spark.createDataFrame(rows, KPI_FACTS).write.parquet(f"{folder}/process_kpi_facts.parquet")
+    for table in ("kpi_pairs", "milestone_rules"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+    diff = lambda **dates: [tuple(r)[2:] for r in jobs.kpi_load_diff(spark, folder, **dates).collect()]
+    assert diff() == [(2, 3)]
+    assert diff(d1=LOAD) == [(1, 3)]
+    assert diff(d2=facts[1][1]) == [(1, 2)]
+
+
+def test_streams_read_a_growing_log_of_many_files(spark):
+    d, folder = data_dir("sf0.001"), tempfile.mkdtemp(prefix="workclock-log-")
+    for table in ("valid_ranges", "milestone_rules", "kpi_pairs"):
+        spark.read.parquet(f"{d}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+    log = jobs._raw_log(spark, d)
+    part = F.pmod(F.xxhash64("process_id", "event_datetime", "content"), F.lit(5))
+    outs = {job: fresh(job.__name__) for job in (sjobs.streaming_event_ingest, sjobs.streaming_block_intervals,
+                                                 sjobs.streaming_kpi_updates, sjobs.streaming_hourly_event_counts)}
+    # The stream stops after some files and goes on when more have arrived.
+    for some in (part < 3, part >= 3):
+        log.where(some).repartition(2).write.mode("append").parquet(f"{folder}/process_tracking.parquet")
+        found = {job.__name__: job(spark, folder, out_dir=out, files_per_trigger=1) for job, out in outs.items()}
+    same = lambda name, batch: as_multiset(found[name].drop("insert_date").collect()) == as_multiset(
+        batch.drop("insert_date").collect())
+    assert same("streaming_block_intervals", jobs.blocked_intervals(spark, folder))
+    assert same("streaming_kpi_updates", jobs.process_kpis(spark, folder))
+    timed = log.where("process_id is not null and event_datetime is not null")
+    assert found["streaming_event_ingest"].count() == timed.select(
+        "process_id", "event_datetime", "content", "process_status").distinct().count()
+    assert found["streaming_hourly_event_counts"].agg(F.sum("events")).first()[0] == log.where(
+        "event_datetime is not null").count()

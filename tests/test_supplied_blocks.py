@@ -1,0 +1,50 @@
+"""Jobs that read supplied windows and span requests, against the minute-by-minute brute force."""
+
+import random
+import tempfile
+
+import pytest
+
+from workclock import jobs, schemas
+
+from test_bruteforce import ALLOWANCE, MINUTES, PAIRS, RULES, brute_force, calendar_rows, make_log, minute, valid_minutes
+
+
+@pytest.fixture(scope="module")
+def case(spark):
+    rnd, rows, calendar = random.Random(4), make_log(9, 120), calendar_rows()
+    pids = sorted({r[0] for r in rows if r[0]}) + ["ABSENT"]
+    at = lambda: rnd.randrange(MINUTES)
+    windows = [(i, rnd.choice(pids), t := at(), t + rnd.randrange(-60, 900)) for i in range(200)]
+    windows += [(900, None, 5, 900), (901, pids[0], None, 900), (902, pids[0], 5, None)]
+    spans = [(i, rnd.choice(pids), at(), at()) for i in range(200)] + [(900, None, 0, MINUTES), (901, pids[0], None, 5)]
+    supplied = {}
+    for _, pid, start, end in windows:
+        if pid and start is not None and end is not None:
+            supplied.setdefault(pid, set()).update(range(start, end))
+    folder = tempfile.mkdtemp(prefix="workclock-supplied-")
+    tables = {
+        "process_tracking": [(p, minute(t), c, s, None, None) for p, t, c, s in rows], "valid_ranges": calendar,
+        "milestone_rules": RULES, "kpi_pairs": PAIRS,
+        "block_windows": [(i, p, minute(a), minute(b), "made up") for i, p, a, b in windows],
+        "span_requests": [(i, p, "made up", minute(a), minute(b)) for i, p, a, b in spans]}
+    for name, values in tables.items():
+        spark.createDataFrame(values, schemas.TABLES[name]).write.parquet(f"{folder}/{name}.parquet")
+    return folder, *brute_force(rows, valid_minutes(calendar), supplied, spans)
+
+
+def test_kpis_with_supplied_blocks(spark, case):
+    folder, expected, _ = case
+    got = {r.process_id: {name: r[name] for name, _, _ in PAIRS} for r in jobs.kpi_with_supplied_blocks(spark, folder).collect()}
+    assert got == {pid: kpi for pid, (_, kpi, _) in expected.items()}
+
+
+def test_due_dates_with_supplied_blocks(spark, case):
+    folder, expected, _ = case
+    got = {r.process_id: r.due_at for r in jobs.sla_due_dates_with_supplied_blocks(spark, folder, ALLOWANCE).collect()}
+    assert got == {pid: minute(due) for pid, (first, _, due) in expected.items() if first["T0"] is not None}
+
+
+def test_span_requests_leave_out_blocks_of_the_log_alone(spark, case):
+    folder, _, expected = case
+    assert {r.request_id: r.minutes for r in jobs.span_request_minutes(spark, folder).collect()} == expected

@@ -35,6 +35,7 @@ log_ = logging.getLogger(__name__)
 
 DEFAULT_ALLOWANCE_MINUTES = 480
 DEFAULT_THRESHOLD_MINUTES = 480
+DEFAULT_SUPPLIED_ALLOWANCE_MINUTES = 2400
 
 
 # ---------------------------------------------------------------- inputs
@@ -121,12 +122,18 @@ def event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev_src.event_dedup(_raw_log(spark, tables_dir))
 
 
-def key_bucketed_write(spark: SparkSession, tables_dir: str, buckets: int = 8,
+def key_bucketed_write(spark: SparkSession, tables_dir: str, buckets: int = 8, files_per_bucket: int = 4,
                        table_name: str | None = None, path: str | None = None) -> DataFrame:
-    """Store the log bucketed and sorted by process_id, then read the table back."""
+    """Store the log bucketed and sorted by process_id, then read the table back.
+
+    Rows are first dealt out by bucket and, within it, by event time into ``files_per_bucket`` parts, each written as one
+    file.  So the number of files doesn't grow with the number of tasks, and a hot process is written by several.
+    """
     path = path or new_output_dir(spark, "bucketed_log")
     table_name = table_name or "process_tracking_by_process_" + path.rstrip("/").rsplit("/", 1)[-1]
-    (_raw_log(spark, tables_dir).write.format("parquet").bucketBy(buckets, "process_id").sortBy("process_id")
+    bucket = F.pmod(F.hash("process_id"), F.lit(buckets))
+    part = F.pmod(F.hash("event_datetime"), F.lit(files_per_bucket))
+    (_raw_log(spark, tables_dir).repartition(buckets * files_per_bucket, bucket, part).write.format("parquet").bucketBy(buckets, "process_id").sortBy("process_id")
      .option("path", path).mode("overwrite").saveAsTable(table_name))
     return spark.table(table_name)
 
@@ -234,21 +241,23 @@ def kpi_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.kpi_minutes(_log(spark, tables_dir), _calendar(spark, tables_dir), rules, pairs)
 
 
+def _all_blocks(spark, d, log):
+    """Blocked runs of the log and supplied windows together, as disjoint pieces per process."""
+    supplied = read_table(spark, d, "block_windows").select(
+        "process_id", epoch_us("block_start").alias("bs_us"), epoch_us("block_end").alias("be_us"))
+    own = runs.blocked_intervals_us(log).select("process_id", "bs_us", "be_us")
+    return disjoint_pieces(own.unionByName(supplied), "process_id", "bs_us", "be_us")
+
+
 def kpi_with_supplied_blocks(spark: SparkSession, tables_dir: str, load_date: dt.date | None = None) -> DataFrame:
     """KPIs net of the log's blocked runs and of the supplied blocked windows."""
     rules, pairs = _config(spark, tables_dir)
     log = _log(spark, tables_dir)
-    calendar = _calendar(spark, tables_dir)
-    clock = WorkingClock.build(calendar)
-    supplied = read_table(spark, tables_dir, "block_windows").select(
-        "process_id", epoch_us("block_start").alias("bs_us"), epoch_us("block_end").alias("be_us"))
-    own = runs.blocked_intervals_us(log).select("process_id", "bs_us", "be_us")
-    blocks = disjoint_pieces(own.unionByName(supplied), "process_id", "bs_us", "be_us")
+    clock = WorkingClock.build(_calendar(spark, tables_dir))
+    blocks = _all_blocks(spark, tables_dir, log)
     pivot = ms.milestone_pivot(log, rules)
-    sp = ms.spans(pivot, rules, pairs).withColumn("key", F.concat_ws("\u0000", "process_id", "kpi"))
-    nt = net_working_time(sp, clock, blocks, ["key", "process_id"], "start_at", "end_at")
-    mins = nt.join(sp.select("key", "kpi"), "key").groupBy("process_id").pivot(
-        "kpi", [p.name for p in pairs]).agg(F.first("minutes"))
+    nt = net_working_time(ms.spans(pivot, rules, pairs), clock, blocks, ["process_id", "kpi"], "start_at", "end_at")
+    mins = nt.groupBy("process_id").pivot("kpi", [p.name for p in pairs]).agg(F.first("minutes"))
     cols = ["process_id"] + [r.column for r in rules]
     return (pivot.select(*cols).join(mins, "process_id", "left")
             .select(*cols, *[F.col(p.name).cast("int") for p in pairs],
@@ -431,6 +440,8 @@ def process_kpi_load(spark: SparkSession, tables_dir: str, load_date: dt.date |
 
     Calendar rows that cannot define valid time are reported, and log rows with
     a NULL process_id are written to a set-aside table beside the fact table.
+    The run's rows are computed once, kept in a folder of the run, and appended
+    from there, so a second run on one table returns its own rows alone.
     """
     load_date = load_date or _today()
     calendar_scan(spark, tables_dir)
@@ -438,26 +449,27 @@ def process_kpi_load(spark: SparkSession, tables_dir: str, load_date: dt.date |
     # Log rows without a process cannot reach the fact table; they are set aside beside it.
     (_raw_log(spark, tables_dir).filter(F.col("process_id").isNull())
      .write.mode("overwrite").parquet(f"{target.rstrip('/')}_set_aside/load_date={load_date}"))
-    loads.append_facts(_kpi_rows(spark, tables_dir, load_date), target)
-    return loads.read_facts(spark, target).filter(F.col("insert_date") == F.lit(load_date))
+    run = new_output_dir(spark, "process_kpi_load")
+    loads.append_facts(_kpi_rows(spark, tables_dir, load_date), run)
+    loads.append_facts(loads.read_facts(spark, run), target)
+    return loads.read_facts(spark, run)
 
 
 def kpi_load_replace_date(spark: SparkSession, tables_dir: str, load_date: dt.date | None = None,
                           target: str | None = None) -> DataFrame:
-    """Replace the load date's partition with this run's rows; return the table."""
+    """Replace the load date's rows with this run's; return the table."""
     target = _seeded_fact_table(spark, tables_dir, target)
-    loads.replace_date(_kpi_rows(spark, tables_dir, load_date), target)
+    load_date = load_date or _today()
+    loads.replace_dates(_kpi_rows(spark, tables_dir, load_date), target, [load_date])
     return loads.read_facts(spark, target)
 
 
 def kpi_fact_upsert(spark: SparkSession, tables_dir: str, load_date: dt.date | None = None,
                     target: str | None = None) -> DataFrame:
-    """Merge this run's rows into the facts by process; write and return the new table version."""
-    current = loads.read_facts(spark, target) if target else _facts(spark, tables_dir)
-    merged = loads.upserted(current, _kpi_rows(spark, tables_dir, load_date))
-    out = new_output_dir(spark, "process_kpi_facts_upserted")
-    loads.write_table(merged, out)
-    return loads.read_facts(spark, out)
+    """Merge this run's rows into the fact table by process; return the table."""
+    target = _seeded_fact_table(spark, tables_dir, target)
+    loads.publish(loads.upserted(loads.read_facts(spark, target), _kpi_rows(spark, tables_dir, load_date)), target)
+    return loads.read_facts(spark, target)
 
 
 def incremental_kpi_refresh(spark: SparkSession, tables_dir: str, watermark: dt.datetime | None = None,
@@ -474,7 +486,8 @@ def incremental_kpi_refresh(spark: SparkSession, tables_dir: str, watermark: dt.
     state_dir = state_dir or new_output_dir(spark, "incremental_kpi_refresh")
     mark_path = f"{state_dir}/watermark"
     if watermark is None and path_exists(spark, mark_path):
-        watermark = spark.read.parquet(mark_path).first()["watermark"]
+        # Every run adds its watermark, so one that stopped while writing leaves the earlier ones.
+        watermark = spark.read.schema("watermark timestamp_ntz").parquet(mark_path).agg(F.max("watermark")).first()[0]
     log = _raw_log(spark, tables_dir)
     new_mark = log.agg(F.max("insert_date")).first()[0]
     if new_mark is None or (watermark is not None and new_mark <= watermark):
@@ -487,7 +500,7 @@ def incremental_kpi_refresh(spark: SparkSession, tables_dir: str, watermark: dt.
     rows = _kpi_rows(spark, tables_dir, load_date, log=history)
     run = (new_mark - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
     loads.upsert_run(rows, f"{state_dir}/facts", run)
-    spark.createDataFrame([(new_mark,)], "watermark timestamp_ntz").write.mode("overwrite").parquet(mark_path)
+    spark.createDataFrame([(new_mark,)], "watermark timestamp_ntz").write.mode("append").parquet(mark_path)
     return loads.read_run(spark, f"{state_dir}/facts", run)
 
 
@@ -508,7 +521,7 @@ def kpi_backfill_by_load_date(spark: SparkSession, tables_dir: str, dates: list[
     replay = loads.backfill_key(_raw_log(spark, tables_dir), dates).select(*ev_src.KPI_LOG_COLUMNS)
     rules, pairs = _config(spark, tables_dir)
     rows = kpis.process_kpis(replay, _calendar(spark, tables_dir), rules, pairs, dates[0])
-    loads.replace_date(loads.split_backfill_key(rows), target)
+    loads.replace_dates(loads.split_backfill_key(rows), target, dates)
     return loads.read_facts(spark, target)
 
 
@@ -610,15 +623,15 @@ def kpi_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_load_diff(spark: SparkSession, tables_dir: str, d1: dt.date | None = None, d2: dt.date | None = None) -> DataFrame:
-    """KPI values changed between two loads; by default the two latest load dates."""
+    """KPI values changed between two loads.
+
+    A date not given is the latest load date, for ``d1`` the latest before ``d2``.
+    """
     facts = _facts(spark, tables_dir)
     _, pairs = _config(spark, tables_dir)
-    if d1 is None or d2 is None:
-        latest = [r[0] for r in facts.select("insert_date").filter(F.col("insert_date").isNotNull()).distinct()
-                  .orderBy(F.desc("insert_date")).limit(2).collect()]
-        if len(latest) < 2:
-            latest = latest * 2 or [_today(), _today()]
-        d2, d1 = latest[0], latest[1]
+    latest = lambda before: facts.where(before).agg(F.max("insert_date")).first()[0]
+    d2 = d2 or latest(F.lit(True)) or _today()
+    d1 = d1 or latest(F.col("insert_date") < F.lit(d2)) or d2
     return reports.kpi_load_diff(facts, [p.name for p in pairs], d1, d2)
 
 
@@ -641,6 +654,15 @@ def sla_due_dates(spark: SparkSession, tables_dir: str, allowance_minutes: int =
                                  rules, allowance_minutes)
 
 
+def sla_due_dates_with_supplied_blocks(spark: SparkSession, tables_dir: str,
+                                       allowance_minutes: int = DEFAULT_SUPPLIED_ALLOWANCE_MINUTES) -> DataFrame:
+    """As ``sla_due_dates``, with the supplied blocked windows blocking a process too."""
+    log = _log(spark, tables_dir)
+    rules, _ = _config(spark, tables_dir)
+    return reports.sla_due_dates(log, WorkingClock.build(_calendar(spark, tables_dir)), rules, allowance_minutes,
+                                 blocks=_all_blocks(spark, tables_dir, log))
+
+
 def remaining_time_forecast(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Working minutes left until the last milestone for processes open at ``as_of``.
 

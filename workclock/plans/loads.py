@@ -1,6 +1,11 @@
 """Writing KPI facts: append, restart-safe date replacement, upsert, backfill.
 
-The fact table is a Parquet folder partitioned by ``insert_date``.  Every write
+The fact table is a Parquet folder partitioned by ``insert_date``.  A load that changes earlier rows writes the whole
+table anew as a version beside it (``<table>.versions/<number>``).  Spark puts the file ``_SUCCESS`` into a folder when
+all else is in place, and readers take the latest version that has it.  So they switch in one step, and a load that
+stops halfway, or leaves no row of a date, never shows a half table.
+
+Every write
 checks at the sink that no row lacks a ``process_id``: the check is a column
 expression, so a bad row fails the write task itself instead of costing an
 extra pass over the data.
@@ -16,6 +21,7 @@ from pyspark.sql import types as T
 
 from workclock.plans.reports import kpi_fact_latest
 from workclock.schemas import KPI_FACTS
+from workclock.session import folder_names, path_exists
 
 
 def _checked(facts: DataFrame) -> DataFrame:
@@ -24,26 +30,37 @@ def _checked(facts: DataFrame) -> DataFrame:
     return facts.select(guard.alias("process_id"), *[c for c in KPI_FACTS.fieldNames() if c != "process_id"])
 
 
+def current_path(spark: SparkSession, path: str) -> str:
+    """Where the rows of the fact table ``path`` are now: its latest complete version, or the folder itself."""
+    versions = f"{path.rstrip('/')}.versions"
+    whole = [v for v in folder_names(spark, versions) if path_exists(spark, f"{versions}/{v}/_SUCCESS")]
+    return f"{versions}/{max(whole)}" if whole else path
+
+
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    """Read a fact table written by these functions, with its declared schema."""
-    df = spark.read.schema(KPI_FACTS).parquet(path)
-    return df.select(*KPI_FACTS.fieldNames())
+    """Read a fact table written by these functions, with its declared schema; one not yet written is empty."""
+    now = current_path(spark, path)
+    if not path_exists(spark, now):
+        return spark.createDataFrame([], KPI_FACTS)
+    return spark.read.schema(KPI_FACTS).parquet(now).select(*KPI_FACTS.fieldNames())
 
 
 def append_facts(facts: DataFrame, path: str) -> None:
     """Append rows to the fact table without deleting anything first."""
-    _checked(facts).write.mode("append").partitionBy("insert_date").parquet(path)
+    _checked(facts).write.mode("append").partitionBy("insert_date").parquet(current_path(facts.sparkSession, path))
 
 
-def replace_date(facts: DataFrame, path: str) -> None:
-    """Overwrite only the ``insert_date`` partitions present in ``facts``.
+def publish(facts: DataFrame, path: str) -> None:
+    """Make ``facts`` the new content of the fact table."""
+    versions = f"{path.rstrip('/')}.versions"
+    last = max([int(v) for v in folder_names(facts.sparkSession, versions)], default=0)
+    _checked(facts).write.mode("errorifexists").partitionBy("insert_date").parquet(f"{versions}/{last + 1:08d}")
 
-    Dynamic partition overwrite stages the new files and swaps whole
-    partitions at commit, so a failed run leaves the earlier table readable and
-    a rerun leaves exactly one copy of the date.
-    """
-    (_checked(facts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("insert_date").parquet(path))
+
+def replace_dates(facts: DataFrame, path: str, dates: list[dt.date]) -> None:
+    """Put ``facts`` in the place of all rows of the given load dates, also where a date has no row any more."""
+    others = read_facts(facts.sparkSession, path).where(~F.coalesce(F.col("insert_date").isin(dates), F.lit(False)))
+    publish(others.unionByName(facts.select(*KPI_FACTS.fieldNames())), path)
 
 
 def upserted(current: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -56,11 +73,6 @@ def upserted(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     return kpi_fact_latest(keep).unionByName(new_rows.select(*KPI_FACTS.fieldNames()))
 
 
-def write_table(facts: DataFrame, path: str) -> None:
-    """Write a complete fact table version to a new folder."""
-    _checked(facts).write.mode("errorifexists").partitionBy("insert_date").parquet(path)
-
-
 def backfill_key(log: DataFrame, dates: list[dt.date]) -> DataFrame:
     """The log replayed once per load date D, keeping rows that had arrived before D.
 

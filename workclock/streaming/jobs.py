@@ -25,9 +25,9 @@ from workclock.functions.time import hour_start
 from workclock.operators import milestones as ms
 from workclock.operators import runs
 from workclock.plans import kpis
-from workclock.session import new_output_dir
+from workclock.session import is_folder, new_output_dir
 from workclock.sources.event_log import KPI_LOG_COLUMNS, with_quarantine_reason
-from workclock.sources.tables import read_table
+from workclock.sources.tables import read_table, table_path
 
 BLOCKS_SCHEMA = T.StructType([
     T.StructField("process_id", T.StringType()),
@@ -37,11 +37,19 @@ BLOCKS_SCHEMA = T.StructType([
 ])
 
 
-def read_log_stream(spark: SparkSession, source_dir: str, file_glob: str = "process_tracking.parquet",
-                    files_per_trigger: int = 1) -> DataFrame:
-    """The event log folder as a stream, with the declared six-column schema."""
-    return (spark.readStream.schema(schemas.EVENT_LOG).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
+def read_log_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The event log as a stream, with the declared six-column schema.
+
+    A log stored as a folder is read part file by part file.  One stored as a single file is found by its name in its
+    folder, since a stream can't start from a file.  A batch takes all files waiting unless ``files_per_trigger`` is given.
+    """
+    reader = spark.readStream.schema(schemas.EVENT_LOG)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    path = table_path(tables_dir, "process_tracking")
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(tables_dir)
 
 
 def run_batches(stream: DataFrame, out_dir: str, handle) -> None:
@@ -92,21 +100,23 @@ def _recompute_touched(batch: DataFrame, out_dir: str, batch_id: int, name: str,
     touched.write.mode("overwrite").parquet(_batch_path(out_dir, "touched", batch_id))
 
 
-def streaming_event_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def streaming_event_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           files_per_trigger: int | None = None) -> DataFrame:
     """Clean, typed, de-duplicated events from the stream; bad rows quarantined.
 
     Rows with equal process, time, content and status are one event; the copy
     with the greatest insert_date, then update_date, is kept.
     """
     out_dir = out_dir or new_output_dir(spark, "streaming_event_ingest")
-    run_batches(read_log_stream(spark, tables_dir), out_dir, lambda b, i: _store_events(b, out_dir, i))
+    run_batches(read_log_stream(spark, tables_dir, files_per_trigger), out_dir, lambda b, i: _store_events(b, out_dir, i))
     ev = stored_events(spark, out_dir)
     keep = F.struct("insert_date", "update_date")
     return (ev.groupBy(*KPI_LOG_COLUMNS).agg(F.max_by(keep, keep).alias("k"))
             .select(*KPI_LOG_COLUMNS, "k.update_date", "k.insert_date"))
 
 
-def streaming_block_intervals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def streaming_block_intervals(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              files_per_trigger: int | None = None) -> DataFrame:
     """Blocked periods of every process, kept current as events stream in."""
     out_dir = out_dir or new_output_dir(spark, "streaming_block_intervals")
 
@@ -115,12 +125,12 @@ def streaming_block_intervals(spark: SparkSession, tables_dir: str, out_dir: str
         _recompute_touched(batch, out_dir, batch_id, "blocks",
                            lambda h: runs.blocked_intervals(h.select(*KPI_LOG_COLUMNS)))
 
-    run_batches(read_log_stream(spark, tables_dir), out_dir, handle)
+    run_batches(read_log_stream(spark, tables_dir, files_per_trigger), out_dir, handle)
     return latest_per_process(spark, out_dir, "blocks", BLOCKS_SCHEMA)
 
 
 def streaming_kpi_updates(spark: SparkSession, tables_dir: str, load_date: dt.date | None = None,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Per-process KPIs kept current as events stream in; late rows recompute their process."""
     out_dir = out_dir or new_output_dir(spark, "streaming_kpi_updates")
     rules = ms.load_rules(read_table(spark, tables_dir, "milestone_rules"))
@@ -133,7 +143,7 @@ def streaming_kpi_updates(spark: SparkSession, tables_dir: str, load_date: dt.da
         _recompute_touched(batch, out_dir, batch_id, "kpis",
                            lambda h: kpis.process_kpis(h.select(*KPI_LOG_COLUMNS), calendar, rules, pairs, load_date))
 
-    run_batches(read_log_stream(spark, tables_dir), out_dir, handle)
+    run_batches(read_log_stream(spark, tables_dir, files_per_trigger), out_dir, handle)
     untimed = _untimed_processes(spark, out_dir)
     rows = latest_per_process(spark, out_dir, "kpis", schemas.KPI_FACTS)
     missing = untimed.join(rows.select("process_id"), "process_id", "left_anti")
@@ -148,7 +158,7 @@ def _untimed_processes(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def streaming_hourly_event_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                                  block_status: str = runs.BLOCK_STATUS) -> DataFrame:
+                                  block_status: str = runs.BLOCK_STATUS, files_per_trigger: int | None = None) -> DataFrame:
     """Hourly event volume by event time; late rows land in their own hour.
 
     Each batch stores partial counts per (hour, process); the report adds them
@@ -164,7 +174,7 @@ def streaming_hourly_event_counts(spark: SparkSession, tables_dir: str, out_dir:
             F.count(F.when(F.col("process_status") == F.lit(block_status), 1)).alias("blocked_events"))
         part.write.mode("overwrite").parquet(_batch_path(out_dir, "partials", batch_id))
 
-    run_batches(read_log_stream(spark, tables_dir), out_dir, handle)
+    run_batches(read_log_stream(spark, tables_dir, files_per_trigger), out_dir, handle)
     parts = spark.read.parquet(os.path.join(out_dir, "partials"))
     return parts.groupBy("event_hour").agg(
         F.sum("events").cast("long").alias("events"), F.sum("blocked_events").cast("long").alias("blocked_events"),
