@@ -56,22 +56,6 @@ def week_monday(ts) -> Column:
     return F.date_sub(d, F.pmod(F.dayofweek(d) + F.lit(5), F.lit(7)))
 
 
-def day_start_us(us) -> Column:
-    """Epoch microseconds of the midnight at or before ``us``."""
-    return floor_div(us, DAY_US) * F.lit(DAY_US)
-
-
-def overlap_us(x0, x1, y0, y1) -> Column:
-    """Length of [x0, x1) intersected with [y0, y1); NULL if any bound is NULL.
-
-    ``greatest`` and ``least`` skip NULLs, so the guard is explicit: an
-    unmatched outer-join row must not look like a full overlap.
-    """
-    x0, x1, y0, y1 = (_col(c) for c in (x0, x1, y0, y1))
-    raw = F.greatest(F.lit(0).cast("long"), F.least(x1, y1) - F.greatest(x0, y0))
-    return F.when(x0.isNull() | x1.isNull() | y0.isNull() | y1.isNull(), F.lit(None)).otherwise(raw)
-
-
 def round_minutes(us) -> Column:
     """Microseconds to whole minutes, rounded once, halves away from zero, as INT."""
     us = _col(us)

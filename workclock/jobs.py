@@ -544,6 +544,10 @@ def status_dwell_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.status_dwell_time(_log(spark, tables_dir), WorkingClock.build(_calendar(spark, tables_dir)))
 
 
+def status_dwell_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.status_dwell_percentiles(status_dwell_time(spark, tables_dir))
+
+
 def process_variant_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules, _ = _config(spark, tables_dir)
     return reports.process_variant_counts(ms.milestone_pivot(_log(spark, tables_dir), rules), rules)
@@ -612,6 +616,25 @@ def sla_breach_report(spark: SparkSession, tables_dir: str, thresholds: dict[str
     return reports.sla_breach_report(_kpi_rows(spark, tables_dir), thresholds)
 
 
+def sla_compliance_weekly(spark: SparkSession, tables_dir: str, allowances: dict[str, int] | None = None) -> DataFrame:
+    """Kept, broken and open working-time allowances per starting week; ``allowances`` has minutes per KPI."""
+    rules, pairs = _config(spark, tables_dir)
+    allowances = {p.name: DEFAULT_ALLOWANCE_MINUTES for p in pairs} | (allowances or {})
+    return reports.sla_compliance_weekly(_log(spark, tables_dir), WorkingClock.build(_calendar(spark, tables_dir)), rules,
+                                         pairs, allowances)
+
+
+def kpi_fact_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the history of each process's facts; contradictory loads are written beside it and logged."""
+    out_dir = out_dir or new_output_dir(spark, "kpi_fact_history")
+    versions, contradictions = reports.kpi_fact_history(_facts(spark, tables_dir))
+    contradictions.write.parquet(f"{out_dir}/contradictions")
+    log_.warning("loads with contradictory rows: %d (see %s)", spark.read.schema(contradictions.schema).parquet(
+        f"{out_dir}/contradictions").count(), out_dir)
+    versions.write.parquet(f"{out_dir}/history")
+    return spark.read.schema(versions.schema).parquet(f"{out_dir}/history")
+
+
 def kpi_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, pairs = _config(spark, tables_dir)
     return reports.kpi_weekly_trend(_kpi_rows(spark, tables_dir), [p.name for p in pairs])

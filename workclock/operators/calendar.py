@@ -164,7 +164,3 @@ class WorkingClock:
         for t_us, out in pairs:
             df = self.attach(df, t_us, out)
         return df
-
-
-def ts_from_us(col: str) -> F.Column:
-    return from_epoch_us(F.col(col))

@@ -58,8 +58,7 @@ def status_transitions(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
     ev = dealt_by_bucket(timed_events(log, split_us))
     w = bucket_window()
     inner = (ev.withColumn("from_status", F.lag("process_status").over(w))
-             .withColumn("_has_prev", F.lag(F.lit(1)).over(w).isNotNull())
-             .withColumn("_rn", F.row_number().over(w)))
+             .withColumn("_has_prev", F.lag(F.lit(1)).over(w).isNotNull()))
     value = F.struct(F.col("process_status").alias("s"))
     order = F.struct(*[F.col(c) for c in EVENT_ORDER])
     per_bucket = inner.groupBy("process_id", "bucket").agg(
@@ -83,6 +82,35 @@ def status_dwell_time(log: DataFrame, clock: WorkingClock, split_us: int = SPLIT
             .agg(F.count("*").cast("int").alias("runs"), F.sum(F.col("w1") - F.col("w0")).cast("long").alias("valid_us")))
 
 
+def status_dwell_percentiles(dwell: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate percentiles per status of ``status_dwell_time``; ranks are off by at most a share of 1 / accuracy."""
+    p = F.percentile_approx("valid_us", [0.5, 0.9, 0.99], accuracy)
+    return (dwell.groupBy("process_status").agg(F.count("*").alias("processes"), p.alias("p"))
+            .select("process_status", "processes", *[F.col("p")[i].alias(n) for i, n in enumerate(("p50_us", "p90_us", "p99_us"))]))
+
+
+def sla_compliance_weekly(log: DataFrame, clock: WorkingClock, rules: list[Rule], pairs: list[KpiPair],
+                          allowances: dict[str, int], split_us: int = SPLIT_US) -> DataFrame:
+    """Processes that met, broke or may still meet their allowance, per KPI and week of the start milestone.
+
+    An unfinished process is measured up to the latest event of the log.
+    """
+    now = log.agg(F.max("event_datetime").alias("now"))
+    started = (spans(milestone_pivot(log, rules), rules, pairs, complete_only=False)
+               .filter(F.col("start_at").isNotNull()).select("process_id", "kpi", "start_at", "end_at")
+               .crossJoin(now))  # one row
+    started = started.withColumn("until", F.coalesce("end_at", "now"))
+    used = net_working_time(started, clock, blocked_intervals_us(log, split_us=split_us), ["process_id", "kpi"], "start_at", "until")
+    allowed = F.element_at(F.create_map(*[F.lit(x) for item in allowances.items() for x in item]), F.col("kpi"))
+    over, done = F.col("minutes") > allowed, F.col("end_at").isNotNull()
+    count = lambda which: F.count(F.when(which, 1))
+    return (started.join(used.select("process_id", "kpi", "minutes"), ["process_id", "kpi"])
+            .groupBy(F.date_trunc("week", "start_at").cast("date").alias("week_start"), "kpi")
+            .agg(F.count("*").alias("started"), count(done & ~over).alias("met"), count(over).alias("breached"),
+                 count(~done & ~over).alias("pending"))
+            .withColumn("met_share", F.try_divide("met", F.col("met") + F.col("breached"))))
+
+
 def process_variant_counts(pivot: DataFrame, rules: list[Rule]) -> DataFrame:
     """Number of processes per order of reached milestones, e.g. ``T0>T1>T2``."""
     items = F.array(*[F.struct(F.col(r.column).alias("at"), F.lit(r.milestone).alias("name")) for r in rules])
@@ -335,6 +363,22 @@ def kpi_fact_latest(facts: DataFrame) -> DataFrame:
             .select(*[F.col(f"r.{c}").alias(c) for c in cols]))
 
 
+def kpi_fact_history(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The versions of each process's values with the dates between which they held, and contradictory loads.
+
+    Rows of one process and date that differ in values contradict each other; the greatest counts, compared column by
+    column with NULL lowest.  A process has one row per load date in the window, however many rows were appended.
+    """
+    values = F.struct(*[c for c in KPI_FACTS.fieldNames() if c not in ("process_id", "insert_date")])
+    loads = facts.groupBy("process_id", "insert_date").agg(F.max(values).alias("v"), F.min(values).alias("least"))
+    in_time = Window.partitionBy("process_id").orderBy(F.col("insert_date").asc_nulls_first())
+    changed = (F.row_number().over(in_time) == 1) | ~F.col("v").eqNullSafe(F.lag("v").over(in_time))
+    versions = (loads.withColumn("changed", changed).filter("changed")
+                .select("process_id", F.col("insert_date").alias("valid_from"),
+                        F.lead("insert_date").over(in_time).alias("valid_to"), "v.*"))
+    return versions, loads.filter(~F.col("v").eqNullSafe(F.col("least"))).select("process_id", "insert_date")
+
+
 def kpi_load_diff(facts: DataFrame, kpi_columns: list[str], d1: dt.date, d2: dt.date) -> DataFrame:
     """KPI values that differ between the loads of two dates, per process."""
     def values(d):
