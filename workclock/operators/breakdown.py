@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from workclock.functions.time import epoch_us, from_epoch_us, round_minutes
 from workclock.operators.calendar import WorkingClock
 from workclock.operators.intervals import overlap_pairs
-from workclock.operators.net_time import blocked_valid_us
+from workclock.operators.net_time import blocked_clock
 
 SPAN_KEY = ["process_id", "kpi"]
 
@@ -74,25 +74,22 @@ def span_breakdown(spans: DataFrame, ranges: DataFrame, clock: WorkingClock, blo
     """
     e = span_edges(spans, ranges, clock)
     e = clock.attach_many(e, [("a_us", "wa"), ("b_us", "wb"), ("ia_us", "wia"), ("ib_us", "wib")])
-    def region(name, keep, lo, hi):
-        return F.when(keep, F.struct(F.lit(name).alias("part"), F.col(lo).alias("lo_us"), F.col(hi).alias("hi_us")))
-    parts = F.array(
-        region("blocked_head", F.col("head_us") > 0, "a_us", "a_re_us"),
-        region("blocked_tail", F.col("tail_us") > 0, "b_rs_us", "b_us"),
-        region("blocked_interior", ~F.col("same") & (F.col("ib_us") > F.col("ia_us")), "ia_us", "ib_us"),
-        region("blocked_same", F.col("same"), "a_us", "b_us"))
-    # One pass over the spans: each span yields its head, tail, interior or same-range region.
-    regions = (e.select(*SPAN_KEY, F.explode(F.filter(parts, lambda x: x.isNotNull())).alias("r"))
-               .select(*SPAN_KEY, "r.part", "r.lo_us", "r.hi_us"))
-    blocked = (blocked_valid_us(regions, blocks, clock, SPAN_KEY + ["part"])
-               .groupBy(*SPAN_KEY).pivot("part", ["blocked_head", "blocked_tail", "blocked_interior", "blocked_same"]).agg(F.first("blocked_us")))
-    j = e.join(blocked, SPAN_KEY, "left")
+    # Neighbouring parts share their bounds, so four readings of the blocked time before a point give all parts.
+    ends = F.posexplode(F.array("a_us", "ia_us", "ib_us", "b_us")).alias("_end", "_at")
+    before = blocked_clock(e.select(*SPAN_KEY, ends), SPAN_KEY + ["_end"], "_at", blocks, clock)
+    before = before.groupBy(*SPAN_KEY).agg(*[
+        F.max(F.when(F.col("_end") == i, F.col("blocked_before"))).alias(name) for i, name in enumerate(("_a", "_ia", "_ib", "_b"))])
+    j = e.join(before, SPAN_KEY, "left")
     z = F.lit(0).cast("long")
-    head_bl = F.coalesce(F.col("blocked_head"), z)
-    tail_bl = F.coalesce(F.col("blocked_tail"), z)
-    interior = F.when(~F.col("same"), F.greatest(z, F.col("wib") - F.col("wia")) - F.coalesce(F.col("blocked_interior"), z)
-                      ).otherwise(z)
-    same_us = F.when(F.col("same"), F.col("b_us") - F.col("a_us") - F.coalesce(F.col("blocked_same"), z)).otherwise(z)
+
+    def blocked(keep, lo, hi):
+        return F.when(keep, F.coalesce(F.col(hi) - F.col(lo), z)).otherwise(z)
+
+    head_bl = blocked(F.col("head_us") > 0, "_a", "_ia")
+    tail_bl = blocked(F.col("tail_us") > 0, "_ib", "_b")
+    interior_bl = blocked(F.col("ib_us") > F.col("ia_us"), "_ia", "_ib")
+    interior = F.when(~F.col("same"), F.greatest(z, F.col("wib") - F.col("wia")) - interior_bl).otherwise(z)
+    same_us = F.when(F.col("same"), F.col("b_us") - F.col("a_us") - blocked(F.col("same"), "_a", "_b")).otherwise(z)
     out = j.select(*SPAN_KEY, "a", "b", F.col("sign").cast("int").alias("sign"),
                    (F.col("wb") - F.col("wa")).alias("gross_us"),
                    "head_us", head_bl.alias("head_blocked_us"),

@@ -105,7 +105,7 @@ def sla_compliance_weekly(log: DataFrame, clock: WorkingClock, rules: list[Rule]
     over, done = F.col("minutes") > allowed, F.col("end_at").isNotNull()
     count = lambda which: F.count(F.when(which, 1))
     return (started.join(used.select("process_id", "kpi", "minutes"), ["process_id", "kpi"])
-            .groupBy(F.date_trunc("week", "start_at").cast("date").alias("week_start"), "kpi")
+            .groupBy(week_monday("start_at").alias("week_start"), "kpi")
             .agg(F.count("*").alias("started"), count(done & ~over).alias("met"), count(over).alias("breached"),
                  count(~done & ~over).alias("pending"))
             .withColumn("met_share", F.try_divide("met", F.col("met") + F.col("breached"))))
