@@ -124,30 +124,37 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, terms=IDENTITY
         return np.repeat(np.arange(len(y), dtype=np.int32), sizes), lists.values.to_numpy()[lists.offsets[0].as_py():]
 
     (row, held), (gone_row, gone), (come_row, come) = map(matrix, ("held", "gone", "come"))
-    used, held, often = np.unique(held, return_inverse=True, return_counts=True)
-    row, held = row[often[held] >= least], held[often[held] >= least]
-    at = np.full(FEATURES, -1, np.int64)
+    del rows
+
+    def add_up(to: np.ndarray, size: int, value=lambda part: None) -> np.ndarray:
+        """Sums of values by place, over a million entries at a time, as the whole would need several copies of them."""
+        parts = [slice(i, i + 1_000_000) for i in range(0, len(to), 1_000_000)]
+        return sum((np.bincount(to[p], value(p), size) for p in parts), np.zeros(size))
+
+    often = add_up(held, FEATURES) >= least
+    used, at = np.flatnonzero(often), np.full(FEATURES, -1, np.int32)
     at[used] = np.arange(len(used))
+    kept = often[held]
+    row, held = row[kept], at[held[kept]]
     extra = np.setdiff1d(come, used)
     at[extra] = np.arange(len(used), len(used) + len(extra))
     used = np.concatenate([used, extra])
-    held = held.astype(np.int32)
     change = np.concatenate([at[gone], at[come]]), np.concatenate([gone_row, come_row]), np.repeat([1.0, -1.0], [len(gone), len(come)])
     aside = np.arange(len(y)) % 5 == 4
     balance = ~aside * np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
     # Features scaled by how differently the classes use them need fewer examples to stand out.
-    toxic = balance[row] * (y[row] == 1) > 0
-    clean = balance[row] * (y[row] == 0) > 0
-    rates = [(np.bincount(held[c], minlength=len(used)) + 1) / (c.sum() + len(used)) for c in (toxic, clean)]
+    counts = [add_up(held[(~aside & (y == c))[row]], len(used)) for c in (1, 0)]
+    rates = [(n + 1) / (n.sum() + len(used)) for n in counts]
     scale = np.log(rates[0] / rates[1])
     w = np.zeros(len(used))
     m, v, mb, vb = np.zeros_like(w), np.zeros_like(w), 0.0, 0.0
     for step in range(1, steps + 1):
-        z = bias + np.bincount(row, (scale * w)[held], len(y))
+        scaled = scale * w
+        z = bias + add_up(row, len(y), lambda p: scaled[held[p]])
         miss = balance * (1 / (1 + np.exp(-np.clip(z, -500, 500))) - y)
-        slope = scale * np.bincount(held, miss[row], len(w)) + ridge * w
+        slope = scale * add_up(held, len(w), lambda p: miss[row[p]]) + ridge * w
         if len(change[0]):
-            moved = np.bincount(change[1], change[2] * (scale * w)[change[0]], len(y))
+            moved = np.bincount(change[1], change[2] * scaled[change[0]], len(y))
             slope += 2 * fairness * scale * np.bincount(change[0], change[2] * (balance * moved)[change[1]], len(w))
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
         mb, vb = 0.9 * mb + 0.1 * miss.sum(), 0.99 * vb + 0.01 * miss.sum() ** 2
@@ -156,7 +163,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, terms=IDENTITY
         bias -= rate * mb / (np.sqrt(vb) + 1e-6)
     w *= scale
     if len(set(y[aside])) == 2:
-        cut = _cut((bias + np.bincount(row, w[held], len(y)))[aside], y[aside])
+        cut = _cut((bias + add_up(row, len(y), lambda p: w[held[p]]))[aside], y[aside])
         # A text without any telling word scores the bias alone, and is never taken for toxic.
         bias += np.log(threshold / (1 - threshold)) - max(cut, bias + 0.5)
     weights[used] = w
