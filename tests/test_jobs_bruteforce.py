@@ -7,10 +7,15 @@ import tempfile
 import pytest
 
 from workclock import jobs, schemas
+from workclock.plans import kpis, loads
 
+from conftest import data_dir
 from test_bruteforce import ALLOWANCE, MINUTES, PAIRS, RULES, brute_force, calendar_rows, make_log, minute, valid_minutes
 
 
+REASONS = ["MAINTENANCE", "maintenance", "Waiting", None]
+
+
 @pytest.fixture(scope="module")
 def case(spark):
     rnd, rows, calendar = random.Random(4), make_log(9, 120), calendar_rows()
@@ -33,7 +38,7 @@ def case(spark):
     tables = {
         "process_tracking": [(p, minute(t), c, s, None, None) for p, t, c, s in rows], "valid_ranges": calendar,
         "milestone_rules": RULES, "kpi_pairs": PAIRS,
-        "block_windows": [(i, p, minute(a), minute(b), "made up") for i, p, a, b in windows],
+        "block_windows": [(i, p, minute(a), minute(b), REASONS[i % len(REASONS)]) for i, p, a, b in windows],
         "span_requests": [(i, p, "made up", minute(a), minute(b)) for i, p, a, b in requests]}
     for name, values in tables.items():
         spark.createDataFrame(values, schemas.TABLES[name]).write.parquet(f"{folder}/{name}.parquet")
@@ -94,3 +99,52 @@ def test_history_has_a_version_per_change(spark):
     assert {(r.process_id, r.valid_from, r.valid_to, r.kpi_t1_t0) for r in found} == {
         ("a", None, day(9), 1), ("a", day(9), day(12), 2), ("a", day(12), day(15), None), ("a", day(15), None, 1), ("b", day(5), None, 4)}
     assert [tuple(r) for r in spark.read.parquet(f"{folder}/out/contradictions").collect()] == [("b", day(5))]
+
+
+def test_time_lost_counts_each_minute_under_its_reasons(spark, case):
+    folder = case[0]
+    read = lambda name: spark.read.parquet(f"{folder}/{name}.parquet").collect()
+    number = lambda t: (t - minute(0)) // dt.timedelta(minutes=1)
+    valid = valid_minutes(calendar_rows())
+    causes = {}
+    for r in read("block_windows"):
+        if r.process_id and r.block_start and r.block_end:
+            of = causes.setdefault(r.process_id, {})
+            of.setdefault(r.reason and r.reason.lower(), set()).update(range(number(r.block_start), number(r.block_end)))
+    for r in jobs.blocked_intervals(spark, folder).collect():
+        causes.setdefault(r.process_id, {}).setdefault("the log", set()).update(range(number(r.block_start), number(r.block_end)))
+    want = {}
+    for r in jobs.milestone_pivot(spark, folder).collect():
+        for kpi, start, end in PAIRS:
+            a, b = r[start.lower()], r[end.lower()]
+            span = valid & set(range(number(min(a, b)), number(max(a, b)))) if a and b else set()
+            of = causes.get(r.process_id, {})
+            for reason in of.keys() - {"the log"}:
+                lost = span & of[reason]
+                if lost:
+                    row = want.setdefault((kpi, reason), [0, 0, 0])
+                    sole = lost.difference(*[of[other] for other in of if other != reason])
+                    row[:] = row[0] + 1, row[1] + len(lost) * 60_000_000, row[2] + len(sole) * 60_000_000
+    found = {(r.kpi, r.reason): [r.spans, r.lost_us, r.sole_us] for r in jobs.kpi_time_lost_by_reason(spark, folder).collect()}
+    assert found == want and any(0 < row[2] < row[1] for row in want.values())
+
+
+def test_restatement_lists_what_a_new_calendar_changes(spark):
+    folder, out, load_date = data_dir("sf0.001"), tempfile.mkdtemp(prefix="workclock-restated-"), dt.date(2025, 9, 1)
+    for run in range(2):
+        changes = jobs.kpi_calendar_restatement(spark, folder, load_date=load_date, target=f"{out}/facts", out_dir=f"{out}/{run}")
+        facts = {r.process_id: r for r in loads.read_facts(spark, f"{out}/facts").collect()}
+        found = {(r.process_id, r.kpi): (r.minutes_before, r.minutes_after) for r in changes.collect()}
+        assert set(facts) == {pid for pid, _ in found}
+    rules, pairs = jobs._config(spark, folder)
+    calendars = jobs._calendar(spark, folder), spark.read.parquet(f"{out}/1/valid_ranges.parquet")
+    before, after = [{r.process_id: r for r in kpis.process_kpis(jobs._log(spark, folder), c, rules, pairs, load_date).collect()}
+                     for c in calendars]
+    assert found == {(pid, p.name): (before[pid][p.name], after[pid][p.name]) for pid in before for p in pairs
+                     if before[pid][p.name] != after[pid][p.name]}
+    assert found and all(facts[pid] == after[pid] for pid in facts)
+    days = [{(r.day_id, r.valid_range_start_id, r.valid_range_end) for r in c.collect()} for c in calendars]
+    assert days[1] - days[0] == {(dt.date(2025, 6, 14), 9, 17)} - days[0]
+    assert {r[0] for r in days[0] - days[1]} <= {dt.date(2025, 5, 2), dt.date(2025, 6, 14)}
+    same = {dt.date(2025, 5, 5): [r[1:] for r in days[0] if r[0] == dt.date(2025, 5, 5)]}
+    assert jobs.kpi_calendar_restatement(spark, folder, same).count() == 0

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from workclock.operators import runs
 from workclock.operators.calendar import WorkingClock
 from workclock.operators.intervals import disjoint_pieces, merge_intervals, overlap_pairs
 from workclock.operators.net_time import merged_supplied_blocks, net_working_time
-from workclock.plans import kpis, loads, reports
+from workclock.plans import kpis, loads, reports, time_use
 from workclock.session import new_output_dir, path_exists
 from workclock.sources import calendar as cal_src
 from workclock.sources import event_log as ev_src
@@ -36,6 +38,7 @@ log_ = logging.getLogger(__name__)
 DEFAULT_ALLOWANCE_MINUTES = 480
 DEFAULT_THRESHOLD_MINUTES = 480
 DEFAULT_SUPPLIED_ALLOWANCE_MINUTES = 2400
+DEFAULT_CORRECTIONS = {dt.date(2025, 5, 2): [], dt.date(2025, 6, 14): [(9, 17)]}
 
 
 # ---------------------------------------------------------------- inputs
@@ -294,6 +297,20 @@ def kpi_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bd.span_breakdown(sp, ranges, clock, blocks)
 
 
+def kpi_breakdown_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid, blocked and closed time of all running KPI spans, per day and KPI."""
+    log = _log(spark, tables_dir)
+    return time_use.kpi_breakdown_daily(_spans(spark, tables_dir), runs.blocked_intervals_us(log),
+                                        WorkingClock.build(_calendar(spark, tables_dir)))
+
+
+def kpi_time_lost_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Working time that each reason for supplied blocked windows costs the KPI spans."""
+    log = _log(spark, tables_dir)
+    return time_use.kpi_time_lost_by_reason(_spans(spark, tables_dir), read_table(spark, tables_dir, "block_windows"),
+                                            runs.blocked_intervals_us(log), WorkingClock.build(_calendar(spark, tables_dir)))
+
+
 def _part(spark, d, cols):
     return kpi_breakdown(spark, d).select(*bd.SPAN_KEY, *cols)
 
@@ -504,6 +521,37 @@ def incremental_kpi_refresh(spark: SparkSession, tables_dir: str, watermark: dt.
     return loads.read_run(spark, f"{state_dir}/facts", run)
 
 
+def kpi_calendar_restatement(spark: SparkSession, tables_dir: str,
+                             corrections: dict[dt.date, list[tuple[int, int]]] | None = None,
+                             load_date: dt.date | None = None, target: str | None = None,
+                             out_dir: str | None = None) -> DataFrame:
+    """KPI values that a corrected calendar changes, with the minutes before and after.
+
+    ``corrections`` has each corrected date's new hour ranges, none for a closed day.  Only processes with a span over a
+    corrected date are computed anew.  The corrected calendar and the changes are stored under ``out_dir``; the changed
+    processes' rows are merged into the fact table, where a rerun leaves the same rows.
+    """
+    corrections = DEFAULT_CORRECTIONS if corrections is None else corrections
+    out_dir = out_dir or new_output_dir(spark, "kpi_calendar_restatement")
+    rules, pairs = _config(spark, tables_dir)
+    calendar, log = _calendar(spark, tables_dir), _log(spark, tables_dir)
+    cal.corrected(calendar, corrections).write.mode("overwrite").parquet(f"{out_dir}/valid_ranges.parquet")
+    new_calendar = _calendar(spark, out_dir)
+    meets = [(F.col("a").cast("date") <= F.lit(day)) & (F.col("b").cast("date") >= F.lit(day)) for day in corrections]
+    touched = _spans(spark, tables_dir).where(reduce(or_, meets, F.lit(False))).select("process_id").distinct()
+    history = log.join(touched, "process_id", "left_semi")
+    load_date = load_date or _today()
+    before, after = [kpis.process_kpis(history, c, rules, pairs, load_date) for c in (calendar, new_calendar)]
+    loads.append_facts(after, f"{out_dir}/recomputed")
+    after = loads.read_facts(spark, f"{out_dir}/recomputed")
+    reports.changed_kpis(before, after, [p.name for p in pairs]).write.mode("overwrite").parquet(f"{out_dir}/changes")
+    changes = spark.read.schema("process_id string, kpi string, minutes_before int, minutes_after int").parquet(f"{out_dir}/changes")
+    target = _seeded_fact_table(spark, tables_dir, target)
+    restated = after.join(changes.select("process_id").distinct(), "process_id", "left_semi")
+    loads.publish(loads.upserted(loads.read_facts(spark, target), restated), target)
+    return changes
+
+
 def kpi_backfill_by_load_date(spark: SparkSession, tables_dir: str, dates: list[dt.date] | None = None,
                               target: str | None = None) -> DataFrame:
     """KPIs as the log stood at each past load date, each date its own partition.

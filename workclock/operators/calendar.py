@@ -20,12 +20,14 @@ clock's hour index is broadcast behind an explicit row-count check.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workclock.functions.time import DAY_US, HOUR_US, floor_div, from_epoch_us
+from workclock.schemas import CALENDAR
 from workclock.sources.calendar import calendar_scan
 
 # Largest hour index that is broadcast (24 rows a day: about 570 years).
@@ -84,6 +86,14 @@ def merged_ranges(calendar: DataFrame) -> DataFrame:
         (base + F.col("end_hour").cast("long") * HOUR_US).alias("re_us"))
 
 
+def corrected(calendar: DataFrame, corrections: dict[dt.date, list[tuple[int, int]]]) -> DataFrame:
+    """The calendar with all rows of each listed date replaced by its new hour ranges; none means closed."""
+    rows = [(day, start, end) for day, ranges in corrections.items() for start, end in ranges]
+    new = calendar.sparkSession.createDataFrame(rows, CALENDAR)
+    listed = F.col("day_id").isin(list(corrections)) if corrections else F.lit(False)
+    return calendar.where(~listed).select(new.columns).unionByName(new)
+
+
 def _day_span(calendar: DataFrame) -> DataFrame:
     """One row per date from the first to the last valid calendar day."""
     rows = calendar_scan(calendar)

@@ -391,6 +391,13 @@ def kpi_load_diff(facts: DataFrame, kpi_columns: list[str], d1: dt.date, d2: dt.
             .select("process_id", "kpi", "value_before", "value_after"))
 
 
+def changed_kpis(before: DataFrame, after: DataFrame, kpi_columns: list[str]) -> DataFrame:
+    """KPI values that differ between two computations over the same processes."""
+    was = kpi_long(before.select("process_id", *kpi_columns), kpi_columns, "minutes_before")
+    now = kpi_long(after.select("process_id", *kpi_columns), kpi_columns, "minutes_after")
+    return was.join(now, ["process_id", "kpi"]).where("NOT minutes_before <=> minutes_after")
+
+
 def kpi_recompute_reconcile(facts: DataFrame, fresh: DataFrame, kpi_columns: list[str]) -> DataFrame:
     """Stored latest KPI values that disagree with a fresh computation."""
     stored = kpi_long(latest_fact_rows(facts).select("process_id", *kpi_columns), kpi_columns, "stored").distinct()
