@@ -57,13 +57,15 @@ def test_upsert_keeps_one_row_per_process(spark):
 
 
 def test_backfill_equals_recompute_on_the_cut_log(spark):
-    d = data_dir("sf0.001")
-    day = dt.date(2025, 6, 2)
-    back = jobs.kpi_backfill_by_load_date(spark, d, [day])
-    cut = jobs._raw_log(spark, d).filter(F.col("insert_date") < F.lit(day).cast("timestamp_ntz"))
-    direct = jobs._kpi_rows(spark, d, day, log=cut.select("process_id", "event_datetime", "content",
-                                                           "process_status"))
-    assert as_multiset(back.collect()) == as_multiset(direct.collect())
+    d, target = data_dir("sf0.001"), fresh("facts")
+    days = [dt.date(2025, 1, 6), dt.date(2025, 4, 7), dt.date(2025, 6, 2), dt.date(2025, 6, 9), dt.date(2025, 9, 29)]
+    back = jobs.kpi_backfill_by_load_date(spark, d, days, target=target).collect()
+    for day in days:
+        cut = jobs._raw_log(spark, d).filter(F.col("insert_date") < F.lit(day).cast("timestamp_ntz"))
+        direct = jobs._kpi_rows(spark, d, day, log=cut.select("process_id", "event_datetime", "content", "process_status"))
+        assert as_multiset(r for r in back if r.insert_date == day) == as_multiset(direct.collect())
+    again = jobs.kpi_backfill_by_load_date(spark, d, days[2:3], target=target).collect()
+    assert as_multiset(again) == as_multiset(back)
 
 
 def test_streaming_kpis_equal_batch(spark):

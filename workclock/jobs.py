@@ -27,7 +27,7 @@ from workclock.operators import runs
 from workclock.operators.calendar import WorkingClock
 from workclock.operators.intervals import disjoint_pieces, merge_intervals, overlap_pairs
 from workclock.operators.net_time import merged_supplied_blocks, net_working_time
-from workclock.plans import kpis, loads, reports, time_use
+from workclock.plans import backfill, kpis, loads, reports, time_use
 from workclock.session import new_output_dir, path_exists
 from workclock.sources import calendar as cal_src
 from workclock.sources import event_log as ev_src
@@ -556,9 +556,7 @@ def kpi_backfill_by_load_date(spark: SparkSession, tables_dir: str, dates: list[
                               target: str | None = None) -> DataFrame:
     """KPIs as the log stood at each past load date, each date its own partition.
 
-    All dates are computed by one plan: the log is replayed once per date under
-    a composite key, then split back.  By default the dates are the fact table's
-    earlier load dates.
+    By default the dates are the fact table's earlier load dates.
     """
     if dates is None:
         dates = sorted(r[0] for r in _facts(spark, tables_dir).select("insert_date").distinct()
@@ -566,10 +564,8 @@ def kpi_backfill_by_load_date(spark: SparkSession, tables_dir: str, dates: list[
     target = target or new_output_dir(spark, "kpi_backfill")
     if not dates:
         return spark.createDataFrame([], schemas.KPI_FACTS)
-    replay = loads.backfill_key(_raw_log(spark, tables_dir), dates).select(*ev_src.KPI_LOG_COLUMNS)
-    rules, pairs = _config(spark, tables_dir)
-    rows = kpis.process_kpis(replay, _calendar(spark, tables_dir), rules, pairs, dates[0])
-    loads.replace_dates(loads.split_backfill_key(rows), target, dates)
+    clock = WorkingClock.build(_calendar(spark, tables_dir))
+    loads.replace_dates(backfill.kpis_by_load_date(_raw_log(spark, tables_dir), clock, *_config(spark, tables_dir), dates), target, dates)
     return loads.read_facts(spark, target)
 
 

@@ -168,7 +168,8 @@ class WorkingClock:
             idx = F.broadcast(idx)
         joined = df.withColumn(key, clamped).join(idx, key, "left")
         into_hour = F.least(F.greatest(t - F.col(key) * F.lit(HOUR_US), F.lit(0)), F.lit(HOUR_US))
-        return joined.withColumn(out, (F.col(cum) + F.col(valid) * into_hour).cast("long")).drop(key, cum, valid)
+        reading = F.when(t.isNotNull(), F.col(cum) + F.col(valid) * into_hour)
+        return joined.withColumn(out, reading.cast("long")).drop(key, cum, valid)
 
     def attach_many(self, df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
         for t_us, out in pairs:

@@ -26,22 +26,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from workclock.functions.time import HOUR_US, epoch_us, floor_div
+from workclock.functions.time import DAY_US, epoch_us, floor_div
 
-# Width of a time bucket.  A process-bucket is the largest unit of ordered work
-# placed in one task; an hour keeps even a very hot process's buckets small.
-SPLIT_US = HOUR_US
+# Width of a time bucket.  A process-bucket is the largest unit of ordered work placed in one task.  Most processes have
+# few events, each in an hour of its own, so narrower buckets would make almost as many summary rows as there are events.
+SPLIT_US = DAY_US
 
 EVENT_ORDER = ["t_us", "process_status", "content"]
 
 
-def timed_events(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
-    """Events with a process and a time, with ``t_us`` and ``bucket`` added."""
-    return (log.filter(F.col("process_id").isNotNull() & F.col("event_datetime").isNotNull())
+def bucketed_events(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
+    """Events with a process, with ``t_us`` and ``bucket`` added; both are NULL without a time."""
+    return (log.filter(F.col("process_id").isNotNull())
             .withColumn("t_us", epoch_us("event_datetime"))
             .withColumn("bucket", floor_div("t_us", split_us)))
 
 
+def timed_events(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
+    """``bucketed_events`` with a time."""
+    return bucketed_events(log.filter(F.col("event_datetime").isNotNull()), split_us)
+
+
 def dealt_by_bucket(df: DataFrame, bucket: str = "bucket") -> DataFrame:
     """``df`` dealt out by (process_id, bucket).
 
@@ -51,13 +56,14 @@ def dealt_by_bucket(df: DataFrame, bucket: str = "bucket") -> DataFrame:
     return df.repartition("process_id", bucket)
 
 
-def bucket_window() -> Window:
-    return Window.partitionBy("process_id", "bucket").orderBy(*EVENT_ORDER)
+def bucket_window(*version: str) -> Window:
+    """Level-1 window; ``version`` columns keep several states of one bucket apart."""
+    return Window.partitionBy("process_id", "bucket", *version).orderBy(*EVENT_ORDER)
 
 
-def process_window() -> Window:
+def process_window(*version: str) -> Window:
     """Level-2 window over per-bucket summary rows of one process."""
-    return Window.partitionBy("process_id").orderBy("bucket")
+    return Window.partitionBy("process_id", *version).orderBy("bucket")
 
 
 def prefix_within_process(df: DataFrame, order_cols: list[str], value: F.Column, out: str,

@@ -68,7 +68,11 @@ def runs_us(log: DataFrame, split_us: int = SPLIT_US, numbered: bool = False) ->
     counts the runs that start in earlier buckets, which numbers the runs; only
     the inner pieces then need that count, by a join with one row per bucket.
     """
-    pieces = run_pieces(log, split_us)
+    return joined_pieces(run_pieces(log, split_us), numbered)
+
+
+def joined_pieces(pieces: DataFrame, numbered: bool = False) -> DataFrame:
+    """``runs_us`` from the pieces of all buckets."""
     cols = ["process_id", "process_status", "start_us", "last_us", "end_us", "events"]
     if numbered:
         cols.append("run_no")
@@ -123,7 +127,11 @@ def status_runs(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
 def blocked_intervals_us(log: DataFrame, block_status: str = BLOCK_STATUS,
                          split_us: int = SPLIT_US) -> DataFrame:
     """Blocked periods as (process_id, bs_us, be_us)."""
-    runs = runs_us(log, split_us)
+    return blocked_runs_us(runs_us(log, split_us), block_status)
+
+
+def blocked_runs_us(runs: DataFrame, block_status: str = BLOCK_STATUS) -> DataFrame:
+    """The blocked periods among all runs, as (process_id, bs_us, be_us)."""
     return (runs.filter((F.col("process_status") == F.lit(block_status))
                         & F.col("end_us").isNotNull() & (F.col("last_us") > F.col("start_us")))
             .select("process_id", F.col("start_us").alias("bs_us"), F.col("last_us").alias("be_us")))
@@ -131,11 +139,15 @@ def blocked_intervals_us(log: DataFrame, block_status: str = BLOCK_STATUS,
 
 def blocked_intervals(log: DataFrame, block_status: str = BLOCK_STATUS, split_us: int = SPLIT_US) -> DataFrame:
     """Blocked periods ``[block_start, block_end)`` with ``block_us``."""
-    b = blocked_intervals_us(log, block_status, split_us)
-    return b.select("process_id",
-                    from_epoch_us(F.col("bs_us")).alias("block_start"),
-                    from_epoch_us(F.col("be_us")).alias("block_end"),
-                    (F.col("be_us") - F.col("bs_us")).alias("block_us"))
+    return block_times(blocked_intervals_us(log, block_status, split_us))
+
+
+def block_times(blocks: DataFrame) -> DataFrame:
+    """Blocked periods (process_id, bs_us, be_us) with their times as timestamps and their length."""
+    return blocks.select("process_id",
+                         from_epoch_us(F.col("bs_us")).alias("block_start"),
+                         from_epoch_us(F.col("be_us")).alias("block_end"),
+                         (F.col("be_us") - F.col("bs_us")).alias("block_us"))
 
 
 def _block_runs(log: DataFrame, block_status: str, split_us: int) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from workclock.functions.time import from_epoch_us, round_minutes
 from workclock.operators.calendar import WorkingClock
 from workclock.operators.milestones import KpiPair, Rule, rule_match
-from workclock.operators.ordered import SPLIT_US, bucket_window, dealt_by_bucket, process_window, timed_events
+from workclock.operators.ordered import SPLIT_US, bucket_window, bucketed_events, dealt_by_bucket, process_window
 from workclock.operators.runs import BLOCK_STATUS
 
 
@@ -41,18 +41,22 @@ def check_rules(rules: list[Rule], pairs: list[KpiPair], block_status: str = BLO
             raise ValueError(f"milestone {r.milestone} matches the blocking status")
 
 
-def milestone_net_clock(log: DataFrame, clock: WorkingClock, rules: list[Rule],
-                        block_status: str = BLOCK_STATUS, split_us: int = SPLIT_US) -> DataFrame:
-    """Per process: each milestone's time (``<m>_us``) and net clock reading (``<m>_n``).
+def bucket_summaries(log: DataFrame, clock: WorkingClock, rules: list[Rule], block_status: str = BLOCK_STATUS,
+                     split_us: int = SPLIT_US) -> DataFrame:
+    """One row per (process_id, bucket): all that ``joined_summaries`` needs of the bucket's events."""
+    return summarised(dealt_by_bucket(clock.attach(bucketed_events(log, split_us), "t_us", "w")), rules, block_status)
+
 
-    Every distinct non-NULL process_id gets a row, also one whose events all
-    lack a time.
+def summarised(events: DataFrame, rules: list[Rule], block_status: str = BLOCK_STATUS, version: tuple[str, ...] = ()) -> DataFrame:
+    """``bucket_summaries`` of events that have their clock reading ``w`` and lie together by bucket.
+
+    Events without a time form a bucket of their own (NULL) that is never blocked and reaches no milestone, so their
+    process still gets a row.
     """
-    ev = dealt_by_bucket(clock.attach(timed_events(log, split_us), "t_us", "w"))
-    w1 = bucket_window()
-    is_block = F.coalesce(F.col("process_status") == F.lit(block_status), F.lit(False))
+    w1 = bucket_window(*version)
+    is_block = F.coalesce((F.col("process_status") == F.lit(block_status)) & F.col("t_us").isNotNull(), F.lit(False))
     inc = F.when(F.col("_blk") & F.lag("_blk").over(w1), F.col("w") - F.lag("w").over(w1)).otherwise(F.lit(0))
-    scanned = (ev.withColumn("_blk", is_block)
+    scanned = (events.withColumn("_blk", is_block)
                .withColumn("_inc", inc.cast("long"))
                .withColumn("_first", F.row_number().over(w1) == 1)
                .withColumn("_last", F.lead(F.lit(1)).over(w1).isNull())
@@ -62,14 +66,18 @@ def milestone_net_clock(log: DataFrame, clock: WorkingClock, rules: list[Rule],
         m = rule_match(r)
         per_rule += [F.min(F.when(m, F.col("t_us"))).alias(f"{r.column}_us"),
                      F.min(F.when(m, F.col("_n"))).alias(f"{r.column}_nl")]
-    buckets = scanned.groupBy("process_id", "bucket").agg(
+    return scanned.groupBy("process_id", "bucket", *version).agg(
         F.max(F.when(F.col("_first"), F.col("_blk"))).alias("first_blk"),
         F.max(F.when(F.col("_first"), F.col("w"))).alias("first_w"),
         F.max(F.when(F.col("_last"), F.col("_blk"))).alias("last_blk"),
         F.max(F.when(F.col("_last"), F.col("w"))).alias("last_w"),
         F.sum("_inc").alias("inner"),
         *per_rule)
-    w2 = process_window()
+
+
+def joined_summaries(buckets: DataFrame, rules: list[Rule], version: tuple[str, ...] = ()) -> DataFrame:
+    """Per process: each milestone's time (``<m>_us``) and net clock reading (``<m>_n``)."""
+    w2 = process_window(*version)
     edge = F.when(F.col("first_blk") & F.lag("last_blk").over(w2),
                   F.col("first_w") - F.lag("last_w").over(w2)).otherwise(F.lit(0))
     with_edge = buckets.withColumn("_edge", edge)
@@ -77,12 +85,13 @@ def milestone_net_clock(log: DataFrame, clock: WorkingClock, rules: list[Rule],
     carried = with_edge.withColumn("_carry", carry)
     final = [F.min(f"{r.column}_us").alias(f"{r.column}_us") for r in rules]
     final += [F.min(F.col(f"{r.column}_nl") - F.col("_carry")).alias(f"{r.column}_n") for r in rules]
-    timed = carried.groupBy("process_id").agg(*final)
-    # Processes whose events all lack a time still get a row.  The scan pushes
-    # `event_datetime IS NULL` down, so row groups without NULL times are skipped.
-    untimed = (log.filter(F.col("process_id").isNotNull() & F.col("event_datetime").isNull())
-               .select("process_id").distinct())
-    return untimed.join(timed, "process_id", "full")
+    return carried.groupBy("process_id", *version).agg(*final)
+
+
+def milestone_net_clock(log: DataFrame, clock: WorkingClock, rules: list[Rule],
+                        block_status: str = BLOCK_STATUS, split_us: int = SPLIT_US) -> DataFrame:
+    """``joined_summaries`` of a log; every distinct non-NULL process_id gets a row."""
+    return joined_summaries(bucket_summaries(log, clock, rules, block_status, split_us), rules)
 
 
 def kpi_columns(net: DataFrame, rules: list[Rule], pairs: list[KpiPair]) -> list[F.Column]:
@@ -102,12 +111,13 @@ def process_kpis(log: DataFrame, calendar: DataFrame, rules: list[Rule], pairs:
     """One KPI fact row per distinct non-NULL process_id of the log."""
     check_rules(rules, pairs, block_status)
     clock = clock or WorkingClock.build(calendar)
-    net = milestone_net_clock(log, clock, rules, block_status, split_us)
-    cols = [F.col("process_id")]
-    cols += [from_epoch_us(F.col(f"{r.column}_us")).alias(r.column) for r in rules]
-    cols += kpi_columns(net, rules, pairs)
-    cols += [F.lit(load_date).cast("date").alias("insert_date")]
-    return net.select(*cols)
+    return fact_rows(milestone_net_clock(log, clock, rules, block_status, split_us), rules, pairs, F.lit(load_date).cast("date"))
+
+
+def fact_rows(net: DataFrame, rules: list[Rule], pairs: list[KpiPair], load_date: F.Column) -> DataFrame:
+    """KPI fact rows from the milestones' times and net clock readings."""
+    times = [from_epoch_us(F.col(f"{r.column}_us")).alias(r.column) for r in rules]
+    return net.select("process_id", *times, *kpi_columns(net, rules, pairs), load_date.alias("insert_date"))
 
 
 def kpi_minutes(log: DataFrame, calendar: DataFrame, rules: list[Rule], pairs: list[KpiPair],

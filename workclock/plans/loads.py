@@ -1,4 +1,4 @@
-"""Writing KPI facts: append, restart-safe date replacement, upsert, backfill.
+"""Writing KPI facts: append, restart-safe date replacement, upsert.
 
 The fact table is a Parquet folder partitioned by ``insert_date``.  A load that changes earlier rows writes the whole
 table anew as a version beside it (``<table>.versions/<number>``).  Spark puts the file ``_SUCCESS`` into a folder when
@@ -73,26 +73,6 @@ def upserted(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     return kpi_fact_latest(keep).unionByName(new_rows.select(*KPI_FACTS.fieldNames()))
 
 
-def backfill_key(log: DataFrame, dates: list[dt.date]) -> DataFrame:
-    """The log replayed once per load date D, keeping rows that had arrived before D.
-
-    Each copy gets the key ``<D>|<process_id>`` so that one KPI plan computes
-    all dates at once; ``split_backfill_key`` undoes it.
-    """
-    ds = F.array(*[F.lit(d).cast("date") for d in dates])
-    rows = log.filter(F.col("insert_date").isNotNull()).withColumn("_d", F.explode(ds))
-    rows = rows.filter(F.col("insert_date") < F.col("_d").cast("timestamp_ntz"))
-    return rows.withColumn("process_id", F.when(
-        F.col("process_id").isNotNull(), F.concat(F.col("_d").cast("string"), F.lit("|"), F.col("process_id"))))
-
-
-def split_backfill_key(facts: DataFrame) -> DataFrame:
-    """Facts keyed ``<D>|<process_id>`` back to process_id with insert_date = D."""
-    key = F.col("process_id")
-    return (facts.withColumn("insert_date", F.substring(key, 1, 10).cast("date"))
-            .withColumn("process_id", F.expr("substring(process_id, 12)")))
-
-
 def upsert_run(rows: DataFrame, path: str, run: int) -> None:
     """Merge-on-read upsert: store ``rows`` as run ``run`` of the fact table at ``path``.
 

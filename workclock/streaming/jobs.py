@@ -5,10 +5,11 @@ a checkpoint, run until the available files are consumed.  Every micro-batch
 writes into its own ``batch=<id>`` folder with overwrite, so a batch replayed
 after a stop replaces its own output and nothing is counted twice.
 
-Jobs whose result depends on a process's whole history (blocked periods,
-KPIs) recompute only the processes touched by the batch, over everything
-stored so far, and record which processes each batch touched; the current
-result is, per process, the rows of the latest batch that touched it.
+Jobs whose result depends on a process's whole history (blocked periods, KPIs)
+store the events by day, and keep a summary of each process's day.  A batch reads
+the stored events of the days it touches, summarises the touched processes' days
+anew, and puts those processes together from their summaries.  The current result
+is, per process, the rows of the latest batch that touched it.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +25,9 @@ from workclock import schemas
 from workclock.functions.time import hour_start
 from workclock.operators import milestones as ms
 from workclock.operators import runs
-from workclock.plans import kpis
+from workclock.operators.calendar import WorkingClock
+from workclock.operators.ordered import dealt_by_bucket
+from workclock.plans import kpis, loads
 from workclock.session import is_folder, new_output_dir
 from workclock.sources.event_log import KPI_LOG_COLUMNS, with_quarantine_reason
 from workclock.sources.tables import read_table, table_path
@@ -65,12 +68,13 @@ def _batch_path(out_dir: str, name: str, batch_id: int) -> str:
 
 
 def _store_events(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
-    """Write the batch's accepted and quarantined rows; return the accepted ones."""
+    """Write the batch's quarantined rows, and its accepted ones by day; return the accepted ones with their ``day``."""
     tagged = with_quarantine_reason(batch)
     tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
         _batch_path(out_dir, "quarantine", batch_id))
-    accepted = tagged.filter(F.col("reason").isNull()).drop("reason")
-    accepted.write.mode("overwrite").parquet(_batch_path(out_dir, "events", batch_id))
+    accepted = tagged.filter(F.col("reason").isNull()).drop("reason").withColumn("day", F.col("event_datetime").cast("date"))
+    # Few files per day, but several where a day is large.
+    accepted.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(_batch_path(out_dir, "events", batch_id))
     return accepted
 
 
@@ -80,8 +84,9 @@ def _with_batch(schema: T.StructType) -> T.StructType:
 
 
 def stored_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = os.path.join(out_dir, "events")
-    return spark.read.schema(_with_batch(schemas.EVENT_LOG)).parquet(path).drop("batch")
+    """The accepted events of all batches, with their ``day``."""
+    schema = T.StructType(list(_with_batch(schemas.EVENT_LOG).fields) + [T.StructField("day", T.DateType())])
+    return spark.read.schema(schema).parquet(os.path.join(out_dir, "events")).drop("batch")
 
 
 def latest_per_process(spark: SparkSession, out_dir: str, name: str, schema) -> DataFrame:
@@ -92,12 +97,27 @@ def latest_per_process(spark: SparkSession, out_dir: str, name: str, schema) ->
     return rows.join(latest, ["process_id", "batch"]).drop("batch")
 
 
-def _recompute_touched(batch: DataFrame, out_dir: str, batch_id: int, name: str, compute) -> None:
-    spark = batch.sparkSession
+def _touched_days(accepted: DataFrame, out_dir: str) -> DataFrame:
+    """All events stored so far of the days of processes that a batch touches.
+
+    The days, which the time span of the log bounds, are listed so that the scan opens no others.
+    """
+    touched = accepted.select("process_id", "day").distinct()
+    days = [r.day for r in touched.select("day").distinct().collect()]
+    stored = stored_events(accepted.sparkSession, out_dir)
+    return stored.where(F.col("day").isin(days) if days else F.lit(False)).join(touched, ["process_id", "day"], "left_semi")
+
+
+def _summaries_of_touched(batch: DataFrame, summaries: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """Store the batch's summaries (process_id, bucket, ...); return the latest of each bucket of the processes it touches."""
+    path = os.path.join(out_dir, "summaries")
+    summaries.write.mode("overwrite").parquet(_batch_path(out_dir, "summaries", batch_id))
     touched = batch.filter(F.col("process_id").isNotNull()).select("process_id").distinct()
-    history = stored_events(spark, out_dir).join(touched, "process_id", "left_semi")
-    compute(history).write.mode("overwrite").parquet(_batch_path(out_dir, name, batch_id))
-    touched.write.mode("overwrite").parquet(_batch_path(out_dir, "touched", batch_id))
+    # A stopped batch is replayed, so no later one can be stored yet.
+    stored = batch.sparkSession.read.schema(_with_batch(summaries.schema)).parquet(path)
+    of_bucket = Window.partitionBy("process_id", "bucket")
+    return (dealt_by_bucket(stored.join(touched, "process_id", "left_semi"))
+            .withColumn("_latest", F.max("batch").over(of_bucket)).where("batch = _latest").drop("batch", "_latest"))
 
 
 def streaming_event_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -121,9 +141,11 @@ def streaming_block_intervals(spark: SparkSession, tables_dir: str, out_dir: str
     out_dir = out_dir or new_output_dir(spark, "streaming_block_intervals")
 
     def handle(batch, batch_id):
-        _store_events(batch, out_dir, batch_id)
-        _recompute_touched(batch, out_dir, batch_id, "blocks",
-                           lambda h: runs.blocked_intervals(h.select(*KPI_LOG_COLUMNS)))
+        accepted = _store_events(batch, out_dir, batch_id)
+        pieces = _summaries_of_touched(accepted, runs.run_pieces(_touched_days(accepted, out_dir)), out_dir, batch_id)
+        blocks = runs.block_times(runs.blocked_runs_us(runs.joined_pieces(pieces)))
+        blocks.write.mode("overwrite").parquet(_batch_path(out_dir, "blocks", batch_id))
+        accepted.select("process_id").distinct().write.mode("overwrite").parquet(_batch_path(out_dir, "touched", batch_id))
 
     run_batches(read_log_stream(spark, tables_dir, files_per_trigger), out_dir, handle)
     return latest_per_process(spark, out_dir, "blocks", BLOCKS_SCHEMA)
@@ -131,30 +153,28 @@ def streaming_block_intervals(spark: SparkSession, tables_dir: str, out_dir: str
 
 def streaming_kpi_updates(spark: SparkSession, tables_dir: str, load_date: dt.date | None = None,
                           out_dir: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
-    """Per-process KPIs kept current as events stream in; late rows recompute their process."""
+    """Per-process KPIs kept current as events stream in; late rows recompute their process.
+
+    Each batch merges the processes it touches into the fact table ``out_dir/facts`` (see ``loads.upsert_run``).
+    """
     out_dir = out_dir or new_output_dir(spark, "streaming_kpi_updates")
     rules = ms.load_rules(read_table(spark, tables_dir, "milestone_rules"))
     pairs = ms.load_pairs(read_table(spark, tables_dir, "kpi_pairs"))
-    calendar = read_table(spark, tables_dir, "valid_ranges")
-    load_date = load_date or dt.date.today()
+    kpis.check_rules(rules, pairs)
+    clock = WorkingClock.build(read_table(spark, tables_dir, "valid_ranges"))
+    insert_date = F.lit(load_date or dt.date.today()).cast("date")
+    facts = os.path.join(out_dir, "facts")
 
     def handle(batch, batch_id):
-        _store_events(batch, out_dir, batch_id)
-        _recompute_touched(batch, out_dir, batch_id, "kpis",
-                           lambda h: kpis.process_kpis(h.select(*KPI_LOG_COLUMNS), calendar, rules, pairs, load_date))
+        accepted = _store_events(batch, out_dir, batch_id)
+        # A process without any event time has a row, too.
+        untimed = batch.where("event_datetime IS NULL").select(*KPI_LOG_COLUMNS)
+        events = _touched_days(accepted, out_dir).select(*KPI_LOG_COLUMNS).unionByName(untimed)
+        buckets = _summaries_of_touched(batch, kpis.bucket_summaries(events, clock, rules), out_dir, batch_id)
+        loads.upsert_run(kpis.fact_rows(kpis.joined_summaries(buckets, rules), rules, pairs, insert_date), facts, batch_id)
 
     run_batches(read_log_stream(spark, tables_dir, files_per_trigger), out_dir, handle)
-    untimed = _untimed_processes(spark, out_dir)
-    rows = latest_per_process(spark, out_dir, "kpis", schemas.KPI_FACTS)
-    missing = untimed.join(rows.select("process_id"), "process_id", "left_anti")
-    return rows.unionByName(missing.withColumn("insert_date", F.lit(load_date).cast("date")),
-                            allowMissingColumns=True).select(*schemas.KPI_FACTS.fieldNames())
-
-
-def _untimed_processes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Processes seen only in rows without an event time (set aside in quarantine)."""
-    q = spark.read.parquet(os.path.join(out_dir, "quarantine"))
-    return q.filter(F.col("process_id").isNotNull()).select("process_id").distinct()
+    return loads.current_facts(spark, facts)
 
 
 def streaming_hourly_event_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
