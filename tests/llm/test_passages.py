@@ -50,6 +50,24 @@ def test_shared_passages_are_found_where_they_stand(documents):
         assert found[i].first_doc_id == i % 60 and found[i].is_copy == (i >= 60)
 
 
+def test_cutting_out_copies_leaves_each_passage_once(documents):
+    rng = random.Random(5)
+    for own_words, passage_words in ((60, 200), (200, 60)):
+        before, passage, after = prose(rng, own_words), prose(rng, passage_words), prose(rng, own_words)
+        short = prose(rng, 15)
+        whole = f"{before} {passage} {after} {short} {before[::-1]}"
+        texts = {1: f"{prose(rng, 40)} {passage} {prose(rng, 40)} {short} {prose(rng, 40)}", 2: whole, 3: whole}
+        found = repeated_passages(documents(list(texts.items()))).collect()
+        for r in sorted(found, key=lambda r: -r.start):
+            assert (r.first_doc_id < r.doc_id) == r.is_copy
+            if r.is_copy:
+                texts[r.doc_id] = texts[r.doc_id][:r.start] + texts[r.doc_id][r.end:]
+        left = "\n".join(texts.values())
+        # A passage's ends share chunks with the text around it and may stay.
+        assert [left.count(t) for t in (before[:-60], passage[60:-60], after[60:], before[::-1])] == [1, 1, 1, 1]
+        assert short in texts[2] and texts[3] == ""
+
+
 def test_odd_rows(documents):
     text = prose(random.Random(4), 60)
     rows = [(1, text), (1, text), (2, None), (3, ""), (None, "x" * 100_000)]

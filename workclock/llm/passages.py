@@ -85,24 +85,32 @@ def repeated_passages(docs: DataFrame, least_chars: int = LEAST_CHARS, text: str
     """One row per repeated passage of a document: ``doc_id``, ``start``, ``end``, ``first_doc_id`` and ``is_copy``.
 
     Offsets count characters, the end exclusive.  ``first_doc_id`` is the lowest id that holds most of the passage.
-    ``is_copy`` is true if the larger part of the passage stands in a document with a lower id: cutting out the copies
-    leaves each passage once.  Documents without a repeated passage, empty and NULL texts among them, have no row.
-    Rows of one id count as one document, so what only they repeat isn't reported; so do rows under a NULL id, which are
-    never first.
+    ``is_copy`` is true if the passage stands in documents with lower ids: cutting out the copies leaves each passage once.
+    Where repeated text is partly copied and partly first here, each part has a row.  A copied part of fewer than
+    ``least_chars`` goes with the text around it and stays; a part that is first here may be shorter.  Documents without a
+    repeated passage, empty and NULL texts among them, have no row.  Rows of one id count as one document, so what only
+    they repeat isn't reported; so do rows under a NULL id, which are never first.
     """
     chunks = stored(chunk_documents(docs, text, doc_id), "chunks")
     repeated = (chunks.groupBy("digest").agg(F.min("doc_id").alias("home"), F.max("doc_id").alias("last"))
                 .where("home < last").select("digest", "home"))
     found = chunks.join(repeated, "digest").drop("digest")
     in_text = Window.partitionBy("row").orderBy("start")
-    begins = F.when(F.col("start") == F.lag("end").over(in_text), 0).otherwise(1)
-    earlier = F.when(F.col("home") < F.col("doc_id"), F.col("end") - F.col("start")).otherwise(0)
-    return (found.withColumn("begins", begins).withColumn("run", F.sum("begins").over(in_text))
-            .groupBy("row", "run").agg(
-                F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"),
-                F.mode("home", True).alias("first_doc_id"), F.sum(earlier).alias("earlier"))
-            .where(F.col("end") - F.col("start") >= least_chars)
-            .select("doc_id", "start", "end", "first_doc_id", (2 * F.col("earlier") > F.col("end") - F.col("start")).alias("is_copy")))
+    apart = F.coalesce(F.col("start") != F.lag("end").over(in_text), F.lit(True))
+    turns = lambda flag: apart | (F.col(flag) != F.lag(flag).over(in_text))
+    number = lambda begins: F.sum(F.col(begins).cast("int")).over(in_text)
+    length = F.sum(F.col("end") - F.col("start"))
+    # A copied stretch counts from the length on at which it would be reported if it stood alone.
+    parts = (found.withColumn("earlier", F.coalesce(F.col("home") < F.col("doc_id"), F.lit(False)))
+             .withColumns({"new_run": apart, "new_stretch": turns("earlier")})
+             .withColumns({"run": number("new_run"), "stretch": number("new_stretch")})
+             .withColumn("is_copy", F.col("earlier") & (length.over(Window.partitionBy("row", "stretch")) >= least_chars))
+             .withColumn("new_part", turns("is_copy")).withColumn("part", number("new_part"))
+             .groupBy("row", "run", "part").agg(
+                 F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"),
+                 F.mode("home", True).alias("first_doc_id"), F.first("is_copy").alias("is_copy")))
+    return (parts.withColumn("run_chars", length.over(Window.partitionBy("row", "run"))).where(F.col("run_chars") >= least_chars)
+            .select("doc_id", "start", "end", "first_doc_id", "is_copy"))
 
 
 def repeated_passage_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
