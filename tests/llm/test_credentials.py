@@ -32,6 +32,12 @@ def test_weak_parts_need_their_complements():
     assert kinds(f"{ACCESS} {'far ' * 400} {BARE} at {address}") == ["access"]
 
 
+def test_a_secret_right_after_its_equals_sign_is_found():
+    text = f"AWS_ACCESS_KEY_ID={ACCESS}\nAWS_SECRET_ACCESS_KEY={BARE}\nAWS_ENDPOINT_URL=https://storage.example.com\n"
+    assert [(k, text[s:e]) for s, e, k in find_spans(text)] == [
+        ("access", ACCESS), ("bare", BARE), ("endpoint", "https://storage.example.com")]
+
+
 def test_nulls_repeats_and_clashing_columns(documents):
     rows = [(1, None), (2, ""), (3, "token=abcdefgh"), (3, "token=abcdefgh"), (None, "x" * 200_000)]
     found = find_secrets(documents(rows).selectExpr("*", "1 as secrets", "2 as kind")).collect()
