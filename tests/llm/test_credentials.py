@@ -38,6 +38,12 @@ def test_a_secret_right_after_its_equals_sign_is_found():
         ("access", ACCESS), ("bare", BARE), ("endpoint", "https://storage.example.com")]
 
 
+def test_a_long_address_is_reported_to_its_end():
+    address = "https://storage.example.com/bucket?signature=" + "0%2F" * 200
+    text = f"{ACCESS} with {BARE} at {address} and more"
+    assert [text[s:e] for s, e, k in find_spans(text) if k == "endpoint"] == [address]
+
+
 def test_nulls_repeats_and_clashing_columns(documents):
     rows = [(1, None), (2, ""), (3, "token=abcdefgh"), (3, "token=abcdefgh"), (None, "x" * 200_000)]
     found = find_secrets(documents(rows).selectExpr("*", "1 as secrets", "2 as kind")).collect()

@@ -26,7 +26,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Weak candidates: strings of 32 to 64 base64 characters standing alone, and addresses with a scheme.
 BARE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{32,64}={0,2}(?![A-Za-z0-9+/=_-])")
-ENDPOINT = re.compile(r"""[a-z][a-z0-9+]{1,15}://[^\s"'<>]{4,200}""")
+ENDPOINT = re.compile(r"""[a-z][a-z0-9+]{1,15}://[^\s"'<>]{4,}""")
 
 #: Kinds in the order in which spans of equal start are listed.
 KINDS = ("assign", "access", "hex", "bare", "endpoint")
@@ -65,7 +65,7 @@ def linked_spans(text: str, strong: list[Span], scope: int) -> list[Span]:
     bare = [(m.start(), m.end(), "bare") for m in BARE.finditer(text) if not inside(m) and entropy(m[0]) >= LEAST_ENTROPY]
     ends = [(m.start(), m.end(), "endpoint") for m in ENDPOINT.finditer(text)]
     secrets = sorted(bare + [s for s in taken if s[2] != "access"])
-    widest = max((e - s for s, e, _ in taken + bare + ends), default=0)
+    widest = max((e - s for s, e, _ in taken + bare), default=0)
     meets = lambda s, *groups: all(_meets(s, g, widest, scope) for g in groups)
     return [s for s in bare if meets(s, access)] + [s for s in ends if meets(s, access, secrets)]
 
