@@ -23,12 +23,22 @@ def model(spark):
 
 
 def test_probabilities_of_each_context_sum_to_one(model):
-    share, total = model.totals.share(), np.zeros(len(model.common) + 1)
-    for r in model.words.collect():
-        total += model.totals.parent(r.parent) * share
-        total[r.contexts] += np.array(r.held) / (STRENGTHS[0] + model.totals.customers[r.contexts])
-    total += model.totals.parent(0.0) * share
-    assert total == pytest.approx(1)
+    words, held = {r.h: r for r in model.words.collect()}, Counter()
+    for r in model.pairs.collect():
+        held[r.c] += r.held
+    assert sum(r.p for r in words.values()) + model.totals.parent(0.0) == pytest.approx(1)
+    assert set(held) == set(words)
+    assert all((held[h] + r.opens) / (STRENGTHS[0] + r.n) == pytest.approx(1) for h, r in words.items())
+
+
+def test_any_word_before_another_tells_of_it(spark):
+    # Each of 300 words, none of them common, has one that always follows it.
+    rng = random.Random(3)
+    text = lambda step: " ".join(f"w{i} v{(i + step) % 300}" for i in rng.sample(range(300), 40))
+    learnt = fit(spark.createDataFrame([(i, text(0)) for i in range(200)], "doc_id long, text string"))
+    rows = spark.createDataFrame([(0, text(0)), (1, text(1))], "doc_id long, text string")
+    usual, odd = (r.score for r in score(rows, learnt).orderBy("doc_id").collect())
+    assert usual > odd + 40
 
 
 def test_held_out_texts_and_the_base_score(spark, model):

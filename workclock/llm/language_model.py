@@ -1,14 +1,14 @@
 """Score texts with a hierarchical Pitman-Yor language model learnt from the corpus.
 
-Every word of a text is a customer in the restaurant of its context: the latest of the ``CONTEXTS`` most common words
-that stands before it, or none.  A customer sits at a table that serves the word, or opens one; opening a table sends a
+Every word of a text is a customer in the restaurant of its context, the word before it; the end of a text stands before
+the first word of the next.  A customer sits at a table that serves the word, or opens one; opening a table sends a
 customer to the parent restaurant that all contexts share, whose own parent is the uniform distribution.  So rare words
 of a context lean on what the whole corpus says about them.
 
 Seats are sampled by Gibbs sweeps in blocks: all customers of a word leave a restaurant and are seated anew, given the
-rest.  Words touch each other only through the restaurants' totals, so a sweep runs over the word table in parallel and
-the totals, a few numbers for each context, are brought up to date between rounds.  Probabilities are averaged over the
-last sweeps.
+rest.  A sweep runs over the table of word pairs in parallel; the tables of each context and what the parent holds of
+each word are brought up to date between sweeps.  A pair seen once has one table, so only repeated pairs are seated.
+Tables are averaged over the draws of the last sweep.
 """
 
 from __future__ import annotations
@@ -19,19 +19,19 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workclock.llm.texts import lower_words, read, stored
 
-CONTEXTS = 16
 #: Stands for the end of a text; no word holds a space.
 END = b" "
 #: Discount and strength of the context restaurants and of their parent.
 DISCOUNTS = (0.7, 0.6)
 STRENGTHS = (20.0, 20.0)
-ROUNDS = 2
-SWEEPS = 6
+#: Sweeps before the last one, and draws of the last one.
+SWEEPS = 3
+DRAWS = 3
 #: At most so many words can each make up more than one in ``COMMON_WORDS`` tokens; they are sent to all tasks.
 COMMON_WORDS = 1 << 20
 
@@ -48,16 +48,14 @@ def tokens(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return (np.array([digest(w) for w in known], np.uint64).view(np.int64), np.array(ids, np.int64), np.array(begins))
 
 
-def contexts(hashes: np.ndarray, ids: np.ndarray, begins: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The context of each token: the place in ``common`` of the latest such word before it, ``len(common)`` for none."""
-    of_word = np.full(len(hashes), -1)
-    for i, h in enumerate(common):
-        of_word[hashes == h] = i
-    place = of_word[ids]
-    latest = np.maximum.accumulate(np.where(place >= 0, np.arange(len(ids)), -1))
-    latest = np.concatenate([[-1], latest[:-1]])
-    inside = latest >= np.repeat(begins[:-1], np.diff(begins))
-    return np.where(inside, place[latest], len(common))
+def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One number for each pair of word hashes, as ``_pair_key`` has it."""
+    before = before.view(np.uint64)
+    return (before << np.uint64(1) | before >> np.uint64(63)).view(np.int64) ^ words
+
+
+def _pair_key(before: str, word: str) -> Column:
+    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(F.col(word))
 
 
 def seat(customers: np.ndarray, opens: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -80,168 +78,160 @@ def seat(customers: np.ndarray, opens: np.ndarray, discount: float, rng: np.rand
 
 @dataclass
 class Totals:
-    """Customers and tables of each context restaurant, and of their parent, and the number of distinct words."""
+    """Customers and tables of the parent restaurant, and the number of distinct words."""
 
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_customers: float
-    parent_tables: float
+    customers: float
+    tables: float
     words: int
 
+    def opens(self) -> float:
+        """The weight of a new table in the parent."""
+        return (STRENGTHS[1] + DISCOUNTS[1] * self.tables) / (self.words + 1)
+
     def parent(self, held):
         """The parent's probability of words that hold so much there: their customers less a discount for each table."""
-        unseen = (STRENGTHS[1] + DISCOUNTS[1] * self.parent_tables) / (self.words + 1)
-        return (held + unseen) / (STRENGTHS[1] + self.parent_customers)
-
-    def share(self) -> np.ndarray:
-        """The weight of the parent's probability in each context."""
-        return (STRENGTHS[0] + DISCOUNTS[0] * self.tables) / (STRENGTHS[0] + self.customers)
-
-
-def sweep(counts: np.ndarray, totals: Totals, sweeps: int, rng: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Tables of each word in the contexts (rows of ``counts``) and in the parent, after each of some sweeps."""
-    word, context = np.nonzero(counts)
-    customers = counts[word, context]
-    tables = np.minimum(customers, 1.0)
-    opens = (STRENGTHS[1] + DISCOUNTS[1] * totals.parent_tables) / (totals.words + 1)
-    for _ in range(sweeps):
-        sent = np.bincount(word, tables, len(counts))
-        above = seat(sent, np.full(len(counts), opens), DISCOUNTS[1], rng)
-        p = totals.parent(sent - DISCOUNTS[1] * above)
-        tables = seat(customers, (STRENGTHS[0] + DISCOUNTS[0] * totals.tables[context]) * p[word], DISCOUNTS[0], rng)
-        all_tables = np.zeros(counts.shape)
-        all_tables[word, context] = tables
-        yield all_tables, seat(all_tables.sum(1), np.full(len(counts), opens), DISCOUNTS[1], rng)
-
-
-def _random(hashes: pd.Series) -> np.random.Generator:
-    return np.random.default_rng(int(hashes.iloc[0]) & (2**63 - 1))
+        return (held + self.opens()) / (STRENGTHS[1] + self.customers)
 
 
 @dataclass
 class Model:
-    """Per word (``h``): its count ``n``, and what it holds in the parent and in the contexts where it was seen."""
+    """What was learnt of words and of pairs.
+
+    ``words`` has per word (``h``) its count ``n``, its probability ``p`` in the parent, and as a context the weight
+    ``opens`` of all that isn't held there.  ``pairs`` has what each word (``h``) holds in each context (``c``).
+    """
 
     words: DataFrame
-    common: np.ndarray
+    pairs: DataFrame
     totals: Totals
     n_tokens: int
 
 
-def fit(texts: DataFrame, n_contexts: int = CONTEXTS, text: str = "text") -> Model:
-    """Learn from all given texts; NULL and empty ones consist of their end alone."""
+def _random(hashes: pd.Series) -> np.random.Generator:
+    return np.random.default_rng(int(hashes.iloc[0]) & (2**63 - 1))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            hashes, ids, _ = tokens(batch["text"])
-            yield pd.DataFrame({"h": hashes, "n": np.bincount(ids, minlength=len(hashes))})
 
-    texts = texts.select(F.col(text).alias("text"))
-    vocabulary = stored(texts.mapInPandas(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")), "vocabulary")
-    n_tokens, n_words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = np.array([r.h for r in vocabulary.orderBy(F.desc("n"), "h").limit(n_contexts).collect()], np.int64)
-    width = len(common) + 1
+def _totals(words: DataFrame) -> Totals:
+    return Totals(*words.agg(F.coalesce(F.sum("sent"), F.lit(0.0)), F.coalesce(F.sum("above"), F.lit(0.0)), F.count("*")).first())
 
-    def count_in_context(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            hashes, ids, begins = tokens(batch["text"])
-            pairs, n = np.unique(ids * width + contexts(hashes, ids, begins, common), return_counts=True)
-            yield pd.DataFrame({"h": hashes[pairs // width], "c": pairs % width, "n": n})
-
-    counts = stored(texts.mapInPandas(count_in_context, "h long, c int, n long").groupBy("h").agg(
-        *[F.sum(F.when(F.col("c") == i, F.col("n")).otherwise(0)).alias(f"c{i}") for i in range(width)]), "customers")
-    names = [f"c{i}" for i in range(width)]
-    customers = np.array([x or 0 for x in counts.agg(*[F.sum(c) for c in names]).first()], float)
-    totals = Totals(customers, customers / 4, customers.sum() / 4, float(n_words), n_words)
-
-    for _ in range(ROUNDS):
-        def tables(batches: Iterator[pd.DataFrame], now: Totals = totals) -> Iterator[pd.DataFrame]:
-            for batch in (b for b in batches if len(b)):
-                *_, (below, above) = sweep(batch[names].to_numpy(), now, SWEEPS // 2, _random(batch["h"]))
-                yield pd.DataFrame([[*below.sum(0), above.sum()]], columns=[*names, "parent"])
-
-        found = counts.mapInPandas(tables, ", ".join(f"{c} double" for c in [*names, "parent"]))
-        *below, above = [x or 0.0 for x in found.agg(*[F.sum(c) for c in [*names, "parent"]]).first()]
-        totals = Totals(customers, np.array(below), sum(below), above, n_words)
-
-    def holdings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _weighed(words: DataFrame, totals: Totals) -> DataFrame:
+    return words.select("h", "n", totals.parent(F.col("sent") - DISCOUNTS[1] * F.col("above")).alias("p"),
+                        (STRENGTHS[0] + DISCOUNTS[0] * F.col("tables")).alias("opens"))
+
+
+def _with_odds(pairs: DataFrame, weighed: DataFrame) -> DataFrame:
+    """Pairs with ``odds``: the weight of the parent's word in the context."""
+    return (pairs.join(weighed.select("h", "p"), "h").join(weighed.select(F.col("h").alias("c"), "opens"), "c")
+            .withColumn("odds", F.col("opens") * F.col("p")).drop("opens", "p"))
+
+
+def _seated(repeated: DataFrame, weighed: DataFrame, draws: int) -> DataFrame:
+    """Repeated pairs with their ``tables``, averaged over some draws."""
+
+    def sit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (b for b in batches if len(b)):
-            seen = batch[names].to_numpy()
-            kept = list(sweep(seen, totals, SWEEPS, _random(batch["h"])))[SWEEPS // 2:]
-            below = np.mean([t for t, _ in kept], axis=0)
-            held = [np.flatnonzero(row) for row in seen]
-            yield pd.DataFrame({
-                "h": batch["h"], "n": seen.sum(1), "parent": below.sum(1) - DISCOUNTS[1] * np.mean([t for _, t in kept], axis=0),
-                "contexts": held, "held": [row[at] for row, at in zip(seen - DISCOUNTS[0] * below, held)]})
+            rng, n, odds = _random(batch["h"]), batch["n"].to_numpy(float), batch["odds"].to_numpy()
+            tables = np.mean([seat(n, odds, DISCOUNTS[0], rng) for _ in range(draws)], axis=0)
+            yield batch[["c", "h", "n"]].assign(tables=tables)
 
-    words = stored(counts.mapInPandas(holdings, "h long, n long, parent double, contexts array<int>, held array<double>"), "words")
-    # Totals of the averaged seats, with which the probabilities of each context sum to one.
-    context, held = F.explode(F.arrays_zip("contexts", "held")).alias("c"), np.zeros(width)
-    for r in words.select(context).groupBy("c.contexts").agg(F.sum("c.held").alias("held")).collect():
-        held[r.contexts] = r.held
-    tables = (customers - held) / DISCOUNTS[0]
-    in_parent = words.agg(F.coalesce(F.sum("parent"), F.lit(0.0))).first()[0]
-    totals = Totals(customers, tables, tables.sum(), (tables.sum() - in_parent) / DISCOUNTS[1], n_words)
-    return Model(words, common, totals, n_tokens)
+    return stored(_with_odds(repeated, weighed).mapInPandas(sit, "c long, h long, n long, tables double"), "seats")
+
+
+def _updated(words: DataFrame, seats: DataFrame, totals: Totals) -> DataFrame:
+    """Words with the tables of their contexts, the customers these send to the parent, and the tables there."""
+    opens = totals.opens()
+
+    def sit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in (b for b in batches if len(b)):
+            sent = np.rint(batch["sent"].to_numpy())
+            yield batch.assign(above=seat(sent, np.full(len(sent), opens), DISCOUNTS[1], _random(batch["h"])))
+
+    below = seats.groupBy(F.col("c").alias("h")).agg(F.sum("tables").alias("below"))
+    more = seats.groupBy("h").agg(F.sum("tables").alias("more"))
+    plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0.0))
+    joined = words.join(below, "h", "left").join(more, "h", "left").select(
+        "h", "n", "once_before", "once", plus("once_before", "below").alias("tables"), plus("once", "more").alias("sent"), "above")
+    return stored(joined.mapInPandas(sit, joined.schema), "words")
+
+
+def fit(texts: DataFrame, text: str = "text") -> Model:
+    """Learn from all given texts; NULL and empty ones consist of their end alone."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in (b for b in batches if len(b)):
+            hashes, ids, _ = tokens(batch["text"])
+            # The last token is the end of a text, which so stands before the first one.
+            pairs, n = np.unique(np.roll(ids, 1) * len(hashes) + ids, return_counts=True)
+            yield pd.DataFrame({"c": hashes[pairs // len(hashes)], "h": hashes[pairs % len(hashes)], "n": n})
+
+    pairs = stored(texts.select(F.col(text).alias("text")).mapInPandas(count, "c long, h long, n long")
+                   .groupBy("c", "h").agg(F.sum("n").alias("n")), "pairs")
+    # At first, each word has one table in each of its contexts and one in the parent.
+    number = lambda of, name: F.count(of).cast("double").alias(name)
+    once = F.when(F.col("n") == 1, 1)
+    as_context = pairs.groupBy(F.col("c").alias("h")).agg(number(once, "once_before"), number("*", "tables"))
+    as_word = pairs.groupBy("h").agg(F.sum("n").alias("n"), number(once, "once"), number("*", "sent"))
+    words = stored(as_word.join(as_context, "h").withColumn("above", F.lit(1.0)), "words")
+    n_tokens = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    totals = _totals(words)
+    for draws in [1] * SWEEPS + [DRAWS]:
+        seats = _seated(pairs.where("n > 1"), _weighed(words, totals), draws)
+        words = _updated(words, seats, totals)
+        totals = _totals(words)
+    held = pairs.where("n = 1").select("c", "h", F.lit(1 - DISCOUNTS[0]).alias("held")).union(
+        seats.select("c", "h", F.col("n") - DISCOUNTS[0] * F.col("tables")))
+    return Model(_weighed(words, totals), held, totals, n_tokens)
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", doc_id: str = "doc_id",
           common_words: int = COMMON_WORDS) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``, both sums of log10 probabilities.
 
-    Common words are looked up in each task.  All others are joined with the word table, and their sums are added.
-    NULL and empty texts are scored by their end alone.  Repeated rows are scored alike.
+    A word's probability is what its context leaves to the parent, times the parent's probability, times a gain if the
+    pair was seen.  The first two depend on single words: common ones are looked up in each task, all others are joined
+    with the word table.  Gains are joined by pair.  NULL and empty texts are scored by their end alone.  Repeated rows are
+    scored alike.
     """
-    common = model.words.where(F.col("n") * common_words > model.n_tokens).orderBy("h").toArrow()
-    share = model.totals.share()
-    seats = STRENGTHS[0] + model.totals.customers
-    p = model.totals.parent(common["parent"].to_numpy())[:, None] * share
-    lists = common["contexts"].combine_chunks()
-    row = np.repeat(np.arange(len(p)), np.diff(lists.offsets.to_numpy())) if len(p) else np.zeros(0, int)
-    context = lists.flatten().to_numpy()
-    p[row, context] += common["held"].combine_chunks().flatten().to_numpy() / seats[context]
+    logs = model.words.select("h", "n", F.log10(F.col("n") + 1).alias("base"), F.log10(
+        F.col("p") * F.col("opens") / (STRENGTHS[0] + F.col("n"))).alias("log"))
+    common = logs.where(F.col("n") * common_words > model.n_tokens).orderBy("h").toArrow()
     table = docs.sparkSession.sparkContext.broadcast(  # at most common_words rows
-        (common["h"].to_numpy(), np.log10(common["n"].to_numpy() + 1.0), np.log10(p).astype(np.float32)))
-    del common, p, lists, row, context
+        tuple(common[name].to_numpy() for name in ("h", "base", "log")))
     floor = float(np.log10(model.n_tokens + model.totals.words + 1))
-    contexts_of = model.common
+    unseen = float(np.log10(model.totals.parent(0.0)))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, base, logs = table.value
+        known, base, log = table.value
         for batch in (b for b in batches if len(b)):
             hashes, ids, begins = tokens(batch["text"])
             at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
             found = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-            context, here = contexts(hashes, ids, begins, contexts_of), found[ids]
-            add = lambda values: np.add.reduceat(values, begins[:-1])
-            place = np.where(here, at[ids], 0)
-            rare = np.flatnonzero(~here)
-            ends = np.searchsorted(rare, begins[1:-1])
+            of_word = lambda values, other: np.where(found, values[at], other) if len(known) else np.full(len(hashes), other)
+            add = lambda values: np.add.reduceat(values[ids], begins[:-1])
+            rare = np.flatnonzero(~found[ids])
+            pairs = pair_keys(hashes[np.roll(ids, 1)], hashes[ids])
+            parted = lambda values, ends: [values[a:b] for a, b in zip([0, *ends], [*ends, len(values)])]
             yield pd.DataFrame({
-                "row": batch["row"], "doc_id": batch["doc_id"], "n_tokens": np.diff(begins), "n_known": add(here.astype(np.int64)),
-                "base_score": add(np.where(here, base[place] if len(base) else 0.0, 0.0)),
-                "score": add(np.where(here, logs[place, context].astype(float) if len(base) else 0.0, 0.0)),
-                "rare": np.split(hashes[ids[rare]], ends) if len(batch) > 1 else [hashes[ids[rare]]],
-                "rare_contexts": np.split(context[rare], ends) if len(batch) > 1 else [context[rare]]})
+                "row": batch["row"], "doc_id": batch["doc_id"], "n_tokens": np.diff(begins), "n_known": add(found.astype(np.int64)),
+                "base_score": add(of_word(base, 0.0)), "score": add(of_word(log, unseen)),
+                "rare": parted(hashes[ids[rare]], np.searchsorted(rare, begins[1:-1])), "pairs": parted(pairs, begins[1:-1])})
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     looked = stored(rows.mapInPandas(look_up, f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, "
-                                              "score double, rare array<long>, rare_contexts array<int>"), "scores")
-    rare = looked.select("row", F.explode(F.arrays_zip("rare", "rare_contexts")).alias("t")).select(
-        "row", F.col("t.rare").alias("h"), F.col("t.rare_contexts").alias("c"))
-    of_context = lambda values: F.get(F.array(*[F.lit(float(v)) for v in values]), F.col("c"))
-    place = F.nullif(F.array_position("contexts", F.col("c")), F.lit(0)).cast("int")
-    parent = model.totals.parent(F.coalesce("parent", F.lit(0.0)))
-    likely = of_context(share) * parent + F.coalesce(F.try_element_at("held", place), F.lit(0.0)) / of_context(seats)
-    others = model.words.where(F.col("n") * common_words <= model.n_tokens)
-    sums = rare.join(others, "h", "left").groupBy("row").agg(
-        F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("base"),
-        F.sum(F.log10(likely)).alias("log"))
+                                              "score double, rare array<long>, pairs array<long>"), "scores")
+    others = logs.where(F.col("n") * common_words <= model.n_tokens)
+    rare = looked.select("row", F.explode("rare").alias("h")).join(others, "h").groupBy("row").agg(
+        F.count("*").alias("known"), F.sum("base").alias("base"), F.sum(F.col("log") - unseen).alias("log"))
+    gains = _with_odds(model.pairs, model.words).select(
+        _pair_key("c", "h").alias("pair"), F.log10(1 + F.col("held") / F.col("odds")).alias("gain"))
+    gained = looked.select("row", F.explode("pairs").alias("pair")).join(gains, "pair").groupBy("row").agg(F.sum("gain").alias("gain"))
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return looked.drop("rare", "rare_contexts").join(sums, "row", "left").select(
+    return looked.drop("rare", "pairs").join(rare, "row", "left").join(gained, "row", "left").select(
         "doc_id", "n_tokens", plus("n_known", "known").alias("n_known"),
-        (plus("base_score", "base") - F.col("n_tokens") * floor).alias("base_score"), plus("score", "log").alias("score"))
+        (plus("base_score", "base") - F.col("n_tokens") * floor).alias("base_score"),
+        (plus("score", "log") + F.coalesce("gain", F.lit(0.0))).alias("score"))
 
 
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
