@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from workclock.llm.decontamination import find_benchmark_passages
+from workclock.llm.decontamination import benchmark_contamination, find_benchmark_passages
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -31,11 +31,11 @@ def expected(text, items, window):
 def test_hits_equal_a_direct_search(spark, documents, item_chars):
     rng = random.Random(11)
     some = lambda n: " ".join(rng.choice(["A", "b", "É", "c-d", "1", "x.", "\n"]) for _ in range(n))
-    items = [(i, some(rng.randrange(2, 9))) for i in range(12)] + [(90, None), (91, "..."), (92, "b"), (5, "zz yy")]
-    rows = [(i, some(rng.randrange(80))) for i in range(40)] + [(100, None), (101, ""), (102, "?!"), (103, "Zz, YY!")]
-    benchmark = spark.createDataFrame([*items, (None, "b c")], "item_id long, text string")
+    items = [(i, some(rng.randrange(2, 9))) for i in range(12)] + [(90, None), (91, "..."), (92, "b"), (5, "zz yy"), (None, "b c"), (None, "no id")]
+    rows = [(i, some(rng.randrange(80))) for i in range(40)] + [(100, None), (101, ""), (102, "?!"), (103, "Zz, YY!"), (104, "only no-id")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = find_benchmark_passages(documents(rows), benchmark, 4, item_chars=item_chars).collect()
-    assert {r.doc_id: (r.n_words, r.n_hit, sorted({h.item_id for h in r.hits})) for r in found} == {
+    assert {r.doc_id: (r.n_words, r.n_hit, sorted({str(h.item_id) for h in r.hits})) for r in found} == {
         i: expected(t, items, 4) for i, t in rows}
 
 
@@ -50,3 +50,10 @@ def test_empty_tables_and_clashing_columns(spark, documents):
     rows = documents([(1, "a b"), (1, "a b")]).selectExpr("*", "1 as hits", "2 as n_hit")
     assert [r.n_hit for r in find_benchmark_passages(rows, none).collect()] == [0, 0]
     assert find_benchmark_passages(documents([]), none).count() == 0
+
+
+def test_items_without_an_id_contaminate_but_are_not_listed(spark, documents, tmp_path):
+    documents([(1, "a passage without id"), (2, "clean")]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(None, "without ID")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = benchmark_contamination(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_hit, r.n_items, r.contaminated) for r in found] == [(2, 0, True), (0, 0, False)]

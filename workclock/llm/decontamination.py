@@ -34,14 +34,18 @@ def plain_words(text: str | None) -> list[str]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_PLAIN).decode("utf-8", "surrogatepass").split(" ")
 
 
-def patterns(items: list[tuple[str, str | None]], window: int) -> dict[str, list[str]]:
+def _null_first(item_id: str | None) -> tuple[bool, str]:
+    return item_id is not None, item_id or ""
+
+
+def patterns(items: list[tuple[str | None, str | None]], window: int) -> dict[str, list[str | None]]:
     """Each window of item words, spaces around every word, with the ids of the items that hold it."""
-    found: dict[str, set[str]] = {}
+    found: dict[str, set[str | None]] = {}
     for item_id, text in items:
         words = [w for w in plain_words(text) if w]
         for i in range(max(1, len(words) - window + 1) if words else 0):
             found.setdefault(f" {' '.join(words[i:i + window])} ", set()).add(item_id)
-    return {k: sorted(v) for k, v in found.items()}
+    return {k: sorted(v, key=_null_first) for k, v in found.items()}
 
 
 def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -60,7 +64,7 @@ def find(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, list[
     if not words or not len(automaton):
         return len(words), []
     line = f" {' '.join(words)} "
-    by_item: dict[str, list[tuple[int, int]]] = {}
+    by_item: dict[str | None, list[tuple[int, int]]] = {}
     starts: list[int] = []
     for end, (length, ids) in automaton.iter(line):
         if not starts:
@@ -76,10 +80,10 @@ def find(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, list[
         return len(words), []
     spans = [m.span() for m in WORD.finditer(text)]
     return len(words), [(item_id, first, last, spans[first][0], spans[last][1])
-                        for item_id, ranges in sorted(by_item.items()) for first, last in _merged(ranges)]
+                        for item_id in sorted(by_item, key=_null_first) for first, last in _merged(by_item[item_id])]
 
 
-def _finder(items: list[tuple[str, str | None]], window: int):
+def _finder(items: list[tuple[str | None, str | None]], window: int):
     held = patterns(items, window)
 
     @F.pandas_udf(_HITS)
@@ -111,11 +115,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     """``docs`` with ``n_words``, ``n_hit`` (words inside benchmark passages) and ``hits`` (item and ranges of each).
 
     Rows are judged one by one, so repeated rows and NULL ids need no care.  NULL and empty texts have no words and
-    no hits; so do items without words.  Items under a NULL id are left out, repeated ids count as one item.  Existing columns
-    named like the three new ones are replaced.  Documents are never shuffled.
+    no hits; so do items without words.  Repeated ids count as one item, and so do all items under a NULL id, whose hits have
+    a NULL ``item_id``.  Existing columns named like the three new ones are replaced.  Documents are never shuffled.
     """
-    items = (benchmark.where("item_id is not null")
-             .select(F.col("item_id").cast("string").alias("item_id"), F.col("text").alias("text")))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").alias("text"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = -(-chars // item_chars) or 1
     out, parts = docs, []
@@ -129,10 +132,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: its words, those inside benchmark passages, and a digest of the items found."""
+    """Per document: its words, those inside benchmark passages, and a digest of the items found.
+
+    Items under a NULL id count as passages, but not among the items.
+    """
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     found = find_benchmark_passages(docs, read(spark, tables_dir, "benchmark"))
-    ids = F.array_sort(F.array_distinct(F.col("hits.item_id")))
+    ids = F.array_sort(F.array_distinct(F.array_compact(F.col("hits.item_id"))))
     return found.select("doc_id", "n_words", "n_hit", F.size(ids).cast("long").alias("n_items"),
                         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), "hits")
