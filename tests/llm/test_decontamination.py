@@ -57,3 +57,12 @@ def test_items_without_an_id_contaminate_but_are_not_listed(spark, documents, tm
     spark.createDataFrame([(None, "without ID")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = benchmark_contamination(spark, str(tmp_path)).orderBy("doc_id").collect()
     assert [(r.n_hit, r.n_items, r.contaminated) for r in found] == [(2, 0, True), (0, 0, False)]
+
+
+def test_blocks_of_a_large_benchmark_are_not_held_together(spark, documents):
+    benchmark = spark.createDataFrame([(i, f"word{i} " * 5) for i in range(4)], "item_id long, text string")
+    rows = documents([(1, "word1 " * 5 + "word3 " * 5)]).selectExpr("*", "1 as hits")
+    found = find_benchmark_passages(rows, benchmark, 3, item_chars=60)
+    # The scans are over: no block waits in the plan of the result.
+    assert "EvalPython" not in found._jdf.queryExecution().toString()
+    assert [h.item_id for h in found.first().hits] == ["1", "3"]

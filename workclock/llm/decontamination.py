@@ -11,13 +11,14 @@ from __future__ import annotations
 import bisect
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workclock.llm.texts import read
+from workclock.llm.texts import read, stored
 
 WINDOW = 10
 #: A word in a text as it was, capitals included.
@@ -121,13 +122,19 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").alias("text"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = -(-chars // item_chars) or 1
-    out, parts = docs, []
-    for i in range(passes):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).collect()
-        parts.append(f"__benchmark_pass_{i}")
-        out = out.withColumn(parts[-1], _finder([tuple(r) for r in block], window)(F.col(text)))
-    hits = F.flatten(F.array(*[F.col(p).hits for p in parts]))
-    out = out.withColumns({"n_words": F.col(parts[0]).n_words, "hits": hits}).drop(*parts)
+    finder = lambda i: _finder([tuple(r) for r in items.where(
+        F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).collect()], window)
+    if passes == 1:
+        out = docs.withColumn("__found", finder(0)(F.col(text)))
+    else:
+        # Each block is scanned for before the next one is fetched, so only one is held at a time.
+        rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "documents")
+        blocks = [stored(rows.select("row", finder(i)(F.col("doc")[text]).alias("found")), "hits") for i in range(passes)]
+        found = reduce(DataFrame.union, blocks).groupBy("row").agg(F.struct(
+            F.first("found.n_words").alias("n_words"),
+            F.array_sort(F.flatten(F.collect_list("found.hits"))).alias("hits")).alias("__found"))
+        out = rows.join(found, "row").select("doc.*", "__found")
+    out = out.withColumns({"n_words": F.col("__found").n_words, "hits": F.col("__found").hits}).drop("__found")
     return out.withColumn("n_hit", covered_words(F.col("hits")))
 
 
