@@ -3,8 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from workclock.llm.mixing import mix
+from workclock.llm.mixing import mix, text_quality
 
 
 def dealt(sizes, weights=(3, 1, 2), share=1.5, most=2.0):
@@ -49,6 +50,11 @@ def test_better_documents_come_first(documents):
     assert good > 2 * bad > 0
 
 
+def test_texts_of_symbols_have_the_least_weight(documents):
+    rows = documents([(1, "plain"), (2, "a$"), (3, "a$$$"), (4, "$#@")]).orderBy("doc_id")
+    assert [r[0] for r in rows.select(text_quality(F.col("text"))).collect()] == [1, 0.1, 0.1, 0.1]
+
+
 def test_odd_tables(documents):
     assert mix(documents([])).count() == 0
     assert [r.taken for r in mix(documents([(1, None), (2, ""), (None, " ")])).collect()] == [0, 0, 0]

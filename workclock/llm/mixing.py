@@ -23,10 +23,10 @@ KEY_RANGES = 2048
 
 
 def text_quality(text: Column) -> Column:
-    """A weight from 0.1 to 1: the share of letters, digits and plain punctuation in a text, squared."""
+    """A weight from 0.1 to 1: how far symbols are from making up half of a text, squared."""
     whole = F.coalesce(text, F.lit(""))
     odd = F.length(whole) - F.length(F.translate(whole, "#*$%&|<>{}[]\\^~_=+@", ""))
-    return F.greatest(F.lit(0.1), F.pow(1 - 2 * odd / F.greatest(F.length(whole), F.lit(1)), F.lit(2.0)))
+    return F.greatest(F.lit(0.1), F.pow(F.greatest(F.lit(0.0), 1 - 2 * odd / F.greatest(F.length(whole), F.lit(1))), F.lit(2.0)))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
