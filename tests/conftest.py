@@ -1,22 +1,10 @@
-"""Shared fixtures: one local Spark session and the test tables.
+"""Shared fixture: one local Spark session."""
 
-TEST_DATA_DIR names the folder holding the sf0.001, sf0.01 and sf0.1 tables.
-"""
-
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["process_tracking", "valid_ranges", "milestone_rules", "kpi_pairs", "block_windows",
-          "span_requests", "process_kpi_facts"]
-
-
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -30,18 +18,3 @@ def spark():
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="workclock-tests-"))
     yield session
-
-
-def duck_for(sf_dir: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{sf_dir}/{t}.parquet'")
-    return con
-
-
-def as_multiset(rows):
-    out = {}
-    for r in rows:
-        key = tuple(r)
-        out[key] = out.get(key, 0) + 1
-    return out

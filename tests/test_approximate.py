@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from workclock import jobs
 
-from conftest import data_dir
+from table_data import data_dir
 
 
 def within_rank(sorted_values, value, p, tolerance=0.01):

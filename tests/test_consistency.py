@@ -16,7 +16,7 @@ from workclock.plans import kpis, reports
 from workclock.sources.event_log import event_log_scan
 from workclock.sources.tables import read_table
 
-from conftest import as_multiset, data_dir
+from table_data import as_multiset, data_dir
 
 TEN_MINUTES = 600_000_000
 LOAD = dt.date(2025, 9, 1)

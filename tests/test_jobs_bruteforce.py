@@ -9,7 +9,7 @@ import pytest
 from workclock import jobs, schemas
 from workclock.plans import kpis, loads
 
-from conftest import data_dir
+from table_data import data_dir
 from test_bruteforce import ALLOWANCE, MINUTES, PAIRS, RULES, brute_force, calendar_rows, make_log, minute, valid_minutes
 
 

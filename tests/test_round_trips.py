@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from workclock import jobs
 from workclock.plans import reports
 
-from conftest import as_multiset, data_dir
+from table_data import as_multiset, data_dir
 
 LOAD = dt.date(2030, 1, 7)
 

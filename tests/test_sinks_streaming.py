@@ -12,7 +12,7 @@ from workclock.plans import loads
 from workclock.schemas import KPI_FACTS
 from workclock.streaming import jobs as sjobs
 
-from conftest import as_multiset, data_dir
+from table_data import as_multiset, data_dir
 
 LOAD = dt.date(2025, 9, 1)
 

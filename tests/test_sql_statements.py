@@ -9,7 +9,7 @@ import workclock
 from workclock import jobs
 from workclock.streaming import jobs as streaming_jobs
 
-from conftest import as_multiset, data_dir, duck_for
+from table_data import as_multiset, data_dir, duck_for
 
 SQL_FILES = sorted(Path(workclock.__file__).parent.rglob("*.sql"))
 JOB_NAMES = {"net_working_time": "net_working_time_job"}
