@@ -7,7 +7,8 @@ import tempfile
 import pytest
 
 from workclock import jobs, schemas
-from workclock.plans import kpis, loads
+from workclock.operators.milestones import Rule
+from workclock.plans import conformance, kpis, loads
 
 from table_data import data_dir
 from test_bruteforce import ALLOWANCE, MINUTES, PAIRS, RULES, brute_force, calendar_rows, make_log, minute, valid_minutes
@@ -77,6 +78,49 @@ def test_weekly_compliance_counts_every_started_process(spark, case):
         assert r.met_share == (r.met / (r.met + r.breached) if r.met + r.breached else None)
 
 
+def test_survival_equals_the_product_limit(spark, case):
+    folder, _, minutes = case
+    runs = {}
+    for (_, kpi, _, end), used in ((i, n) for i, n in minutes.items() if isinstance(i, tuple)):
+        runs.setdefault(kpi, []).append((max(used, 0), end is not None))
+    want = {}
+    for kpi, durations in runs.items():
+        share = 1.0
+        for at in sorted({n for n, done in durations if done}):
+            risk, finished = sum(n >= at for n, _ in durations), durations.count((at, True))
+            share *= 1 - finished / risk
+            want[kpi, at] = (risk, finished, pytest.approx(share))
+    found = {(r.kpi, r.minutes): (r.at_risk, r.finished, r.open_share) for r in jobs.kpi_survival(spark, folder).collect()}
+    assert found == want and any(finished > 1 for _, finished, _ in found.values())
+
+
+def plain_departures(steps):
+    """The fewest dropped and inserted steps, by trying every set of milestones to keep."""
+    ways = [(len(steps), len(steps), 0)]
+    for mask in range(1, 64):
+        kept = [i for i in range(6) if mask >> i & 1]
+        rest = iter(steps)
+        if all(i in rest for i in kept):
+            ways.append((len(steps) + kept[-1] + 1 - 2 * len(kept), len(steps) - len(kept), kept[-1] + 1 - len(kept)))
+    return min(ways)
+
+
+@pytest.mark.parametrize("minutes", [7, 24 * 60])
+def test_conformance_equals_a_plain_replay(spark, minutes):
+    rules = [Rule(*r) for r in RULES]
+    rnd, rows = random.Random(9), [(None, minute(0), "x", "y"), ("none", None, "x", "y"), ("none", None, *RULES[0][1:])]
+    steps = {"none": set()}
+    for pid in map(str, range(150)):
+        for _ in range(rnd.randrange(12)):
+            i, t = rnd.randrange(6), rnd.randrange(40)
+            rows += [(pid, minute(t), *RULES[i][1:])] * rnd.choice([1, 1, 2]) + [(pid, minute(t), "x", RULES[i][2])]
+            steps.setdefault(pid, set()).add((t, i))
+    log = spark.createDataFrame(rows, "process_id string, event_datetime timestamp_ntz, content string, process_status string")
+    found = conformance.process_conformance(log.repartition(5), rules, minutes * 60_000_000).collect()
+    want = {pid: (len(of), *plain_departures([i for _, i in sorted(of)])) for pid, of in steps.items()}
+    assert {r.process_id: (r.steps, r.departures, r.misplaced, r.skipped) for r in found} == want
+
+
 def test_dwell_percentiles_lie_within_their_error(spark, case):
     values = {}
     for r in jobs.status_dwell_time(spark, case[0]).collect():

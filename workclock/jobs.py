@@ -27,7 +27,7 @@ from workclock.operators import runs
 from workclock.operators.calendar import WorkingClock
 from workclock.operators.intervals import disjoint_pieces, merge_intervals, overlap_pairs
 from workclock.operators.net_time import merged_supplied_blocks, net_working_time
-from workclock.plans import backfill, kpis, loads, reports, time_use
+from workclock.plans import backfill, conformance, kpis, loads, reports, time_use
 from workclock.session import new_output_dir, path_exists
 from workclock.sources import calendar as cal_src
 from workclock.sources import event_log as ev_src
@@ -597,6 +597,12 @@ def process_variant_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.process_variant_counts(ms.milestone_pivot(_log(spark, tables_dir), rules), rules)
 
 
+def process_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Milestones that each process skipped, repeated or took out of order."""
+    rules, _ = _config(spark, tables_dir)
+    return conformance.process_conformance(_log(spark, tables_dir), rules)
+
+
 def milestone_order_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules, pairs = _config(spark, tables_dir)
     return reports.milestone_order_anomalies(ms.milestone_pivot(_log(spark, tables_dir), rules), rules, pairs)
@@ -668,6 +674,13 @@ def sla_compliance_weekly(spark: SparkSession, tables_dir: str, allowances: dict
                                          pairs, allowances)
 
 
+def kpi_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of processes still on their way to each KPI's end milestone, by working minutes since its start."""
+    rules, pairs = _config(spark, tables_dir)
+    return reports.kpi_survival(reports.running_minutes(
+        _log(spark, tables_dir), WorkingClock.build(_calendar(spark, tables_dir)), rules, pairs))
+
+
 def kpi_fact_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the history of each process's facts; contradictory loads are written beside it and logged."""
     out_dir = out_dir or new_output_dir(spark, "kpi_fact_history")

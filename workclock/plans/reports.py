@@ -89,28 +89,52 @@ def status_dwell_percentiles(dwell: DataFrame, accuracy: int = 10_000) -> DataFr
             .select("process_status", "processes", *[F.col("p")[i].alias(n) for i, n in enumerate(("p50_us", "p90_us", "p99_us"))]))
 
 
-def sla_compliance_weekly(log: DataFrame, clock: WorkingClock, rules: list[Rule], pairs: list[KpiPair],
-                          allowances: dict[str, int], split_us: int = SPLIT_US) -> DataFrame:
-    """Processes that met, broke or may still meet their allowance, per KPI and week of the start milestone.
+def running_minutes(log: DataFrame, clock: WorkingClock, rules: list[Rule], pairs: list[KpiPair],
+                    split_us: int = SPLIT_US) -> DataFrame:
+    """(process_id, kpi, start_at, end_at, until, minutes) of every started KPI span.
 
-    An unfinished process is measured up to the latest event of the log.
+    A span without its end milestone is measured up to the latest event of the log.
     """
     now = log.agg(F.max("event_datetime").alias("now"))
     started = (spans(milestone_pivot(log, rules), rules, pairs, complete_only=False)
                .filter(F.col("start_at").isNotNull()).select("process_id", "kpi", "start_at", "end_at")
                .crossJoin(now))  # one row
-    started = started.withColumn("until", F.coalesce("end_at", "now"))
+    started = started.select("process_id", "kpi", "start_at", "end_at", F.coalesce("end_at", "now").alias("until"))
     used = net_working_time(started, clock, blocked_intervals_us(log, split_us=split_us), ["process_id", "kpi"], "start_at", "until")
+    return started.join(used.select("process_id", "kpi", "minutes"), ["process_id", "kpi"])
+
+
+def sla_compliance_weekly(log: DataFrame, clock: WorkingClock, rules: list[Rule], pairs: list[KpiPair],
+                          allowances: dict[str, int], split_us: int = SPLIT_US) -> DataFrame:
+    """Processes that met, broke or may still meet their allowance, per KPI and week of the start milestone.
+
+    An unfinished process is measured up to the latest event of the log.
+    """
     allowed = F.element_at(F.create_map(*[F.lit(x) for item in allowances.items() for x in item]), F.col("kpi"))
     over, done = F.col("minutes") > allowed, F.col("end_at").isNotNull()
     count = lambda which: F.count(F.when(which, 1))
-    return (started.join(used.select("process_id", "kpi", "minutes"), ["process_id", "kpi"])
+    return (running_minutes(log, clock, rules, pairs, split_us)
             .groupBy(week_monday("start_at").alias("week_start"), "kpi")
             .agg(F.count("*").alias("started"), count(done & ~over).alias("met"), count(over).alias("breached"),
                  count(~done & ~over).alias("pending"))
             .withColumn("met_share", F.try_divide("met", F.col("met") + F.col("breached"))))
 
 
+def kpi_survival(running: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate per KPI: which share of processes is still open after so many working minutes.
+
+    ``running`` comes from ``running_minutes``.  Processes without their end milestone count as open for as long as they
+    were observed; negative durations count as zero.  Windows run over distinct minutes, which the calendar bounds.
+    """
+    minutes = F.greatest("minutes", F.lit(0))
+    counts = running.groupBy("kpi", minutes.alias("minutes")).agg(F.count("*").alias("ended"), F.count("end_at").alias("finished"))
+    longer = Window.partitionBy("kpi").orderBy("minutes").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    so_far = Window.partitionBy("kpi").orderBy("minutes").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (counts.withColumn("at_risk", F.sum("ended").over(longer)).where("finished > 0")
+            .select("kpi", "minutes", "at_risk", "finished",
+                    F.product(1 - F.col("finished") / F.col("at_risk")).over(so_far).alias("open_share")))
+
+
 def process_variant_counts(pivot: DataFrame, rules: list[Rule]) -> DataFrame:
     """Number of processes per order of reached milestones, e.g. ``T0>T1>T2``."""
     items = F.array(*[F.struct(F.col(r.column).alias("at"), F.lit(r.milestone).alias("name")) for r in rules])
