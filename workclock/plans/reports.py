@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workclock.functions.time import DAY_US, HOUR_US, epoch_us, floor_div, from_epoch_us, week_monday
-from workclock.operators.calendar import WorkingClock, valid_hours
+from workclock.operators.calendar import WorkingClock, inverse_clock, valid_hours
 from workclock.operators.milestones import KpiPair, Rule, milestone_pivot, milestones_long, rule_match, spans
 from workclock.operators.net_time import blocked_valid_us, net_working_time
 from workclock.operators.ordered import (
@@ -486,23 +486,6 @@ def sla_due_dates(log: DataFrame, clock: WorkingClock, rules: list[Rule], allowa
         "process_id", "t0", from_epoch_us(F.col("due_us")).alias("due_at"))
 
 
-def inverse_clock(df: DataFrame, clock: WorkingClock, reading: str, out: str) -> DataFrame:
-    """Earliest instant at which the clock reaches ``reading`` (> 0); NULL past the calendar."""
-    if clock.index is None:
-        return df.withColumn(out, F.lit(None).cast("long"))
-    k = "_inv_k"
-    idx = (clock.index.filter(F.col("valid") == 1)
-           .select((F.col("cum_us") / F.lit(HOUR_US)).cast("long").alias(k), F.col("hour_no").alias("_inv_h"),
-                   F.col("cum_us").alias("_inv_cum")))
-    if clock.broadcastable:
-        idx = F.broadcast(idx)
-    keyed = df.withColumn(k, floor_div(F.col(reading) - F.lit(1), HOUR_US))
-    j = keyed.join(idx, k, "left")
-    t = F.col("_inv_h") * F.lit(HOUR_US) + (F.col(reading) - F.col("_inv_cum"))
-    return j.withColumn(out, t).drop(k, "_inv_h", "_inv_cum")
-
-
-
 def remaining_time_forecast(log: DataFrame, clock: WorkingClock, rules: list[Rule], as_of: dt.datetime,
                             split_us: int = SPLIT_US, accuracy: int = 10_000) -> DataFrame:
     """Forecast the working minutes left until the last milestone for open processes.

@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from workclock import schemas
-from workclock.functions.time import hour_start
+from workclock.functions.time import MINUTE_US, epoch_us, from_epoch_us, hour_start
 from workclock.operators import milestones as ms
 from workclock.operators import runs
 from workclock.operators.calendar import WorkingClock
 from workclock.operators.ordered import dealt_by_bucket
+from workclock.operators.silences import silence_summaries, stalls
 from workclock.plans import kpis, loads
 from workclock.session import is_folder, new_output_dir
 from workclock.sources.event_log import KPI_LOG_COLUMNS, with_quarantine_reason
@@ -89,9 +90,17 @@ def stored_events(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(os.path.join(out_dir, "events")).drop("batch")
 
 
-def latest_per_process(spark: SparkSession, out_dir: str, name: str, schema) -> DataFrame:
-    """Rows of ``name`` from the latest batch that touched each process."""
-    touched = spark.read.parquet(os.path.join(out_dir, "touched"))
+def latest_per_process(spark: SparkSession, out_dir: str, name: str, schema, of: DataFrame | None = None,
+                       before: int | None = None) -> DataFrame:
+    """Rows of ``name`` from the latest batch that touched each process.
+
+    ``of`` (process_id) limits the processes, ``before`` the batches.
+    """
+    touched = spark.read.schema("process_id string, batch long").parquet(os.path.join(out_dir, "touched"))
+    if of is not None:
+        touched = touched.join(of, "process_id", "left_semi")
+    if before is not None:
+        touched = touched.where(F.col("batch") < before)
     latest = touched.groupBy("process_id").agg(F.max("batch").alias("batch"))
     rows = spark.read.schema(_with_batch(schema)).parquet(os.path.join(out_dir, name))
     return rows.join(latest, ["process_id", "batch"]).drop("batch")
@@ -177,6 +186,75 @@ def streaming_kpi_updates(spark: SparkSession, tables_dir: str, load_date: dt.da
     return loads.current_facts(spark, facts)
 
 
+STALLS_SCHEMA = T.StructType([
+    T.StructField("process_id", T.StringType()),
+    T.StructField("silent_since", T.TimestampNTZType()),
+    T.StructField("stalled_at", T.TimestampNTZType()),
+    T.StructField("resumed_at", T.TimestampNTZType()),
+])
+
+
+def stall_reports(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What ``stalled_processes`` has reported so far, batch by batch; ``withdrawn`` takes an earlier report back."""
+    schema = T.StructType([*STALLS_SCHEMA.fields, T.StructField("withdrawn", T.BooleanType())])
+    return spark.read.schema(_with_batch(schema)).parquet(os.path.join(out_dir, "reports"))
+
+
+def stalled_processes(spark: SparkSession, tables_dir: str, minutes: int = 480, out_dir: str | None = None,
+                      files_per_trigger: int | None = None) -> DataFrame:
+    """Processes that had no event for so many working minutes, reported while the log streams in.
+
+    The clock is the latest event time seen in the whole log.  The last silence of each process is stored under the day on
+    which it becomes a stall, like a timer.  So a batch reports a stall once the clock has passed it, whether or not the
+    process has another event, and opens only the timers of the days that the clock has moved over.  Late events change what
+    was reported: each batch writes new, corrected and withdrawn reports (``stall_reports``).  The result is what stands.
+    """
+    if minutes <= 0:
+        raise ValueError("a stall takes more than 0 minutes")
+    out_dir = out_dir or new_output_dir(spark, "stalled_processes")
+    clock = WorkingClock.build(read_table(spark, tables_dir, "valid_ranges"))
+    last, allowed_us = ms.load_rules(read_table(spark, tables_dir, "milestone_rules"))[-1], minutes * MINUTE_US
+    columns = STALLS_SCHEMA.fieldNames()
+
+    def handle(batch, batch_id):
+        accepted = _store_events(batch, out_dir, batch_id)
+        batch.agg(F.max(epoch_us("event_datetime")).alias("now_us")).write.mode("overwrite").parquet(_batch_path(out_dir, "clock", batch_id))
+        times = spark.read.schema("now_us long, batch long").parquet(os.path.join(out_dir, "clock")).where(F.col("batch") <= batch_id)
+        row = times.agg(F.max(F.when(F.col("batch") < batch_id, F.col("now_us"))), F.max("now_us")).first()
+        before, now = (from_epoch_us(F.lit(us).cast("long")) for us in row)
+
+        touched = accepted.select("process_id").distinct()
+        touched.write.mode("overwrite").parquet(_batch_path(out_dir, "touched", batch_id))
+        summaries = silence_summaries(_touched_days(accepted, out_dir), clock, last, allowed_us)
+        found = stalls(_summaries_of_touched(accepted, summaries, out_dir, batch_id), clock, allowed_us)
+        found.write.mode("overwrite").parquet(_batch_path(out_dir, "stalls", batch_id))
+        found = spark.read.schema(STALLS_SCHEMA).parquet(_batch_path(out_dir, "stalls", batch_id))
+        (found.where("resumed_at is null").withColumn("due", F.col("stalled_at").cast("date")).repartition("due")
+         .write.mode("overwrite").partitionBy("due").parquet(_batch_path(out_dir, "timers", batch_id)))
+
+        # Reports on processes of this batch: what stood before it against what stands now.
+        old = latest_per_process(spark, out_dir, "stalls", STALLS_SCHEMA, touched, batch_id).where(F.col("stalled_at") <= before)
+        new = found.where(F.col("stalled_at") <= now)
+        changed = (new.withColumn("in_new", F.lit(True)).join(
+            old.withColumnsRenamed({"stalled_at": "old_stalled", "resumed_at": "old_resumed"}), ["process_id", "silent_since"], "full")
+            .where(F.col("in_new").isNull() | F.col("old_stalled").isNull() | ~F.col("resumed_at").eqNullSafe(F.col("old_resumed")))
+            .select(*columns, F.col("in_new").isNull().alias("withdrawn")))
+        # Reports on all others: timers that have run out since, unless a later batch has replaced them.
+        timers = T.StructType([*_with_batch(STALLS_SCHEMA).fields, T.StructField("due", T.DateType())])
+        due = (spark.read.schema(timers).parquet(os.path.join(out_dir, "timers"))
+               .where((F.col("batch") < batch_id) & (F.col("due") >= before.cast("date")) & (F.col("due") <= now.cast("date"))
+                      & (F.col("stalled_at") > before) & (F.col("stalled_at") <= now)).join(touched, "process_id", "left_anti"))
+        standing = latest_per_process(spark, out_dir, "stalls", STALLS_SCHEMA, due.select("process_id"), batch_id)
+        ran_out = standing.where(F.col("resumed_at").isNull() & (F.col("stalled_at") > before) & (F.col("stalled_at") <= now))
+        changed.unionByName(ran_out.withColumn("withdrawn", F.lit(False))).write.mode("overwrite").parquet(
+            _batch_path(out_dir, "reports", batch_id))
+
+    run_batches(read_log_stream(spark, tables_dir, files_per_trigger), out_dir, handle)
+    standing = F.max_by(F.struct("stalled_at", "resumed_at", "withdrawn"), "batch").alias("r")
+    return (stall_reports(spark, out_dir).groupBy("process_id", "silent_since").agg(standing).where("not r.withdrawn")
+            .select("process_id", "silent_since", "r.stalled_at", "r.resumed_at"))
+
+
 def streaming_hourly_event_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                   block_status: str = runs.BLOCK_STATUS, files_per_trigger: int | None = None) -> DataFrame:
     """Hourly event volume by event time; late rows land in their own hour.
