@@ -35,5 +35,17 @@ def test_repeated_rows_and_other_columns(documents):
     assert found.columns.count("n_lines") == 1
 
 
+def test_counts_are_those_of_either_sql_mode(spark, documents):
+    rows = [(1, "shared\na", "x"), (2, "shared", "y"), (3, None, "z")]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            found = remove_boilerplate(documents(rows), 2).collect()
+            assert {r.doc_id: (r.n_lines, r.n_removed) for r in found} == {1: (2, 0), 2: (1, 1), 3: (0, 0)}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_no_documents(documents):
     assert remove_boilerplate(documents([])).count() == 0

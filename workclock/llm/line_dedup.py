@@ -61,8 +61,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, doc_id: str
             .withColumns({
                 text: F.when(F.col("removed").isNull(), F.col(text))
                 .otherwise(F.array_join(F.transform(kept, lambda i: F.col("__lines")[i]), "\n")),
-                "n_lines": F.coalesce(F.size("__lines"), F.lit(0)),
-                "n_removed": F.coalesce(F.size("removed"), F.lit(0))})
+                "n_lines": F.greatest(F.size("__lines"), F.lit(0)),
+                "n_removed": F.greatest(F.size("removed"), F.lit(0))})
             .drop("__lines", "removed"))
 
 
