@@ -25,8 +25,9 @@ WINDOW = 10
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Lowers A-Z and turns the ASCII characters that no word holds into spaces.
 _PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
-#: Characters of benchmark text that one automaton holds; a larger benchmark takes several passes.
-ITEM_CHARS = 20_000_000
+#: Characters of benchmark text that one automaton holds; a larger benchmark takes several passes.  Automaton and patterns take
+#: about 440 bytes a character, so this is 220 MB in each Python worker.
+ITEM_CHARS = 500_000
 
 _HITS = "n_words long, hits array<struct<item_id: string, first_word: int, last_word: int, start: int, end: int>>"
 
