@@ -16,6 +16,7 @@ import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -94,6 +95,11 @@ def _in_order(rows: DataFrame) -> tuple[DataFrame, list[Column]]:
     return typed.withColumn("digest", F.unhex(F.md5("text"))), ["conv_id", "turn", "role", "digest"]
 
 
+def _named() -> Column:
+    """The conversation's id as text, since pandas would turn numbers beside a NULL into inexact ones."""
+    return F.col("conv_id").cast("string").alias("conv_id")
+
+
 def _signs(rows: DataFrame) -> DataFrame:
     """Per conversation: the initial of each row's role and each row's first fault, as two strings in row order.
 
@@ -116,15 +122,16 @@ def _signs(rows: DataFrame) -> DataFrame:
             announced = bool(marks.iloc[-1])
             batch.loc[~first & (batch["fault"] != "b"), "fault"] = "d"
             batch = batch[~marks]
-            for conv, part in batch.groupby("conv_id", sort=False, dropna=False):
-                number += 1
-                yield pd.DataFrame({"conv_id": [conv], "task": [task], "number": [number], "roles": ["".join(part["initial"])],
-                                    "faults": ["".join(part["fault"])]})
-
-    conv_type = rows.schema["conv_id"].dataType.simpleString()
-    parts = marked.repartitionByRange(*order).sortWithinPartitions(*order, "initial").select("conv_id", "initial", "fault").mapInPandas(
-        read, f"conv_id {conv_type}, task int, number int, roles string, faults string")
-    pieces = parts.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("task", "number", "roles", "faults"))).alias("p"))
+            roles, faults = "".join(batch["initial"]), "".join(batch["fault"])
+            starts = np.flatnonzero(np.diff(pd.factorize(batch["conv_id"], use_na_sentinel=False)[0], prepend=-1))
+            spans = list(zip(starts, [*starts[1:], len(batch)]))
+            yield pd.DataFrame({"conv_id": batch["conv_id"].iloc[starts], "task": task, "number": range(number, number + len(starts)),
+                                "roles": [roles[a:b] for a, b in spans], "faults": [faults[a:b] for a, b in spans]})
+            number += len(starts)
+
+    parts = marked.repartitionByRange(*order).sortWithinPartitions(*order, "initial").select(_named(), "initial", "fault").mapInPandas(
+        read, "conv_id string, task int, number int, roles string, faults string")
+    pieces = parts.groupBy(F.col("conv_id").cast(rows.schema["conv_id"].dataType)).agg(F.array_sort(F.collect_list(F.struct("task", "number", "roles", "faults"))).alias("p"))
     return pieces.select("conv_id", F.array_join("p.roles", "").alias("roles"), F.array_join("p.faults", "").alias("faults"))
 
 
@@ -200,8 +207,8 @@ def repair(rows: DataFrame, repairs: DataFrame) -> DataFrame:
             yield pd.DataFrame(out, columns=["conv_id", "place", "role", "text"])
 
     return (both.repartition("conv_id").sortWithinPartitions("conv_id", F.col("audit").isNull(), *order[1:])
-            .select("conv_id", "role", "text", "audit")
-            .mapInPandas(follow, f"conv_id {rows.schema['conv_id'].dataType.simpleString()}, place long, role string, text string"))
+            .select(_named(), "role", "text", "audit").mapInPandas(follow, "conv_id string, place long, role string, text string")
+            .withColumn("conv_id", F.col("conv_id").cast(rows.schema["conv_id"].dataType)))
 
 
 def digests(repaired: DataFrame) -> DataFrame:
@@ -226,8 +233,9 @@ def digests(repaired: DataFrame) -> DataFrame:
         if running:
             yield pd.DataFrame({"conv_id": [conv], "repaired_sha256": [running.hexdigest()]})
 
-    return repaired.repartition("conv_id").sortWithinPartitions("conv_id", "place").mapInPandas(
-        digest, f"conv_id {repaired.schema['conv_id'].dataType.simpleString()}, repaired_sha256 string")
+    return (repaired.repartition("conv_id").sortWithinPartitions("conv_id", "place").select(_named(), "place", "role", "text")
+            .mapInPandas(digest, "conv_id string, repaired_sha256 string")
+            .withColumn("conv_id", F.col("conv_id").cast(repaired.schema["conv_id"].dataType)))
 
 
 def diagnosed_conversations(rows: DataFrame) -> DataFrame:
