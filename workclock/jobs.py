@@ -27,7 +27,7 @@ from workclock.operators import runs
 from workclock.operators.calendar import WorkingClock
 from workclock.operators.intervals import disjoint_pieces, merge_intervals, overlap_pairs
 from workclock.operators.net_time import merged_supplied_blocks, net_working_time
-from workclock.plans import backfill, conformance, kpis, loads, reports, time_use
+from workclock.plans import backfill, conformance, inferred_calendar as inferred, kpis, loads, reports, time_use
 from workclock.session import new_output_dir, path_exists
 from workclock.sources import calendar as cal_src
 from workclock.sources import event_log as ev_src
@@ -163,6 +163,11 @@ def calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.calendar_gaps(_log(spark, tables_dir), _calendar(spark, tables_dir))
 
 
+def inferred_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid hours and holidays that the log's activity suggests, with how sure each is."""
+    return inferred.inferred_calendar(_log(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- runs and blocks
 
 def status_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
