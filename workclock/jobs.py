@@ -27,7 +27,7 @@ from workclock.operators import runs
 from workclock.operators.calendar import WorkingClock
 from workclock.operators.intervals import disjoint_pieces, merge_intervals, overlap_pairs
 from workclock.operators.net_time import merged_supplied_blocks, net_working_time
-from workclock.plans import backfill, conformance, inferred_calendar as inferred, kpis, loads, reports, time_use
+from workclock.plans import backfill, conformance, inferred_calendar as inferred, kpis, loads, periods, reports, time_use
 from workclock.session import new_output_dir, path_exists
 from workclock.sources import calendar as cal_src
 from workclock.sources import event_log as ev_src
@@ -656,6 +656,11 @@ def approx_distinct_processes_daily(spark: SparkSession, tables_dir: str) -> Dat
     return reports.approx_distinct_processes_daily(_log(spark, tables_dir))
 
 
+def active_processes_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of distinct active processes for every range of days."""
+    return periods.active_processes_any_period(_log(spark, tables_dir))
+
+
 def process_lifecycle_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules, _ = _config(spark, tables_dir)
     return reports.process_lifecycle_summary(_log(spark, tables_dir), rules)
@@ -702,6 +707,20 @@ def kpi_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.kpi_weekly_trend(_kpi_rows(spark, tables_dir), [p.name for p in pairs])
 
 
+def kpi_change_points(spark: SparkSession, tables_dir: str, penalty: float = periods.CUT_PENALTY) -> DataFrame:
+    """Weeks over which each KPI kept its level, and the shifts between them."""
+    return periods.kpi_change_points(kpi_weekly_trend(spark, tables_dir), penalty)
+
+
+def kpi_sketch_rollup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store one summary per KPI and week, then answer every range of weeks from these alone."""
+    out_dir = out_dir or new_output_dir(spark, "kpi_sketches")
+    _, pairs = _config(spark, tables_dir)
+    sketches = periods.weekly_kpi_sketches(_kpi_rows(spark, tables_dir), [p.name for p in pairs])
+    sketches.write.mode("overwrite").parquet(out_dir)
+    return periods.kpi_sketch_rollup(spark.read.schema(sketches.schema).parquet(out_dir))
+
+
 def kpi_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, pairs = _config(spark, tables_dir)
     return reports.kpi_percentiles(_kpi_rows(spark, tables_dir), [p.name for p in pairs])
