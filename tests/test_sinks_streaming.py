@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,6 +135,26 @@ def test_readers_switch_to_whole_versions_only(spark):
     assert now() == [("b", later), ("d", later)]
 
 
+def test_replacing_a_date_leaves_other_files_alone(spark, monkeypatch):
+    target, days = fresh("facts"), [dt.date(2025, 9, n) for n in range(1, 8)]
+    facts = lambda *rows: spark.createDataFrame([(pid, *[None] * 10, day) for pid, day in rows], KPI_FACTS)
+    files = lambda: {p: p.stat().st_mtime_ns for p in Path(target).parent.rglob("*.parquet")}
+    now = lambda: sorted((r.process_id, r.insert_date or dt.date.min) for r in loads.read_facts(spark, target).collect())
+    loads.append_facts(facts(*[(f"a{i}", day) for i, day in enumerate(days)], ("none", None)), target)
+    want = {day: [f"a{i}"] for i, day in enumerate(days)} | {dt.date.min: ["none"]}
+    monkeypatch.setattr(loads, "MAX_VERSIONS", 4)
+    for i, day in enumerate([days[2], days[2], days[0], days[5], days[2], days[1]]):
+        before = files()
+        loads.replace_dates(facts((f"b{i}", day)), target, [day])
+        want[day] = [f"b{i}"]
+        if i == 2:
+            loads.append_facts(facts(("more", day)), target)
+            want[day] += ["more"]
+        assert now() == sorted((pid, day) for day, pids in want.items() for pid in pids)
+        new = set(files()) - set(before)
+        assert files().items() >= before.items() and (i == 3 or len([p for p in new if f"insert_date={day}" in str(p) or "_dates" in str(p)]) == len(new))
+
+
 def test_upsert_changes_the_given_table(spark):
     d, target = data_dir("sf0.001"), fresh("facts")
     loads.append_facts(jobs._facts(spark, d), target)

@@ -1,9 +1,10 @@
 """Writing KPI facts: append, restart-safe date replacement, upsert.
 
-The fact table is a Parquet folder partitioned by ``insert_date``.  A load that changes earlier rows writes the whole
-table anew as a version beside it (``<table>.versions/<number>``).  Spark puts the file ``_SUCCESS`` into a folder when
-all else is in place, and readers take the latest version that has it.  So they switch in one step, and a load that
-stops halfway, or leaves no row of a date, never shows a half table.
+The fact table is a Parquet folder partitioned by ``insert_date``.  Loads that change earlier rows leave it as it is and add
+versions beside it (``<table>.versions/<number>``).  A version holds the whole table anew, or only the load dates that it
+replaces, which ``<number>_dates`` names.  Of each date, readers take the rows from the latest version that replaced it on.
+Spark puts the file ``_SUCCESS`` into a folder when all else is in place, and versions without it don't count.  So readers
+switch in one step, and a load that stops halfway, or leaves no row of a date, never shows a half table.
 
 Every write
 checks at the sink that no row lacks a ``process_id``: the check is a column
@@ -14,6 +15,7 @@ extra pass over the data.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ from workclock.plans.reports import kpi_fact_latest
 from workclock.schemas import KPI_FACTS
 from workclock.session import folder_names, path_exists
 
+#: Versions that readers put together at most.
+MAX_VERSIONS = 20
+
 
 def _checked(facts: DataFrame) -> DataFrame:
     pid = F.col("process_id")
@@ -30,37 +35,73 @@ def _checked(facts: DataFrame) -> DataFrame:
     return facts.select(guard.alias("process_id"), *[c for c in KPI_FACTS.fieldNames() if c != "process_id"])
 
 
-def current_path(spark: SparkSession, path: str) -> str:
-    """Where the rows of the fact table ``path`` are now: its latest complete version, or the folder itself."""
-    versions = f"{path.rstrip('/')}.versions"
-    whole = [v for v in folder_names(spark, versions) if path_exists(spark, f"{versions}/{v}/_SUCCESS")]
-    return f"{versions}/{max(whole)}" if whole else path
+def _parts(spark: SparkSession, path: str) -> list[str]:
+    """The folders that hold the table's rows, latest first: all from the last version of the whole table on."""
+    folder = f"{path.rstrip('/')}.versions"
+    names, parts = folder_names(spark, folder), []
+    for name in sorted((n for n in names if n.isdigit() and path_exists(spark, f"{folder}/{n}/_SUCCESS")), reverse=True):
+        parts.append(f"{folder}/{name}")
+        if f"{name}_dates" not in names:
+            return parts
+    return [*parts, path] if path_exists(spark, path) else parts
+
+
+def _replaced_dates(spark: SparkSession, part: str) -> list[dt.date]:
+    """The dates of which a version replaces all earlier rows; they are names of folders, so no job has to read them."""
+    names = (n.partition("=")[2] for n in folder_names(spark, f"{part}_dates"))
+    return [dt.date.fromisoformat(n) for n in names if n[:1].isdigit()]
+
+
+def _without(facts: DataFrame, dates: list[dt.date]) -> DataFrame:
+    return facts.where(~F.coalesce(F.col("insert_date").isin(dates), F.lit(False))) if dates else facts
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
     """Read a fact table written by these functions, with its declared schema; one not yet written is empty."""
-    now = current_path(spark, path)
-    if not path_exists(spark, now):
-        return spark.createDataFrame([], KPI_FACTS)
-    return spark.read.schema(KPI_FACTS).parquet(now).select(*KPI_FACTS.fieldNames())
+    found, replaced = [], []
+    for part in _parts(spark, path):
+        found.append(_without(spark.read.schema(KPI_FACTS).parquet(part).select(*KPI_FACTS.fieldNames()), replaced))
+        replaced = replaced + _replaced_dates(spark, part)
+    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], KPI_FACTS)
+
+
+def _write(facts: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    _checked(facts).write.mode(mode).partitionBy("insert_date").parquet(path)
 
 
 def append_facts(facts: DataFrame, path: str) -> None:
     """Append rows to the fact table without deleting anything first."""
-    _checked(facts).write.mode("append").partitionBy("insert_date").parquet(current_path(facts.sparkSession, path))
+    if _parts(facts.sparkSession, path) in ([], [path]):
+        _write(facts, path, "append")
+    else:
+        replace_dates(facts, path, [])
+
+
+def _next_version(spark: SparkSession, path: str) -> str:
+    folder = f"{path.rstrip('/')}.versions"
+    last = max((int(n.removesuffix("_dates")) for n in folder_names(spark, folder)), default=0)
+    return f"{folder}/{last + 1:08d}"
 
 
 def publish(facts: DataFrame, path: str) -> None:
     """Make ``facts`` the new content of the fact table."""
-    versions = f"{path.rstrip('/')}.versions"
-    last = max([int(v) for v in folder_names(facts.sparkSession, versions)], default=0)
-    _checked(facts).write.mode("errorifexists").partitionBy("insert_date").parquet(f"{versions}/{last + 1:08d}")
+    _write(facts, _next_version(facts.sparkSession, path))
 
 
 def replace_dates(facts: DataFrame, path: str, dates: list[dt.date]) -> None:
-    """Put ``facts`` in the place of all rows of the given load dates, also where a date has no row any more."""
-    others = read_facts(facts.sparkSession, path).where(~F.coalesce(F.col("insert_date").isin(dates), F.lit(False)))
-    publish(others.unionByName(facts.select(*KPI_FACTS.fieldNames())), path)
+    """Put ``facts`` in the place of all rows of the given load dates, also where a date has no row any more.
+
+    Only these rows are written.  After ``MAX_VERSIONS`` loads the table is written whole again, so that readers never have
+    many versions to put together.
+    """
+    spark, facts = facts.sparkSession, facts.select(*KPI_FACTS.fieldNames())
+    if len(_parts(spark, path)) > MAX_VERSIONS:
+        publish(_without(read_facts(spark, path), dates).unionByName(facts), path)
+        return
+    version = _next_version(spark, path)
+    listed = spark.createDataFrame([(d, 0) for d in [*dates, None]], "insert_date date, _ int")
+    listed.write.partitionBy("insert_date").parquet(f"{version}_dates")
+    _write(facts, version)
 
 
 def upserted(current: DataFrame, new_rows: DataFrame) -> DataFrame:
