@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 import tempfile
+from itertools import combinations
 
 import pytest
 
@@ -11,7 +12,7 @@ from workclock.operators.milestones import Rule
 from workclock.plans import conformance, kpis, loads
 
 from table_data import data_dir
-from test_bruteforce import ALLOWANCE, MINUTES, PAIRS, RULES, brute_force, calendar_rows, make_log, minute, valid_minutes
+from test_bruteforce import ALLOWANCE, MINUTES, PAIRS, RULES, brute_force, calendar_rows, make_log, minute, sort_key, valid_minutes
 
 
 REASONS = ["MAINTENANCE", "maintenance", "Waiting", None]
@@ -121,6 +122,94 @@ def test_conformance_equals_a_plain_replay(spark, minutes):
     assert {r.process_id: (r.steps, r.departures, r.misplaced, r.skipped) for r in found} == want
 
 
+def log_rows(spark, folder):
+    number = lambda t: t and (t - minute(0)) // dt.timedelta(minutes=1)
+    rows = spark.read.parquet(f"{folder}/process_tracking.parquet").collect()
+    return [(r.process_id, number(r.event_datetime), r.content, r.process_status) for r in rows], number
+
+
+def test_breach_drivers_equal_a_full_enumeration(spark, case):
+    folder, _, minutes = case
+    rows, number = log_rows(spark, folder)
+    windows = [(r.process_id, number(r.block_start), number(r.block_end), r.reason)
+               for r in spark.read.parquet(f"{folder}/block_windows.parquet").collect() if r.reason and r.block_start and r.block_end]
+    now, outcomes = max(r[1] for r in rows if r[1] is not None), {}
+    for (pid, kpi, start, end), used in ((i, n) for i, n in minutes.items() if isinstance(i, tuple)):
+        if used > 200 or end is not None:
+            lo, hi = sorted((start, now if end is None else end))
+            drivers = {f"status:{s}" for p, t, _, s in rows if p == pid and s is not None and t is not None and lo < t < hi}
+            drivers |= {f"reason:{reason.lower()}" for p, a, b, reason in windows if p == pid and a < b and a < hi and b > lo and lo < hi}
+            outcomes.setdefault(kpi, []).append((used > 200, drivers))
+    want = {}
+    for kpi, of in outcomes.items():
+        known, breached = sorted(set().union(*(d for _, d in of))), sum(b for b, _ in of)
+        for k in range(1, len(known) + 1):
+            for some in combinations(known, k):
+                having = [b for b, d in of if d.issuperset(some)]
+                if sum(having) >= max(1, 0.3 * breached):
+                    rate = sum(having) / len(having)
+                    want[kpi, some] = (len(having), sum(having), pytest.approx(rate), pytest.approx(rate / (breached / len(of))))
+    found = jobs.breach_drivers(spark, folder, {name: 200 for name, _, _ in PAIRS}, 0.3).collect()
+    assert {(r.kpi, tuple(r.drivers)): (r.processes, r.breached, r.breach_rate, r.lift) for r in found} == want
+    assert len(found) == len(want) and max(len(some) for _, some in want) > 2
+
+
+def test_reopen_rate_equals_a_plain_count(spark, case):
+    folder, expected, _ = case
+    rows, number = log_rows(spark, folder)
+    valid, spans, want = valid_minutes(calendar_rows()), {}, {}
+    blocked = {}
+    for r in jobs.blocked_intervals(spark, folder).collect():
+        blocked.setdefault(r.process_id, set()).update(range(number(r.block_start), number(r.block_end)))
+    for pid, (first, _, _) in expected.items():
+        runs = []
+        for _, t, _, status in sorted((r for r in rows if r[0] == pid and r[1] is not None), key=sort_key):
+            if not runs or runs[-1][0] != status:
+                runs.append((status, t))
+        for kpi, start, end in PAIRS:
+            if first[start] is None or first[end] is None:
+                continue
+            a, b = sorted((first[start], first[end]))
+            spans[kpi] = spans.get(kpi, 0) + 1
+            for i, (status, t) in enumerate(runs):
+                if a <= t < b and status in [s for s, _ in runs[:i]]:
+                    until = min(b, runs[i + 1][1]) if i + 1 < len(runs) else b
+                    row = want.setdefault((kpi, status), [set(), 0, 0])
+                    row[0].add(pid)
+                    row[1] += 1
+                    row[2] += len(valid.intersection(range(t, until)) - blocked.get(pid, set())) * 60_000_000
+    found = jobs.kpi_span_reopen_rate(spark, folder).collect()
+    assert {(r.kpi, r.process_status): (r.spans, r.reopened, r.reopen_rate, r.returns, r.returned_us) for r in found} == {
+        (kpi, status): (spans[kpi], len(of), len(of) / spans[kpi], n, us) for (kpi, status), (of, n, us) in want.items()}
+
+
+def test_assembly_adds_interior_time_to_every_process(spark, case):
+    folder, expected, _ = case
+    rows, number = log_rows(spark, folder)
+    blocked = {}
+    for r in jobs.blocked_intervals(spark, folder).collect():
+        blocked.setdefault(r.process_id, set()).update(range(number(r.block_start), number(r.block_end)))
+    # Maximal stretches of valid minutes are the ranges; those that lie whole inside a span are its interior.
+    valid, ranges = sorted(valid_minutes(calendar_rows())), []
+    for m in valid:
+        if ranges and ranges[-1][1] == m and m % 1440:
+            ranges[-1][1] = m + 1
+        else:
+            ranges.append([m, m + 1])
+    holder = lambda t: next(((a, b) for a, b in ranges if a <= t < b), None)
+    for r in jobs.kpi_assembly_join(spark, folder).collect():
+        first = expected[r.process_id][0]
+        assert [number(r[m.lower()]) for m, _, _ in RULES] == [first[m] for m, _, _ in RULES]
+        for kpi, start, end in PAIRS:
+            us = None
+            if first[start] is not None and first[end] is not None:
+                lo, hi = sorted((first[start], first[end]))
+                inner = [(a, b) for a, b in ranges if a >= lo and b <= hi and (a, b) not in (holder(lo), holder(hi))]
+                us = sum(len(set(range(a, b)) - blocked.get(r.process_id, set())) for a, b in inner) * 60_000_000
+            assert r[f"{kpi}_interior_us"] == us
+    assert jobs.kpi_assembly_join(spark, folder).count() == len(expected)
+
+
 def test_dwell_percentiles_lie_within_their_error(spark, case):
     values = {}
     for r in jobs.status_dwell_time(spark, case[0]).collect():

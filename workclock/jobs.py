@@ -27,7 +27,7 @@ from workclock.operators import runs
 from workclock.operators.calendar import WorkingClock
 from workclock.operators.intervals import disjoint_pieces, merge_intervals, overlap_pairs
 from workclock.operators.net_time import merged_supplied_blocks, net_working_time
-from workclock.plans import backfill, conformance, inferred_calendar as inferred, kpis, loads, periods, reports, time_use
+from workclock.plans import backfill, breaches, conformance, inferred_calendar as inferred, kpis, loads, periods, reports, time_use
 from workclock.session import new_output_dir, path_exists
 from workclock.sources import calendar as cal_src
 from workclock.sources import event_log as ev_src
@@ -38,6 +38,7 @@ log_ = logging.getLogger(__name__)
 DEFAULT_ALLOWANCE_MINUTES = 480
 DEFAULT_THRESHOLD_MINUTES = 480
 DEFAULT_SUPPLIED_ALLOWANCE_MINUTES = 2400
+DEFAULT_DRIVER_SUPPORT = 0.05
 DEFAULT_CORRECTIONS = {dt.date(2025, 5, 2): [], dt.date(2025, 6, 14): [(9, 17)]}
 
 
@@ -684,6 +685,28 @@ def sla_compliance_weekly(spark: SparkSession, tables_dir: str, allowances: dict
                                          pairs, allowances)
 
 
+def breach_drivers(spark: SparkSession, tables_dir: str, allowances: dict[str, int] | None = None,
+                   support: float = DEFAULT_DRIVER_SUPPORT) -> DataFrame:
+    """Combinations of statuses and supplied block reasons that go with breached allowances (minutes per KPI)."""
+    rules, pairs = _config(spark, tables_dir)
+    log, allowances = _log(spark, tables_dir), {p.name: DEFAULT_ALLOWANCE_MINUTES for p in pairs} | (allowances or {})
+    running = reports.running_minutes(log, WorkingClock.build(_calendar(spark, tables_dir)), rules, pairs)
+    allowed = reduce(lambda rest, item: F.when(F.col("kpi") == item[0], item[1]).otherwise(rest), allowances.items(), F.lit(None))
+    lo, hi = F.least("start_at", "until"), F.greatest("start_at", "until")
+    judged = running.withColumn("breached", F.col("minutes") > allowed).where("breached or end_at is not null")
+    folder = new_output_dir(spark, "breach_outcomes")
+    judged.select("process_id", "kpi", epoch_us(lo).alias("lo_us"), epoch_us(hi).alias("hi_us"), "breached").write.parquet(folder)
+    outcomes = spark.read.schema("process_id string, kpi string, lo_us long, hi_us long, breached boolean").parquet(folder)
+    drivers = breaches.span_drivers(outcomes.drop("breached"), log, read_table(spark, tables_dir, "block_windows"))
+    return breaches.breach_drivers(outcomes, drivers, support)
+
+
+def kpi_span_reopen_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often processes return to a status they had left between a KPI's milestones, and the working time that costs."""
+    return breaches.kpi_span_reopen_rate(_spans(spark, tables_dir), runs.status_runs_us(_log(spark, tables_dir)),
+                                         WorkingClock.build(_calendar(spark, tables_dir)))
+
+
 def kpi_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of processes still on their way to each KPI's end milestone, by working minutes since its start."""
     rules, pairs = _config(spark, tables_dir)
