@@ -36,11 +36,17 @@ def breach_drivers(outcomes: DataFrame, drivers: DataFrame, support: float) -> D
     """
     spark = outcomes.sparkSession
     folder = new_output_dir(spark, "breach_drivers")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
     count = [F.count("*").alias("processes"), F.count(F.when(F.col("breached"), 1)).alias("breached")]
     totals = outcomes.groupBy("kpi").agg(*count).select(
         "kpi", (F.col("breached") / F.col("processes")).alias("rate"), F.greatest(F.lit(1.0), F.col("breached") * support - 1e-9).alias("least"))
+    totals = stored(totals, "totals")
     patterns = outcomes.join(drivers, ["process_id", "kpi"]).groupBy("kpi", "drivers").agg(*count).withColumnRenamed("drivers", "all")
-    grown = patterns.withColumn("drivers", F.array().cast("array<string>"))
+    grown = stored(patterns, "patterns").withColumn("drivers", F.array().cast("array<string>"))
     size = 0
     while True:
         last = F.element_at("drivers", -1) if size else F.lit(None).cast("string")
@@ -49,13 +55,10 @@ def breach_drivers(outcomes: DataFrame, drivers: DataFrame, support: float) -> D
         grown = grown.select("kpi", "all", "processes", "breached", "drivers", more).select(
             "kpi", "all", "processes", "breached", F.concat("drivers", F.array("driver")).alias("drivers"))
         sets = grown.groupBy("kpi", "drivers").agg(F.sum("processes").alias("processes"), F.sum("breached").alias("breached"))
-        sets = sets.join(totals, "kpi").where(F.col("breached") >= F.col("least"))
-        sets.write.parquet(f"{folder}/sets/size={size}")
-        sets = spark.read.schema(sets.schema).parquet(f"{folder}/sets/size={size}")
+        sets = stored(sets.join(totals, "kpi").where(F.col("breached") >= F.col("least")), f"sets/size={size}")
         if sets.isEmpty():
             break
-        grown.join(sets.select("kpi", "drivers"), ["kpi", "drivers"], "left_semi").write.parquet(f"{folder}/grown/size={size}")
-        grown = spark.read.schema(grown.schema).parquet(f"{folder}/grown/size={size}")
+        grown = stored(grown.join(sets.select("kpi", "drivers"), ["kpi", "drivers"], "left_semi"), f"grown/size={size}")
     rate = F.col("breached") / F.col("processes")
     return spark.read.schema(sets.schema).parquet(f"{folder}/sets").select(
         "kpi", "drivers", "processes", "breached", rate.alias("breach_rate"), (rate / F.col("rate")).alias("lift"))
