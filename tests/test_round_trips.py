@@ -25,6 +25,17 @@ def test_bucketed_write_round_trip(spark):
     assert "process_id" in described.get("Bucket Columns", "")
 
 
+def test_bucketed_files_follow_the_size_of_the_log(spark):
+    d = data_dir("sf0.001")
+    size = os.path.getsize(f"{d}/process_tracking.parquet")
+    files = {}
+    for share in (1, 20):
+        path = os.path.join(tempfile.mkdtemp(prefix="workclock-bucketed-"), "t")
+        jobs.key_bucketed_write(spark, d, buckets=2, file_bytes=size // share, path=path)
+        files[share] = len([f for f in os.listdir(path) if f.endswith(".parquet")])
+    assert files[1] <= 2 and 10 <= files[20] <= 22
+
+
 def test_latest_fact_is_a_row_of_the_latest_date(spark):
     d = data_dir("sf0.01")
     facts = jobs._facts(spark, d)

@@ -28,16 +28,17 @@ from workclock.operators.calendar import WorkingClock
 from workclock.operators.intervals import disjoint_pieces, merge_intervals, overlap_pairs
 from workclock.operators.net_time import merged_supplied_blocks, net_working_time
 from workclock.plans import backfill, breaches, conformance, inferred_calendar as inferred, kpis, loads, periods, reports, time_use
-from workclock.session import new_output_dir, path_exists
+from workclock.session import new_output_dir, path_exists, stored_bytes
 from workclock.sources import calendar as cal_src
 from workclock.sources import event_log as ev_src
-from workclock.sources.tables import read_table
+from workclock.sources.tables import read_table, table_path
 
 log_ = logging.getLogger(__name__)
 
 DEFAULT_ALLOWANCE_MINUTES = 480
 DEFAULT_THRESHOLD_MINUTES = 480
 DEFAULT_SUPPLIED_ALLOWANCE_MINUTES = 2400
+BUCKET_FILE_BYTES = 256 << 20
 DEFAULT_DRIVER_SUPPORT = 0.05
 DEFAULT_CORRECTIONS = {dt.date(2025, 5, 2): [], dt.date(2025, 6, 14): [(9, 17)]}
 
@@ -126,19 +127,20 @@ def event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev_src.event_dedup(_raw_log(spark, tables_dir))
 
 
-def key_bucketed_write(spark: SparkSession, tables_dir: str, buckets: int = 8, files_per_bucket: int = 4,
+def key_bucketed_write(spark: SparkSession, tables_dir: str, buckets: int = 8, file_bytes: int = BUCKET_FILE_BYTES,
                        table_name: str | None = None, path: str | None = None) -> DataFrame:
     """Store the log bucketed and sorted by process_id, then read the table back.
 
-    Rows are first dealt out by bucket and, within it, by event time into ``files_per_bucket`` parts, each written as one
-    file.  So the number of files doesn't grow with the number of tasks, and a hot process is written by several.
+    Rows are first dealt out by bucket and, within it, by event time into parts of about ``file_bytes``, each written as one
+    file by one task.  So the number of both follows the size of the log, and a hot process is written by several.
     """
+    files_per_bucket = max(1, -(-stored_bytes(spark, table_path(tables_dir, "process_tracking")) // (buckets * file_bytes)))
     path = path or new_output_dir(spark, "bucketed_log")
     table_name = table_name or "process_tracking_by_process_" + path.rstrip("/").rsplit("/", 1)[-1]
     bucket = F.pmod(F.hash("process_id"), F.lit(buckets))
     part = F.pmod(F.hash("event_datetime"), F.lit(files_per_bucket))
-    (_raw_log(spark, tables_dir).repartition(buckets * files_per_bucket, bucket, part).write.format("parquet").bucketBy(buckets, "process_id").sortBy("process_id")
-     .option("path", path).mode("overwrite").saveAsTable(table_name))
+    (_raw_log(spark, tables_dir).repartition(buckets * files_per_bucket, bucket, part)
+     .write.format("parquet").bucketBy(buckets, "process_id").sortBy("process_id").option("path", path).mode("overwrite").saveAsTable(table_name))
     return spark.table(table_name)
 
 
