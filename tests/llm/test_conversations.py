@@ -5,8 +5,6 @@ import heapq
 import random
 import re
 
-import pytest
-
 from workclock.llm.conversations import diagnosed_conversations, cheapest_repair, find_repairs, repair
 
 SCHEMA = "conv_id long, turn long, role string, text string"
