@@ -529,6 +529,14 @@ def incremental_kpi_refresh(spark: SparkSession, tables_dir: str, watermark: dt.
     return loads.read_run(spark, f"{state_dir}/facts", run)
 
 
+def _stored_changes(spark, before, after, pairs, out_dir):
+    """Store ``after``, and the KPI values in which it differs from ``before``, in the new folder ``out_dir``; return both."""
+    loads.append_facts(after, f"{out_dir}/recomputed")
+    after = loads.read_facts(spark, f"{out_dir}/recomputed")
+    reports.changed_kpis(before, after, [p.name for p in pairs]).write.parquet(f"{out_dir}/changes")
+    return after, spark.read.schema("process_id string, kpi string, minutes_before int, minutes_after int").parquet(f"{out_dir}/changes")
+
+
 def kpi_calendar_restatement(spark: SparkSession, tables_dir: str,
                              corrections: dict[dt.date, list[tuple[int, int]]] | None = None,
                              load_date: dt.date | None = None, target: str | None = None,
@@ -536,30 +544,55 @@ def kpi_calendar_restatement(spark: SparkSession, tables_dir: str,
     """KPI values that a corrected calendar changes, with the minutes before and after.
 
     ``corrections`` has each corrected date's new hour ranges, none for a closed day.  Only processes with a span over a
-    corrected date are computed anew.  The corrected calendar and the changes are stored under ``out_dir``; the changed
-    processes' rows are merged into the fact table, where a rerun leaves the same rows.
+    corrected date are computed anew.  The corrected calendar and the changes are stored in ``out_dir``, a new folder; the
+    changed processes' rows are merged into the fact table, where a rerun leaves the same rows.
     """
     corrections = DEFAULT_CORRECTIONS if corrections is None else corrections
     out_dir = out_dir or new_output_dir(spark, "kpi_calendar_restatement")
     rules, pairs = _config(spark, tables_dir)
     calendar, log = _calendar(spark, tables_dir), _log(spark, tables_dir)
-    cal.corrected(calendar, corrections).write.mode("overwrite").parquet(f"{out_dir}/valid_ranges.parquet")
+    cal.corrected(calendar, corrections).write.parquet(table_path(out_dir, "valid_ranges"))
     new_calendar = _calendar(spark, out_dir)
     meets = [(F.col("a").cast("date") <= F.lit(day)) & (F.col("b").cast("date") >= F.lit(day)) for day in corrections]
     touched = _spans(spark, tables_dir).where(reduce(or_, meets, F.lit(False))).select("process_id").distinct()
     history = log.join(touched, "process_id", "left_semi")
     load_date = load_date or _today()
     before, after = [kpis.process_kpis(history, c, rules, pairs, load_date) for c in (calendar, new_calendar)]
-    loads.append_facts(after, f"{out_dir}/recomputed")
-    after = loads.read_facts(spark, f"{out_dir}/recomputed")
-    reports.changed_kpis(before, after, [p.name for p in pairs]).write.mode("overwrite").parquet(f"{out_dir}/changes")
-    changes = spark.read.schema("process_id string, kpi string, minutes_before int, minutes_after int").parquet(f"{out_dir}/changes")
+    after, changes = _stored_changes(spark, before, after, pairs, out_dir)
     target = _seeded_fact_table(spark, tables_dir, target)
     restated = after.join(changes.select("process_id").distinct(), "process_id", "left_semi")
     loads.publish(loads.upserted(loads.read_facts(spark, target), restated), target)
     return changes
 
 
+def kpi_spelling_restatement(spark: SparkSession, tables_dir: str, load_date: dt.date | None = None,
+                             target: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """KPI values that misspelt log rows had kept wrong, with the minutes before and after.
+
+    Spellings that differ only in case or outer white space are mended (``mended_spellings``), and only processes with such
+    rows are computed anew.  ``minutes_before`` is NULL for a process that the log holds only under misspelt ids.  The mended
+    log and the changes are stored in ``out_dir``, a new folder.  The changed processes' rows are merged into the fact table.
+    Facts under misspelt ids leave it, and their processes get a row under the right id if the log has them.  A rerun leaves
+    the same rows.
+    """
+    out_dir = out_dir or new_output_dir(spark, "kpi_spelling_restatement")
+    rules, pairs = _config(spark, tables_dir)
+    ev_src.mended_spellings(_raw_log(spark, tables_dir)).write.parquet(table_path(out_dir, "process_tracking"))
+    target = _seeded_fact_table(spark, tables_dir, target)
+    right_id = ev_src.without_outer_space("process_id")
+    facts = loads.read_facts(spark, target).withColumn("misspelt", ~F.col("process_id").eqNullSafe(right_id))
+    renamed = facts.where("misspelt").select(right_id.alias("process_id"))
+    mended = spark.read.parquet(table_path(out_dir, "process_tracking")).where("mended").select("process_id")
+    touched = mended.union(renamed).distinct()
+    clock, load_date = WorkingClock.build(_calendar(spark, tables_dir)), load_date or _today()
+    before, after = [kpis.process_kpis(_log(spark, folder).join(touched, "process_id", "left_semi"), None, rules, pairs, load_date,
+                                       clock=clock) for folder in (tables_dir, out_dir)]
+    after, changes = _stored_changes(spark, before, after, pairs, out_dir)
+    restated = after.join(changes.select("process_id").union(renamed).distinct(), "process_id", "left_semi")
+    loads.publish(loads.upserted(facts.where("not misspelt").drop("misspelt"), restated), target)
+    return changes
+
+
 def kpi_backfill_by_load_date(spark: SparkSession, tables_dir: str, dates: list[dt.date] | None = None,
                               target: str | None = None) -> DataFrame:
     """KPIs as the log stood at each past load date, each date its own partition.

@@ -416,10 +416,10 @@ def kpi_load_diff(facts: DataFrame, kpi_columns: list[str], d1: dt.date, d2: dt.
 
 
 def changed_kpis(before: DataFrame, after: DataFrame, kpi_columns: list[str]) -> DataFrame:
-    """KPI values that differ between two computations over the same processes."""
+    """KPI values of ``after`` that differ from ``before``, where a process that is missing has none."""
     was = kpi_long(before.select("process_id", *kpi_columns), kpi_columns, "minutes_before")
     now = kpi_long(after.select("process_id", *kpi_columns), kpi_columns, "minutes_after")
-    return was.join(now, ["process_id", "kpi"]).where("NOT minutes_before <=> minutes_after")
+    return was.join(now, ["process_id", "kpi"], "right").where("NOT minutes_before <=> minutes_after")
 
 
 def kpi_recompute_reconcile(facts: DataFrame, fresh: DataFrame, kpi_columns: list[str]) -> DataFrame:
