@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from workclock.llm.mixing import mix, text_quality
+from workclock.llm.mixing import KEY_RANGES, key_range, mix, text_quality
 
 
 def dealt(sizes, weights=(3, 1, 2), share=1.5, most=2.0):
@@ -55,6 +55,16 @@ def test_texts_of_symbols_have_the_least_weight(documents):
     assert [r[0] for r in rows.select(text_quality(F.col("text"))).collect()] == [1, 0.1, 0.1, 0.1]
 
 
+@pytest.mark.parametrize("weight", [0.1, 0.15, 0.39, 1.0])
+def test_ranges_of_keys_are_even_for_any_weight(spark, weight):
+    n = 400_000
+    keys = spark.range(n).select((-F.log((F.col("id") + 0.5) / n) / weight).alias("key"))
+    ranges = keys.groupBy(key_range(F.col("key")).alias("range")).agg(F.count("*").alias("n"), F.min("key").alias("a"), F.max("key").alias("b"))
+    rows = ranges.orderBy("range").collect()
+    assert max(r.n for r in rows) <= 8 * n / KEY_RANGES + 2
+    assert all(x.b <= y.a for x, y in zip(rows, rows[1:]))
+
+
 def test_odd_tables(documents):
     assert mix(documents([])).count() == 0
     assert [r.taken for r in mix(documents([(1, None), (2, ""), (None, " ")])).collect()] == [0, 0, 0]

@@ -19,7 +19,9 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST = 2.0
 #: Ranges of keys into which each source is cut, so that no task has to order a whole source.
-KEY_RANGES = 2048
+KEY_RANGES = 8192
+#: Weights whose keys the ranges are made for.  Each weight from 0.1 to 1 lies within twice one of them.
+RANGE_WEIGHTS = (0.1, 0.2, 0.4, 0.8)
 
 
 def text_quality(text: Column) -> Column:
@@ -29,6 +31,17 @@ def text_quality(text: Column) -> Column:
     return F.greatest(F.lit(0.1), F.pow(F.greatest(F.lit(0.0), 1 - 2 * odd / F.greatest(F.length(whole), F.lit(1))), F.lit(2.0)))
 
 
+def key_range(key: Column) -> Column:
+    """The number of the range that a key falls into; it grows with the key.
+
+    Ranges hold equal shares of the keys of documents whose weights are dealt evenly over ``RANGE_WEIGHTS``.  Keys of any
+    weight from 0.1 to 1 are at most eight times as frequent anywhere, so whatever the weights of a source, no range is
+    expected to hold more than 8 / ``KEY_RANGES`` of its documents.
+    """
+    below = sum((1 - F.exp(-key * w) for w in RANGE_WEIGHTS), F.lit(0.0)) / len(RANGE_WEIGHTS)
+    return F.floor(KEY_RANGES * below).cast("int")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
                    most: float = MOST) -> DataFrame:
     """Targets of sources (``source``, ``source_size``): ``share`` of all words, dealt by weight.
@@ -63,8 +76,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
     rows = stored(docs.select(
         F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), F.size(words(F.col(text))).cast("long").alias("size"),
         (-F.log(chance) / quality(F.col(text))).alias("key")), "mix")
-    # Grows with the key, and so cuts a source into ranges that follow each other.
-    rows = rows.withColumn("range", F.floor(KEY_RANGES * (F.lit(1.0) - F.exp(-F.col("key") / 2))).cast("int"))
+    rows = rows.withColumn("range", key_range(F.col("key")))
     ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     in_order = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.withColumn("before", F.coalesce(F.sum("range_size").over(in_order), F.lit(0)))
