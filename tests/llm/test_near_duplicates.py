@@ -67,6 +67,17 @@ def test_links_connect_what_all_pairs_connect(spark, block):
     assert {n: named.get(n, n) for n in want} == want
 
 
+def test_components_of_nodes_with_many_links(spark):
+    rng = random.Random(3)
+    # Hubs above, below and among their neighbours, and a path from one to the next.
+    links = [(hub, n) for hub, near in ((5000, range(1000, 3000)), (1, range(3000, 4500)), (6500, range(6000, 7000))) for n in near if n != hub]
+    links += [(4400, 8001), (8001, 8000), (8000, 2000)] + [(n, n + 1) for n in range(9000, 9040)]
+    rng.shuffle(links)
+    nodes = {n for link in links for n in link}
+    found = [tuple(r) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()]
+    assert len(found) == len(nodes) and dict(found) == groups(nodes, links)
+
+
 def test_copies_nulls_and_repeated_rows(documents):
     text = " ".join(f"w{i}" for i in range(300))
     rows = [(5, text), (3, text), (3, text), (7, text.upper()), (8, "else"), (None, text), (None, "only here"), (9, None), (4, "")]

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workclock.llm.components import connected_components
+from workclock.llm.hot_keys import join_counted
 from workclock.llm.texts import lower_words, read, stored
 
 SHINGLE = 4
@@ -228,13 +229,15 @@ def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int
         return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
 
     marked = stored(docs.select(F.col(doc_id).alias("doc_id"), simhash(text).alias("print")), "fingerprints")
-    prints = marked.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(link_fingerprints(prints, max_bits))
-    named = prints.join(groups, prints["print"] == groups["node"], "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    of_print = named.join(smallest, "component").select("print", "component_id")
-    return marked.join(of_print, "print").select(
+    total = marked.count()
+    prints = marked.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    groups = connected_components(link_fingerprints(prints, max_bits)).withColumnRenamed("node", "print")
+    linked = stored(prints.drop("n").join(groups, "print"), "linked-fingerprints")
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n"))
+    named = join_counted(linked, smallest, "component", total).select("print", "component_id")
+    of_print = stored(prints.join(named, "print", "left").select(
+        "print", F.coalesce("component_id", "first_id").alias("component_id"), "n"), "named-fingerprints")
+    return join_counted(marked, of_print, "print", total).select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
