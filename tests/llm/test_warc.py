@@ -30,6 +30,22 @@ def test_round_trip(spark):
     assert {page[r.capture]: page[r.response.refers_to] for r in found if r.response.type == "revisit"} == {1: 3, 2: 3}
 
 
+def test_payloads_and_heads_are_read_back(spark):
+    found = captured(spark, PAGES)
+    page = {r.capture: int(r.metadata.block.split(": ")[1]) for r in found}
+    html = {p: (h or "").encode() for p, _, h in PAGES}
+    for r in found:
+        assert r.response.payload == (None if r.response.type == "revisit" else html[page[r.capture]])
+        assert r.response.http_head.startswith("HTTP/1.1 200 OK\r\nContent-Type: text/html") and r.response.date
+
+
+def test_records_of_other_kinds_keep_their_bytes():
+    # Made up for the test: an image kept as a resource, and a response without an HTTP head.
+    record = "WARC/1.1\r\nWARC-Type: {}\r\nContent-Length: 3\r\n\r\n"
+    archive = b"".join(record.format(kind).encode() + b"\xff\x00\n\r\n\r\n" for kind in ("resource", "response"))
+    assert [(r[1], r[5], r[-1]) for r in parse(io.BytesIO(archive))] == [("resource", 3, b"\xff\x00\n"), ("response", 3, b"\xff\x00\n")]
+
+
 def test_every_row_has_its_capture(spark, tmp_path):
     rows = [(1, "u", LONG), (1, "u", LONG), (1, "v", LONG), (None, "u", LONG), (None, None, None), (None, None, None), (2, "u", "short"),
             (2, "u", "short"), (None, "u", LONG * 2), (None, "u", LONG * 2)]

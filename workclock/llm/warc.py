@@ -5,17 +5,16 @@ in ``WARC-Concurrent-To``.  A response whose payload was already archived is a `
 record holding the payload.
 
 Records are text in UTF-8 that ends with two line ends, so Spark's text writer makes the archives with these as its
-line separator.  Reading follows each record's ``Content-Length``, since payloads may hold anything.
+line line separator.  Reading follows each record's ``Content-Length``, since payloads may hold anything, and gives back whole
+records: what was sent and received, with its headers.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import gzip
-import hashlib
 import io
 from collections.abc import Iterator
-from itertools import batched
 from typing import BinaryIO
 
 import pandas as pd
@@ -29,10 +28,12 @@ from workclock.session import new_output_dir
 LEAST_REVISIT = 1000
 #: Records of an archive file.  A task reads a file record by record, but holds it compressed.
 FILE_RECORDS = 5_000
+#: Records, and bytes of payload, that a task hands on at once.
+BATCH_RECORDS, BATCH_BYTES = 1000, 16 << 20
 
 _END = "\r\n"
 _RECORD = ("id string, type string, concurrent_to string, refers_to string, target_uri string, payload_bytes long, "
-           "payload_digest string, block string")
+           "payload_digest string, block string, date string, http_head string, payload binary")
 
 
 def _record_id(kind: str, *parts: Column) -> Column:
@@ -102,39 +103,52 @@ def _fields(lines: bytes) -> dict[str, str]:
 def parse(archive: BinaryIO) -> Iterator[tuple]:
     """The records of an uncompressed WARC file, as ``_RECORD`` has them, held one at a time.
 
-    The length and digest of a response's payload are taken from the payload itself, those of a revisit from what its
-    headers say of the payload it stands for.  Only requests and metadata keep their block.
+    A response is parted into its HTTP head and its payload, in bytes as it was received.  A revisit has a head alone; the
+    length of the payload it stands for is what that says.  Digests are those that the records name.  Requests, metadata and
+    notes on the archive have their block as text; the block of any other record is its payload.
     """
     while first := archive.readline():
         head = _fields(first + b"".join(iter(archive.readline, b"\r\n")))
-        size = int(head.get("content-length", 0))
-        block = archive.read(size)
+        block = archive.read(int(head.get("content-length", 0)))
         archive.read(4)  # the line ends that close the record
-        kind, n, digest, kept = head.get("warc-type"), None, None, None
-        if kind in ("response", "revisit"):
-            split = block.find(b"\r\n\r\n") + 4
-            if kind == "response":
-                n, digest = size - split, hashlib.sha1(memoryview(block)[split:]).hexdigest()
-            else:
-                n = int(_fields(block[:split]).get("content-length", 0))
-                digest = head.get("warc-payload-digest", "").rpartition(":")[2]
-        else:
-            kept = block.decode("utf-8", "replace")
+        kind, n, text, http_head, payload = head.get("warc-type"), None, None, None, None
+        if kind in ("request", "metadata", "warcinfo"):
+            text = block.decode("utf-8", "replace")
+        elif kind in ("response", "revisit") and (split := block.find(b"\r\n\r\n")) >= 0:
+            http_head = block[:split].decode("utf-8", "replace")
+            payload = block[split + 4:] if kind == "response" else None
+            n = int(_fields(block[:split]).get("content-length", 0)) if kind == "revisit" else None
+        elif kind != "revisit":
+            payload = block
         yield (head.get("warc-record-id"), kind, head.get("warc-concurrent-to"), head.get("warc-refers-to"),
-               head.get("warc-target-uri"), n, digest, kept)
+               head.get("warc-target-uri"), n if payload is None else len(payload),
+               head.get("warc-payload-digest", "").rpartition(":")[2] or None, text, head.get("warc-date"), http_head, payload)
+
+
+def _in_batches(records: Iterator[tuple]) -> Iterator[list[tuple]]:
+    some, size = [], 0
+    for record in records:
+        some.append(record)
+        size += len(record[-1] or b"")
+        if len(some) == BATCH_RECORDS or size >= BATCH_BYTES:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the gzipped WARC files under ``path``."""
+    """One row per record of the gzipped WARC files under ``path``; the digest of a payload is taken from its bytes."""
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [f.split()[0] for f in _RECORD.split(", ")]
         for batch in batches:
             for content in batch["content"]:
-                for some in batched(parse(gzip.open(io.BytesIO(content))), 1000):
+                for some in _in_batches(parse(gzip.open(io.BytesIO(content)))):
                     yield pd.DataFrame(some, columns=names).astype({"payload_bytes": "Int64"})
 
-    return spark.read.format("binaryFile").load(path).select("content").mapInPandas(records, _RECORD)
+    found = spark.read.format("binaryFile").load(path).select("content").mapInPandas(records, _RECORD)
+    return found.withColumn("payload_digest", F.coalesce(F.sha1("payload"), "payload_digest"))
 
 
 def assemble(records: DataFrame) -> DataFrame:
@@ -142,10 +156,12 @@ def assemble(records: DataFrame) -> DataFrame:
 
     Request and metadata meet the record that they are concurrent to under its id.  A capture without one of them has
     NULL there, and of several records of a kind the one with the smallest id counts.  Records that are concurrent to
-    nothing in the archive are left out.
+    nothing in the archive are left out.  Dates, HTTP heads and payloads are nested too where ``records`` has them; the payload
+    of a revisit is with the capture that it refers to.
     """
+    whole = [c for c in ("date", "http_head", "payload") if c in records.columns]
     archived = F.col("type").isin("response", "revisit")
-    nested = {"response": (archived, F.struct("id", "type", "refers_to", "target_uri", "payload_bytes", "payload_digest"))}
+    nested = {"response": (archived, F.struct("id", "type", "refers_to", "target_uri", "payload_bytes", "payload_digest", *whole))}
     nested |= {kind: (F.col("type") == kind, F.struct("id", "target_uri", "block")) for kind in ("request", "metadata")}
     return (records.groupBy(F.when(archived, F.col("id")).otherwise(F.col("concurrent_to")).alias("capture"))
             .agg(*[F.min_by(F.when(of, record), F.when(of, F.col("id"))).alias(kind) for kind, (of, record) in nested.items()])
@@ -153,12 +169,18 @@ def assemble(records: DataFrame) -> DataFrame:
 
 
 def archived_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive all pages, read the archives back, and return one row per page with what was archived for it."""
+    """Archive all pages, read the archives back, and return one row per page with what was archived for it.
+
+    Length and digest are those of the payload that the archive holds, for a revisit in the record that it refers to.
+    """
     path = new_output_dir(spark, "warc")
     write_archive(read(spark, tables_dir, "pages").select("page_id", "url", "html"), path)
-    captures = stored(assemble(read_records(spark, path)).withColumn(
+    # Payloads have been measured by now, so they needn't move with their captures.
+    captures = stored(assemble(read_records(spark, path).drop("payload")).withColumn(
         "page_id", F.nullif(F.regexp_extract("metadata.block", r"^page-id: (-?\d+)", 1), F.lit("")).cast("long")), "captures")
-    holders = captures.where("response.type = 'response'").select(F.col("capture").alias("holder"), F.col("page_id").alias("holder_page"))
+    holders = captures.where("response.type = 'response'").select(
+        F.col("capture").alias("holder"), F.col("page_id").alias("holder_page"), F.col("response").alias("held"))
+    whole = lambda name: F.coalesce(f"held.{name}", f"response.{name}").alias(name)
     return (captures.join(holders, captures.response.refers_to == holders.holder, "left")
-            .select("page_id", "response.payload_bytes", "response.payload_digest", F.col("response.type").alias("record_type"),
-                    F.col("holder_page").alias("refers_to"), "capture", "request", "metadata"))
+            .select("page_id", whole("payload_bytes"), whole("payload_digest"), F.col("response.type").alias("record_type"),
+                    F.col("holder_page").alias("refers_to"), "capture", "request", "metadata", "response.date", "response.http_head"))
