@@ -90,8 +90,17 @@ def prefix_within_process(df: DataFrame, order_cols: list[str], value: F.Column,
             .drop(b, v, "_px_local", "_px_offset"))
 
 
-def rank_within_process(df: DataFrame, order_col: str, out: str, split_us: int = SPLIT_US,
-                        time_col: str | None = None) -> DataFrame:
-    """Number rows 1, 2, ... per ``process_id`` in ``order_col`` order (see ``prefix_within_process``)."""
-    ranked = prefix_within_process(df, [order_col], F.lit(1), out, time_col or order_col, split_us)
-    return ranked.withColumn(out, F.col(out).cast("int"))
+def rank_within_process(df: DataFrame, order_cols: list[str], out: str, split_us: int = SPLIT_US) -> DataFrame:
+    """Number rows 1, 2, ... per ``process_id`` in ``order_cols`` order; the first of these is a time (epoch microseconds).
+
+    Each bucket's number of rows is its last rank.  If ``df`` has no other columns, ranks and numbers of rows come from the
+    same shuffled rows, and what is behind ``df`` runs once.
+    """
+    b = "_px_bucket"
+    rank = F.row_number().over(Window.partitionBy("process_id", b).orderBy(*order_cols))
+    ranked = dealt_by_bucket(df.withColumn(b, floor_div(order_cols[0], split_us)), b).withColumn("_px_rank", rank)
+    before = F.sum("_px_rows").over(Window.partitionBy("process_id").orderBy(b).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (ranked.groupBy("process_id", b).agg(F.max("_px_rank").alias("_px_rows"))
+               .select("process_id", b, F.coalesce(before, F.lit(0)).alias("_px_offset")))
+    return (ranked.join(offsets, ["process_id", b]).withColumn(out, (F.col("_px_offset") + F.col("_px_rank")).cast("int"))
+            .drop(b, "_px_rank", "_px_offset"))

@@ -11,7 +11,8 @@ splits them.
 Runs are built with the two-level scan of :mod:`workclock.operators.ordered`:
 pieces of runs inside each process-bucket, then a level-2 window over the
 first and last piece of each bucket that joins pieces continuing across a
-bucket edge.
+bucket edge.  All pieces go through that step together, the complete ones in
+window partitions of their own, so the log is ordered once.
 """
 
 from __future__ import annotations
@@ -45,9 +46,8 @@ def run_pieces(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
               .withColumn("_bucket_last", ~has_next)
               .withColumn("_next_t", F.lead("t_us").over(w))
               .withColumn("local_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    return (marked.groupBy("process_id", "bucket", "local_run")
-            .agg(F.min("process_status").alias("process_status"),
-                 F.min("t_us").alias("first_us"),
+    return (marked.groupBy("process_id", "bucket", "local_run", "process_status")
+            .agg(F.min("t_us").alias("first_us"),
                  F.max("t_us").alias("last_us"),
                  F.count("*").alias("events"),
                  F.max(F.when(F.col("_piece_last"), F.col("_next_t"))).alias("next_us"),
@@ -55,35 +55,60 @@ def run_pieces(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
             .withColumn("is_first", F.col("local_run") == 1))
 
 
-def runs_us(log: DataFrame, split_us: int = SPLIT_US, numbered: bool = False) -> DataFrame:
+def runs_us(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
     """Runs per process with epoch-microsecond bounds.
 
     Columns: process_id, process_status, start_us (first event), last_us (last
-    event), end_us (first event after the run, NULL for the last run), events,
-    and with ``numbered`` also run_no (1, 2, ... in event order).
+    event), end_us (first event after the run, NULL for the last run), events.
 
     Pieces inside a bucket are complete runs; the first and last piece of each
     bucket are stitched to their neighbours by a level-2 window over at most
-    two rows per bucket, so no per-process task is needed.  The same window
-    counts the runs that start in earlier buckets, which numbers the runs; only
-    the inner pieces then need that count, by a join with one row per bucket.
+    two rows per bucket, so no per-process task is needed.
     """
-    return joined_pieces(run_pieces(log, split_us), numbered)
+    return joined_pieces(run_pieces(log, split_us))
 
 
-def joined_pieces(pieces: DataFrame, numbered: bool = False) -> DataFrame:
+def pieces_of_status(pieces: DataFrame, status: str) -> DataFrame:
+    """The pieces that ``joined_pieces`` needs for all runs of one status: its own, and those at bucket edges."""
+    return pieces.filter(F.col("is_first") | F.col("is_last") | (F.col("process_status") == F.lit(status)))
+
+
+def _stitched(pieces: DataFrame, w: Window) -> DataFrame:
+    """Pieces with the number of their run in the window ``w``, and the time of the event after that run at its last piece."""
+    cont = (F.col("is_first") & F.lag(F.lit(1)).over(w).isNotNull()
+            & F.col("process_status").eqNullSafe(F.lag("process_status").over(w))).cast("int")
+    goes_on = F.coalesce(F.lead("_cont").over(w) == 1, F.lit(False))
+    return (pieces.withColumn("_cont", cont)
+            .withColumn("_following", F.lead("first_us").over(w))
+            .withColumn("_edge_run", F.sum(1 - F.col("_cont")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_next", F.coalesce("next_us", F.when(F.col("is_last") & ~goes_on, F.col("_following")))))
+
+
+def _merged(stitched: DataFrame, key: list[str], *more: F.Column) -> DataFrame:
+    return (stitched.groupBy("process_id", *key, "_edge_run", "process_status")
+            .agg(F.min("first_us").alias("start_us"),
+                 F.max("last_us").alias("last_us"),
+                 F.max("_next").alias("end_us"),
+                 F.sum("events").cast("int").alias("events"), *more)
+            .drop(*key, "_edge_run"))
+
+
+def joined_pieces(pieces: DataFrame) -> DataFrame:
     """``runs_us`` from the pieces of all buckets."""
-    cols = ["process_id", "process_status", "start_us", "last_us", "end_us", "events"]
-    if numbered:
-        cols.append("run_no")
-    edges = pieces.filter(F.col("is_first") | F.col("is_last"))
+    complete_in = F.when(~F.col("is_first") & ~F.col("is_last"), F.col("bucket"))
+    w2 = Window.partitionBy("process_id", "_complete_in").orderBy("bucket", "local_run")
+    return _merged(_stitched(pieces.withColumn("_complete_in", complete_in), w2), ["_complete_in"])
+
+
+def status_runs_us(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
+    """``runs_us`` numbered 1, 2, ... per process in event order (``run_no``).
+
+    The level-2 window counts the runs that start in earlier buckets.  Only the
+    inner pieces then need that count, by a join with one row per bucket.
+    """
+    pieces = run_pieces(log, split_us)
     w2 = Window.partitionBy("process_id").orderBy("bucket", "local_run")
-    cont = (F.col("is_first") & F.lag(F.lit(1)).over(w2).isNotNull()
-            & F.col("process_status").eqNullSafe(F.lag("process_status").over(w2))).cast("int")
-    stitched = (edges.withColumn("_cont", cont)
-                .withColumn("_following", F.lead("first_us").over(w2))
-                .withColumn("_edge_run", F.sum(1 - F.col("_cont")).over(w2.rowsBetween(Window.unboundedPreceding, 0)))
-                .withColumn("_next", F.coalesce("next_us", F.when(F.col("is_last"), F.col("_following")))))
+    stitched = _stitched(pieces.filter(F.col("is_first") | F.col("is_last")), w2)
     # Runs starting in a bucket = its pieces less one if the first continues the previous bucket.
     bucket_cont = F.when(F.col("is_first"), F.col("_cont")).otherwise(F.lag("_cont").over(w2))
     starts_here = F.when(F.col("is_last"), F.col("local_run") - bucket_cont).otherwise(F.lit(0))
@@ -91,27 +116,13 @@ def joined_pieces(pieces: DataFrame, numbered: bool = False) -> DataFrame:
                 .withColumn("_starts", starts_here)
                 .withColumn("_before", F.coalesce(F.sum("_starts").over(
                     w2.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    merged = (stitched.groupBy("process_id", "_edge_run")
-              .agg(F.min("process_status").alias("process_status"),
-                   F.min("first_us").alias("start_us"),
-                   F.max("last_us").alias("last_us"),
-                   F.max_by("_next", F.struct("bucket", "local_run")).alias("end_us"),
-                   F.sum("events").cast("int").alias("events"),
-                   F.min(F.col("_before") + F.col("local_run") - F.col("_bucket_cont")).cast("int").alias("run_no")))
-    inner = pieces.filter(~F.col("is_first") & ~F.col("is_last"))
-    if numbered:
-        offsets = stitched.filter(F.col("is_first")).select(
-            "process_id", "bucket", F.col("_before"), F.col("_bucket_cont"))
-        inner = (inner.join(offsets, ["process_id", "bucket"])
-                 .withColumn("run_no", (F.col("_before") + F.col("local_run") - F.col("_bucket_cont")).cast("int")))
-    inner = (inner.withColumnRenamed("first_us", "start_us").withColumnRenamed("next_us", "end_us")
-             .withColumn("events", F.col("events").cast("int")))
-    return inner.select(*cols).unionByName(merged.select(*cols))
-
-
-def status_runs_us(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
-    """``runs_us`` numbered 1, 2, ... per process in event order (``run_no``)."""
-    return runs_us(log, split_us, numbered=True)
+    run_no = (F.col("_before") + F.col("local_run") - F.col("_bucket_cont")).cast("int")
+    merged = _merged(stitched, [], F.min(run_no).alias("run_no"))
+    offsets = stitched.filter(F.col("is_first")).select("process_id", "bucket", "_before", "_bucket_cont")
+    inner = (pieces.filter(~F.col("is_first") & ~F.col("is_last")).join(offsets, ["process_id", "bucket"])
+             .withColumn("run_no", run_no).withColumn("events", F.col("events").cast("int"))
+             .withColumnsRenamed({"first_us": "start_us", "next_us": "end_us"}))
+    return inner.select(*merged.columns).unionByName(merged)
 
 
 def status_runs(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
@@ -127,7 +138,7 @@ def status_runs(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
 def blocked_intervals_us(log: DataFrame, block_status: str = BLOCK_STATUS,
                          split_us: int = SPLIT_US) -> DataFrame:
     """Blocked periods as (process_id, bs_us, be_us)."""
-    return blocked_runs_us(runs_us(log, split_us), block_status)
+    return blocked_runs_us(_block_runs(log, block_status, split_us), block_status)
 
 
 def blocked_runs_us(runs: DataFrame, block_status: str = BLOCK_STATUS) -> DataFrame:
@@ -151,7 +162,7 @@ def block_times(blocks: DataFrame) -> DataFrame:
 
 
 def _block_runs(log: DataFrame, block_status: str, split_us: int) -> DataFrame:
-    runs = runs_us(log, split_us)
+    runs = joined_pieces(pieces_of_status(run_pieces(log, split_us), block_status))
     return runs.filter(F.col("process_status") == F.lit(block_status))
 
 
@@ -167,33 +178,28 @@ def block_ends(log: DataFrame, block_status: str = BLOCK_STATUS, split_us: int =
             .select("process_id", from_epoch_us(F.col("last_us")).alias("be")))
 
 
-def _numbered_boundaries(log: DataFrame, block_status: str, split_us: int) -> tuple[DataFrame, DataFrame]:
-    runs = _block_runs(log, block_status, split_us)
-    starts = rank_within_process(runs.select("process_id", F.col("start_us").alias("at_us")),
-                                 "at_us", "block_no", split_us)
-    ends = rank_within_process(runs.filter(F.col("end_us").isNotNull())
-                               .select("process_id", F.col("last_us").alias("at_us")),
-                               "at_us", "block_no", split_us)
-    return starts, ends
+def _numbered_block_runs(log: DataFrame, block_status: str, split_us: int) -> DataFrame:
+    """Blocked runs (process_id, bs, be) with their number ``block_no`` per process; ``be`` is NULL if no event follows.
+
+    Runs of one process neither overlap nor share a time, and only its last can lack an end.  So the n-th start and the n-th
+    end are those of the n-th run.
+    """
+    be = F.when(F.col("end_us").isNotNull(), F.col("last_us"))
+    runs = _block_runs(log, block_status, split_us).select("process_id", F.col("start_us").alias("bs_us"), be.alias("be_us"))
+    return rank_within_process(runs, ["bs_us", "be_us"], "block_no", split_us).select(
+        "process_id", "block_no", from_epoch_us(F.col("bs_us")).alias("bs"), from_epoch_us(F.col("be_us")).alias("be"))
 
 
 def block_ordinals(log: DataFrame, block_status: str = BLOCK_STATUS, split_us: int = SPLIT_US) -> DataFrame:
     """Block starts and ends numbered 1, 2, ... per process and kind."""
-    starts, ends = _numbered_boundaries(log, block_status, split_us)
-    def shape(df, kind):
-        return df.select("process_id", F.lit(kind).alias("boundary"),
-                         from_epoch_us(F.col("at_us")).alias("at"), "block_no")
-    return shape(starts, "start").unionByName(shape(ends, "end"))
+    boundaries = F.array(*[F.struct(F.lit(kind).alias("boundary"), F.col(at).alias("at")) for kind, at in (("start", "bs"), ("end", "be"))])
+    return (_numbered_block_runs(log, block_status, split_us).select("process_id", "block_no", F.inline(boundaries))
+            .where("at is not null").select("process_id", "boundary", "at", "block_no"))
 
 
 def block_pairing(log: DataFrame, block_status: str = BLOCK_STATUS, split_us: int = SPLIT_US) -> DataFrame:
     """The n-th block start paired with the n-th block end (NULL if none)."""
-    starts, ends = _numbered_boundaries(log, block_status, split_us)
-    s = starts.select("process_id", "block_no", F.col("at_us").alias("bs_us"))
-    e = ends.select("process_id", "block_no", F.col("at_us").alias("be_us"))
-    return (s.join(e, ["process_id", "block_no"], "left")
-            .select("process_id", "block_no",
-                    from_epoch_us(F.col("bs_us")).alias("bs"), from_epoch_us(F.col("be_us")).alias("be")))
+    return _numbered_block_runs(log, block_status, split_us)
 
 
 def positive_block_filter(pairs: DataFrame) -> DataFrame:
