@@ -4,6 +4,7 @@ import datetime as dt
 
 from workclock import jobs, schemas
 from workclock.operators import runs
+from workclock.plans import reports
 
 from table_data import data_dir
 
@@ -38,3 +39,10 @@ def test_blocks_are_numbered_across_days(spark, tmp_path):
     assert found == ({("start", i + 1): at(902 * i) for i in range(5)} | {("end", i + 1): at(902 * i + 899) for i in range(4)})
     assert [(r.block_no, r.bs, r.be) for r in jobs.block_pairing(spark, d).where("block_no > 3").orderBy("block_no").collect()] == [
         (4, at(2706), at(3605)), (5, at(3608), None)]
+
+
+def test_survival_sums_run_on(spark, capsys):
+    running = spark.createDataFrame([("k", 5, None), ("k", 7, 1), ("k", 9, 1)], "kpi string, minutes int, end_at int")
+    found = reports.kpi_survival(running)
+    assert "unboundedfollowing" not in plan(found, capsys).lower()
+    assert sorted((r.minutes, r.at_risk) for r in found.collect()) == [(7, 2), (9, 1)]

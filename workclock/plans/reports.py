@@ -128,7 +128,8 @@ def kpi_survival(running: DataFrame) -> DataFrame:
     """
     minutes = F.greatest("minutes", F.lit(0))
     counts = running.groupBy("kpi", minutes.alias("minutes")).agg(F.count("*").alias("ended"), F.count("end_at").alias("finished"))
-    longer = Window.partitionBy("kpi").orderBy("minutes").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # From the longest down, as a running sum; a frame that ends with the partition is summed anew for every row.
+    longer = Window.partitionBy("kpi").orderBy(F.desc("minutes")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     so_far = Window.partitionBy("kpi").orderBy("minutes").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (counts.withColumn("at_risk", F.sum("ended").over(longer)).where("finished > 0")
             .select("kpi", "minutes", "at_risk", "finished",
