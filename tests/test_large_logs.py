@@ -5,6 +5,7 @@ import datetime as dt
 from workclock import jobs, schemas
 from workclock.operators import runs
 from workclock.plans import reports
+from workclock.streaming import jobs as stream_jobs
 
 from table_data import data_dir
 
@@ -46,3 +47,10 @@ def test_survival_sums_run_on(spark, capsys):
     found = reports.kpi_survival(running)
     assert "unboundedfollowing" not in plan(found, capsys).lower()
     assert sorted((r.minutes, r.at_risk) for r in found.collect()) == [(7, 2), (9, 1)]
+
+
+def test_stream_of_blocks_stores_no_runs_of_other_statuses(spark, tmp_path):
+    d = stored_log(spark, tmp_path, ["A", "B"] * 50 + ["BLOCK", "BLOCK", "A", "B"])
+    found = stream_jobs.streaming_block_intervals(spark, d, str(tmp_path / "out")).collect()
+    assert [r.block_us for r in found] == [60_000_000]
+    assert spark.read.parquet(str(tmp_path / "out" / "summaries")).count() == 3

@@ -151,7 +151,8 @@ def streaming_block_intervals(spark: SparkSession, tables_dir: str, out_dir: str
 
     def handle(batch, batch_id):
         accepted = _store_events(batch, out_dir, batch_id)
-        pieces = _summaries_of_touched(accepted, runs.run_pieces(_touched_days(accepted, out_dir)), out_dir, batch_id)
+        pieces = runs.pieces_of_status(runs.run_pieces(_touched_days(accepted, out_dir)), runs.BLOCK_STATUS)
+        pieces = _summaries_of_touched(accepted, pieces, out_dir, batch_id)
         blocks = runs.block_times(runs.blocked_runs_us(runs.joined_pieces(pieces)))
         blocks.write.mode("overwrite").parquet(_batch_path(out_dir, "blocks", batch_id))
         accepted.select("process_id").distinct().write.mode("overwrite").parquet(_batch_path(out_dir, "touched", batch_id))
