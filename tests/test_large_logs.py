@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from workclock import jobs, schemas
 from workclock.operators import runs
 from workclock.plans import reports
@@ -54,3 +56,10 @@ def test_stream_of_blocks_stores_no_runs_of_other_statuses(spark, tmp_path):
     found = stream_jobs.streaming_block_intervals(spark, d, str(tmp_path / "out")).collect()
     assert [r.block_us for r in found] == [60_000_000]
     assert spark.read.parquet(str(tmp_path / "out" / "summaries")).count() == 3
+
+
+def test_files_of_the_bucketed_log_hold_few_rows_however_small_they_are(spark, tmp_path):
+    d = stored_log(spark, tmp_path, ["A"] * 2000)
+    jobs.key_bucketed_write(spark, d, buckets=2, file_rows=100, path=str(tmp_path / "bucketed"))
+    sizes = spark.read.parquet(str(tmp_path / "bucketed")).groupBy(F.input_file_name()).count()
+    assert sizes.agg(F.max("count")).first()[0] < 300

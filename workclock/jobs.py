@@ -38,7 +38,7 @@ log_ = logging.getLogger(__name__)
 DEFAULT_ALLOWANCE_MINUTES = 480
 DEFAULT_THRESHOLD_MINUTES = 480
 DEFAULT_SUPPLIED_ALLOWANCE_MINUTES = 2400
-BUCKET_FILE_BYTES = 256 << 20
+BUCKET_FILE_BYTES, BUCKET_FILE_ROWS = 256 << 20, 1_000_000
 DEFAULT_DRIVER_SUPPORT = 0.05
 DEFAULT_CORRECTIONS = {dt.date(2025, 5, 2): [], dt.date(2025, 6, 14): [(9, 17)]}
 
@@ -128,18 +128,21 @@ def event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def key_bucketed_write(spark: SparkSession, tables_dir: str, buckets: int = 8, file_bytes: int = BUCKET_FILE_BYTES,
-                       table_name: str | None = None, path: str | None = None) -> DataFrame:
+                       file_rows: int = BUCKET_FILE_ROWS, table_name: str | None = None, path: str | None = None) -> DataFrame:
     """Store the log bucketed and sorted by process_id, then read the table back.
 
-    Rows are first dealt out by bucket and, within it, by event time into parts of about ``file_bytes``, each written as one
-    file by one task.  So the number of both follows the size of the log, and a hot process is written by several.
+    Rows are first dealt out by bucket and, within it, by event time into parts of about ``file_bytes`` or ``file_rows``,
+    whichever is less, each written as one file by one task.  So the number of both follows the size of the log, and a hot
+    process is written by several.  Rows count since a task sorts them unpacked, and a log may be stored in few bytes a row.
     """
-    files_per_bucket = max(1, -(-stored_bytes(spark, table_path(tables_dir, "process_tracking")) // (buckets * file_bytes)))
+    log = _raw_log(spark, tables_dir)
+    size = stored_bytes(spark, table_path(tables_dir, "process_tracking"))
+    files_per_bucket = max(1, -(-size // (buckets * file_bytes)), -(-log.count() // (buckets * file_rows)))
     path = path or new_output_dir(spark, "bucketed_log")
     table_name = table_name or "process_tracking_by_process_" + path.rstrip("/").rsplit("/", 1)[-1]
     bucket = F.pmod(F.hash("process_id"), F.lit(buckets))
     part = F.pmod(F.hash("event_datetime"), F.lit(files_per_bucket))
-    (_raw_log(spark, tables_dir).repartition(buckets * files_per_bucket, bucket, part)
+    (log.repartitionById(buckets * files_per_bucket, (bucket * files_per_bucket + part).cast("int"))
      .write.format("parquet").bucketBy(buckets, "process_id").sortBy("process_id").option("path", path).mode("overwrite").saveAsTable(table_name))
     return spark.table(table_name)
 
