@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from workclock import jobs, schemas
 from workclock.operators import runs
-from workclock.plans import reports
+from workclock.operators.calendar import WorkingClock
+from workclock.plans import backfill, reports
 from workclock.streaming import jobs as stream_jobs
 
 from table_data import data_dir
@@ -63,3 +64,10 @@ def test_files_of_the_bucketed_log_hold_few_rows_however_small_they_are(spark, t
     jobs.key_bucketed_write(spark, d, buckets=2, file_rows=100, path=str(tmp_path / "bucketed"))
     sizes = spark.read.parquet(str(tmp_path / "bucketed")).groupBy(F.input_file_name()).count()
     assert sizes.agg(F.max("count")).first()[0] < 300
+
+
+def test_backfill_is_dealt_out_to_the_tasks_asked_for(spark, capsys):
+    d = data_dir("sf0.001")
+    clock = WorkingClock.build(jobs._calendar(spark, d))
+    rows = backfill.kpis_by_load_date(jobs._raw_log(spark, d), clock, *jobs._config(spark, d), [dt.date(2030, 1, 1)], 37)
+    assert plan(rows, capsys).count(", 37), REPARTITION_BY_NUM") == 2

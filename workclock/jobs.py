@@ -39,6 +39,8 @@ DEFAULT_ALLOWANCE_MINUTES = 480
 DEFAULT_THRESHOLD_MINUTES = 480
 DEFAULT_SUPPLIED_ALLOWANCE_MINUTES = 2400
 BUCKET_FILE_BYTES, BUCKET_FILE_ROWS = 256 << 20, 1_000_000
+#: Stored bytes of the log that a task of the backfill takes; its bucket summaries of all load dates take some 60 times as much.
+BACKFILL_TASK_BYTES = 8 << 20
 DEFAULT_DRIVER_SUPPORT = 0.05
 DEFAULT_CORRECTIONS = {dt.date(2025, 5, 2): [], dt.date(2025, 6, 14): [(9, 17)]}
 
@@ -609,7 +611,9 @@ def kpi_backfill_by_load_date(spark: SparkSession, tables_dir: str, dates: list[
     if not dates:
         return spark.createDataFrame([], schemas.KPI_FACTS)
     clock = WorkingClock.build(_calendar(spark, tables_dir))
-    loads.replace_dates(backfill.kpis_by_load_date(_raw_log(spark, tables_dir), clock, *_config(spark, tables_dir), dates), target, dates)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-stored_bytes(spark, table_path(tables_dir, "process_tracking")) // BACKFILL_TASK_BYTES))
+    rows = backfill.kpis_by_load_date(_raw_log(spark, tables_dir), clock, *_config(spark, tables_dir), dates, tasks)
+    loads.replace_dates(rows, target, dates)
     return loads.read_facts(spark, target)
 
 

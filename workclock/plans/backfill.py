@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from workclock.operators.calendar import WorkingClock
 from workclock.operators.milestones import KpiPair, Rule
-from workclock.operators.ordered import bucketed_events, dealt_by_bucket
+from workclock.operators.ordered import bucketed_events
 from workclock.plans.kpis import check_rules, fact_rows, joined_summaries, summarised
 
 
@@ -24,24 +24,25 @@ def _from_until(dates: F.Column, start: F.Column, end: F.Column) -> F.Column:
 
 
 def kpis_by_load_date(log: DataFrame, clock: WorkingClock, rules: list[Rule], pairs: list[KpiPair],
-                      dates: list[dt.date]) -> DataFrame:
+                      dates: list[dt.date], tasks: int) -> DataFrame:
     """KPI fact rows per load date D and process, from the rows inserted before D.
 
-    Rows without an insert_date count at no date.
+    Rows without an insert_date count at no date.  The work is dealt out to so many ``tasks``, which should grow with the log:
+    summaries are small when shuffled, but take much memory once they are laid out for each load date.
     """
     check_rules(rules, pairs)
     all_dates = F.array(*[F.lit(d).cast("date") for d in sorted(set(dates))])
     # The first load date that sees a row.
     seen = F.array_min(F.filter(all_dates, lambda d: F.col("insert_date") < d.cast("timestamp_ntz")))
     events = bucketed_events(log.withColumn("_seen", seen).where("_seen IS NOT NULL").drop("insert_date", "update_date"))
-    events = dealt_by_bucket(clock.attach(events, "t_us", "w"))
+    events = clock.attach(events, "t_us", "w").repartition(tasks, "process_id", "bucket")
     in_bucket = Window.partitionBy("process_id", "bucket")
     versions = (events.withColumn("_versions", F.collect_set("_seen").over(in_bucket))
                 .withColumn("load_date", _from_until(F.col("_versions"), F.col("_seen"), F.lit(None).cast("date"))))
     buckets = summarised(versions.drop("_versions", "_seen"), rules, version=("load_date",))
     changes = F.collect_set("load_date").over(Window.partitionBy("process_id"))
     until = F.lead("load_date").over(in_bucket.orderBy("load_date"))
-    valid = (buckets.withColumn("_until", until).withColumn("_changes", changes)
+    valid = (buckets.withColumn("_until", until).repartition(tasks, "process_id").withColumn("_changes", changes)
              .withColumn("load_date", _from_until(F.col("_changes"), F.col("load_date"), F.col("_until"))))
     net = joined_summaries(valid.drop("_changes", "_until"), rules, version=("load_date",))
     until = F.lead("load_date").over(Window.partitionBy("process_id").orderBy("load_date"))
