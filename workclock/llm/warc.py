@@ -183,4 +183,4 @@ def archived_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     whole = lambda name: F.coalesce(f"held.{name}", f"response.{name}").alias(name)
     return (captures.join(holders, captures.response.refers_to == holders.holder, "left")
             .select("page_id", whole("payload_bytes"), whole("payload_digest"), F.col("response.type").alias("record_type"),
-                    F.col("holder_page").alias("refers_to"), "capture", "request", "metadata", "response.date", "response.http_head"))
+                    F.col("holder_page").alias("refers_to"), "capture", "request", "metadata", "response.http_head"))
