@@ -36,6 +36,11 @@ def test_numbers_of_blocks_come_from_the_same_runs(spark, capsys):
     assert plan(runs.block_ordinals(log), capsys).count("FileScan") == 2  # ranks, and rows of earlier buckets
 
 
+def test_pairs_of_blocks_come_from_the_same_runs(spark, capsys):
+    log = jobs._log(spark, data_dir("sf0.001"))
+    assert plan(runs.positive_block_filter(runs.block_pairing(log)), capsys).count("FileScan") == 2
+
+
 def test_blocks_are_numbered_across_days(spark, tmp_path):
     d = stored_log(spark, tmp_path, (["BLOCK"] * 900 + ["A"] * 2) * 4 + ["BLOCK"])
     found = {(r.boundary, r.block_no): r["at"] for r in jobs.block_ordinals(spark, d).collect()}
