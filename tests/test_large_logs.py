@@ -31,6 +31,11 @@ def test_blocked_runs_order_the_log_once(spark, capsys):
     assert plan(runs.blocked_intervals_us(log), capsys).count("FileScan") == 1
 
 
+def test_blocked_runs_are_found_without_grouping_or_contents(spark, capsys):
+    found = plan(runs.blocked_intervals_us(jobs._log(spark, data_dir("sf0.001"))), capsys)
+    assert "Aggregate" not in found and "content" not in found
+
+
 def test_numbers_of_blocks_come_from_the_same_runs(spark, capsys):
     log = jobs._log(spark, data_dir("sf0.001"))
     assert plan(runs.block_ordinals(log), capsys).count("FileScan") == 2  # ranks, and rows of earlier buckets

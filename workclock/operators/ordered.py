@@ -32,6 +32,8 @@ from workclock.functions.time import DAY_US, epoch_us, floor_div
 # few events, each in an hour of its own, so narrower buckets would make almost as many summary rows as there are events.
 SPLIT_US = DAY_US
 
+LOT = "_lot"
+
 EVENT_ORDER = ["t_us", "process_status", "content"]
 
 
@@ -56,6 +58,15 @@ def dealt_by_bucket(df: DataFrame, bucket: str = "bucket") -> DataFrame:
     return df.repartition("process_id", bucket)
 
 
+def with_lot(df: DataFrame, bucket: str = "bucket") -> DataFrame:
+    """``df`` with a hash of (process_id, bucket) as ``LOT``.
+
+    A window partitioned by it before these two has the same groups, but sorts faster: Spark compares the first eight bytes
+    of the first column at once, and process ids often have these in common.
+    """
+    return df.withColumn(LOT, F.xxhash64("process_id", bucket))
+
+
 def bucket_window(*version: str) -> Window:
     """Level-1 window; ``version`` columns keep several states of one bucket apart."""
     return Window.partitionBy("process_id", "bucket", *version).orderBy(*EVENT_ORDER)
@@ -97,10 +108,11 @@ def rank_within_process(df: DataFrame, order_cols: list[str], out: str, split_us
     same shuffled rows, and what is behind ``df`` runs once.
     """
     b = "_px_bucket"
-    rank = F.row_number().over(Window.partitionBy("process_id", b).orderBy(*order_cols))
-    ranked = dealt_by_bucket(df.withColumn(b, floor_div(order_cols[0], split_us)), b).withColumn("_px_rank", rank)
+    lot = [LOT, "process_id", b]
+    rank = F.row_number().over(Window.partitionBy(*lot).orderBy(*order_cols))
+    ranked = with_lot(df.withColumn(b, floor_div(order_cols[0], split_us)), b).repartition(*lot).withColumn("_px_rank", rank)
     before = F.sum("_px_rows").over(Window.partitionBy("process_id").orderBy(b).rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (ranked.groupBy("process_id", b).agg(F.max("_px_rank").alias("_px_rows"))
-               .select("process_id", b, F.coalesce(before, F.lit(0)).alias("_px_offset")))
-    return (ranked.join(offsets, ["process_id", b]).withColumn(out, (F.col("_px_offset") + F.col("_px_rank")).cast("int"))
-            .drop(b, "_px_rank", "_px_offset"))
+    offsets = (ranked.groupBy(*lot).agg(F.max("_px_rank").alias("_px_rows"))
+               .select(*lot, F.coalesce(before, F.lit(0)).alias("_px_offset")))
+    return (ranked.join(offsets, lot).withColumn(out, (F.col("_px_offset") + F.col("_px_rank")).cast("int"))
+            .drop(LOT, b, "_px_rank", "_px_offset"))

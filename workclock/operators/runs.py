@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workclock.functions.time import epoch_us, from_epoch_us
-from workclock.operators.ordered import SPLIT_US, bucket_window, dealt_by_bucket, rank_within_process, timed_events
+from workclock.operators.ordered import LOT, SPLIT_US, bucket_window, dealt_by_bucket, rank_within_process, timed_events, with_lot
 
 BLOCK_STATUS = "BLOCK"
 
@@ -138,7 +138,8 @@ def status_runs(log: DataFrame, split_us: int = SPLIT_US) -> DataFrame:
 def blocked_intervals_us(log: DataFrame, block_status: str = BLOCK_STATUS,
                          split_us: int = SPLIT_US) -> DataFrame:
     """Blocked periods as (process_id, bs_us, be_us)."""
-    return blocked_runs_us(_block_runs(log, block_status, split_us), block_status)
+    return (_block_runs(log, block_status, split_us).where("followed and last_us > start_us")
+            .select("process_id", F.col("start_us").alias("bs_us"), F.col("last_us").alias("be_us")))
 
 
 def blocked_runs_us(runs: DataFrame, block_status: str = BLOCK_STATUS) -> DataFrame:
@@ -162,8 +163,37 @@ def block_times(blocks: DataFrame) -> DataFrame:
 
 
 def _block_runs(log: DataFrame, block_status: str, split_us: int) -> DataFrame:
-    runs = joined_pieces(pieces_of_status(run_pieces(log, split_us), block_status))
-    return runs.filter(F.col("process_status") == F.lit(block_status))
+    """Runs of one status as (process_id, start_us, last_us, followed); ``followed`` tells whether any event comes after.
+
+    Events of equal time are ordered by status, so all that is needed of a status is on which side of the blocked one it
+    stands.  Each bucket keeps its pieces of blocked runs and, if that isn't blocked, its first event.  These rows suffice
+    to join pieces across bucket edges, as in ``joined_pieces``.
+    """
+    status = F.col("process_status")
+    side = F.coalesce(F.when(status == F.lit(block_status), 1).when(status > F.lit(block_status), 2), F.lit(0)).cast("byte")
+    ev = with_lot(dealt_by_bucket(timed_events(log, split_us).select("process_id", "bucket", "t_us", side.alias("side"))), "bucket")
+    w = Window.partitionBy(LOT, "process_id", "bucket").orderBy("t_us", "side")
+    blocked = F.col("side") == 1
+    marked = (ev.withColumn("_prev", F.lag("side").over(w)).withColumn("_next", F.lead("side").over(w))
+              .withColumn("_opens", blocked & ~F.col("_prev").eqNullSafe(F.lit(1)))
+              .withColumn("_closes", blocked & ~F.col("_next").eqNullSafe(F.lit(1)))
+              .withColumn("_first", F.col("_prev").isNull())
+              .where("_opens or _closes or _first"))
+    # What is left of a piece are its first and last event, or the only one.
+    opened = lambda column: F.when(F.col("_closes") & ~F.col("_opens"), F.lag(column).over(w)).otherwise(F.col(column))
+    pieces = (marked.select("process_id", "bucket", "side", "_closes", opened("t_us").alias("first_us"), F.col("t_us").alias("last_us"),
+                            opened("_first").alias("is_first"), F.col("_next").isNull().alias("is_last"))
+              .where(F.col("_closes") | ~blocked))
+    complete_in = F.when(~F.col("is_first") & ~F.col("is_last"), F.col("bucket"))
+    pieces = with_lot(pieces.withColumn("_complete_in", complete_in).withColumn("_enters", blocked & F.col("is_first"))
+                      .withColumn("_leaves", blocked & F.col("is_last")), "_complete_in")
+    w2 = Window.partitionBy(LOT, "process_id", "_complete_in").orderBy("first_us", "side")
+    joined = (pieces.withColumn("_goes_on", F.col("_leaves") & F.coalesce(F.lead("_enters").over(w2), F.lit(False)))
+              .withColumn("_cont", F.col("_enters") & F.coalesce(F.lag("_leaves").over(w2), F.lit(False)))
+              .withColumn("followed", ~F.col("is_last") | F.lead(F.lit(1)).over(w2).isNotNull())
+              .where(blocked & ~(F.col("_cont") & F.col("_goes_on"))))
+    start = F.when(F.col("_cont"), F.lag("first_us").over(w2)).otherwise(F.col("first_us"))
+    return joined.withColumn("start_us", start).where(~F.col("_goes_on")).select("process_id", "start_us", "last_us", "followed")
 
 
 def block_starts(log: DataFrame, block_status: str = BLOCK_STATUS, split_us: int = SPLIT_US) -> DataFrame:
@@ -174,7 +204,7 @@ def block_starts(log: DataFrame, block_status: str = BLOCK_STATUS, split_us: int
 
 def block_ends(log: DataFrame, block_status: str = BLOCK_STATUS, split_us: int = SPLIT_US) -> DataFrame:
     """Last event of every blocked run that has a later event after it."""
-    return (_block_runs(log, block_status, split_us).filter(F.col("end_us").isNotNull())
+    return (_block_runs(log, block_status, split_us).where("followed")
             .select("process_id", from_epoch_us(F.col("last_us")).alias("be")))
 
 
@@ -184,7 +214,7 @@ def _numbered_block_runs(log: DataFrame, block_status: str, split_us: int) -> Da
     Runs of one process neither overlap nor share a time, and only its last can lack an end.  So the n-th start and the n-th
     end are those of the n-th run.
     """
-    be = F.when(F.col("end_us").isNotNull(), F.col("last_us"))
+    be = F.when(F.col("followed"), F.col("last_us"))
     runs = _block_runs(log, block_status, split_us).select("process_id", F.col("start_us").alias("bs_us"), be.alias("be_us"))
     return rank_within_process(runs, ["bs_us", "be_us"], "block_no", split_us).select(
         "process_id", "block_no", from_epoch_us(F.col("bs_us")).alias("bs"), from_epoch_us(F.col("be_us")).alias("be"))
