@@ -18,6 +18,12 @@ def plan(df, capsys):
     return capsys.readouterr().out
 
 
+def windows_run(df):
+    """How many windows the finished query computed; shuffled rows that it used again don't count."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Window ")
+
+
 def stored_log(spark, folder, statuses):
     """A made-up log of one process with an event a minute."""
     start = dt.datetime(2025, 3, 3, 8)
@@ -46,6 +52,12 @@ def test_pairs_of_blocks_come_from_the_same_runs(spark, capsys):
     assert plan(runs.positive_block_filter(runs.block_pairing(log)), capsys).count("FileScan") == 2
 
 
+def test_numbering_blocks_finds_them_once(spark):
+    log = jobs._log(spark, data_dir("sf0.001"))
+    # Ranks within days, for both sides of a join, and numbers of earlier days.
+    assert windows_run(runs.block_pairing(log)) <= windows_run(runs.blocked_intervals_us(log)) + 3
+
+
 def test_blocks_are_numbered_across_days(spark, tmp_path):
     d = stored_log(spark, tmp_path, (["BLOCK"] * 900 + ["A"] * 2) * 4 + ["BLOCK"])
     found = {(r.boundary, r.block_no): r["at"] for r in jobs.block_ordinals(spark, d).collect()}

@@ -110,7 +110,9 @@ def rank_within_process(df: DataFrame, order_cols: list[str], out: str, split_us
     b = "_px_bucket"
     lot = [LOT, "process_id", b]
     rank = F.row_number().over(Window.partitionBy(*lot).orderBy(*order_cols))
-    ranked = with_lot(df.withColumn(b, floor_div(order_cols[0], split_us)), b).repartition(*lot).withColumn("_px_rank", rank)
+    # Dropping these rows here lets both sides of the join read the same shuffled rows.
+    df = df.withColumn(b, floor_div(order_cols[0], split_us)).where(F.col("process_id").isNotNull() & F.col(b).isNotNull())
+    ranked = with_lot(df, b).repartition(*lot).withColumn("_px_rank", rank)
     before = F.sum("_px_rows").over(Window.partitionBy("process_id").orderBy(b).rowsBetween(Window.unboundedPreceding, -1))
     offsets = (ranked.groupBy(*lot).agg(F.max("_px_rank").alias("_px_rows"))
                .select(*lot, F.coalesce(before, F.lit(0)).alias("_px_offset")))
