@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workclock.llm import decontamination, line_dedup, mixing, near_duplicates, toxicity
-from workclock.llm.texts import read, stored, words
+from workclock.llm.texts import read, words
+from workclock.session import stored
 
 
 def _apart(docs: DataFrame, *used: str) -> DataFrame:

@@ -32,6 +32,10 @@ def stored_log(spark, folder, statuses):
     return str(folder)
 
 
+def test_the_forecast_reads_a_row_per_process(spark, capsys):
+    assert "event_datetime" not in plan(jobs.remaining_time_forecast(spark, data_dir("sf0.001")), capsys)
+
+
 def test_blocked_runs_order_the_log_once(spark, capsys):
     log = jobs._log(spark, data_dir("sf0.001"))
     assert plan(runs.blocked_intervals_us(log), capsys).count("FileScan") == 1

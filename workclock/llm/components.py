@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workclock.llm.hot_keys import join_counted
-from workclock.llm.texts import stored
+from workclock.session import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

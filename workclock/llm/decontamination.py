@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workclock.llm.texts import read, stored
+from workclock.llm.texts import read
+from workclock.session import stored
 
 WINDOW = 10
 #: A word in a text as it was, capitals included.

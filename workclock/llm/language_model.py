@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workclock.llm.texts import lower_words, read, stored
+from workclock.llm.texts import lower_words, read
+from workclock.session import stored
 
 #: Stands for the end of a text; no word holds a space.
 END = b" "

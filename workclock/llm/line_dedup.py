@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workclock.llm.texts import read, stored
+from workclock.llm.texts import read
+from workclock.session import stored
 
 MIN_SITES = 10
 #: log2 of the buckets of a sketch, and its standard error.

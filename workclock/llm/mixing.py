@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from workclock.llm.texts import read, stored, words
+from workclock.llm.texts import read, words
+from workclock.session import stored
 
 #: Weights of the sources in code-point order, repeating.
 WEIGHTS = (3, 1, 2)

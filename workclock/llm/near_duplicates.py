@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from workclock.llm.components import connected_components
 from workclock.llm.hot_keys import join_counted
-from workclock.llm.texts import lower_words, read, stored
+from workclock.llm.texts import lower_words, read
+from workclock.session import stored
 
 SHINGLE = 4
 MAX_BITS = 4

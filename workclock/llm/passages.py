@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from workclock.llm.texts import read, stored
+from workclock.llm.texts import read
+from workclock.session import stored
 
 #: A random 16-bit number for each byte; shifts leave a byte's share in the hash for the next 16 bytes.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) >> 16 for b in range(256)], np.uint16)

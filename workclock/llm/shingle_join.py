@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workclock.llm.components import connected_components
-from workclock.llm.texts import lower_words, read, stored
+from workclock.llm.texts import lower_words, read
+from workclock.session import stored
 
 SHINGLE = 4
 #: Sets are similar if 100 times their intersection is at least this many times their union.

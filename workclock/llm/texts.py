@@ -7,7 +7,6 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workclock.session import new_output_dir
 from workclock.sources.tables import table_path
 
 #: Characters that part words: space, tab, line feed, vertical tab, form feed and carriage return.
@@ -29,13 +28,3 @@ def words(text: Column) -> Column:
 def lower_words(text: str | None) -> list[bytes]:
     """The words of a text in UTF-8 with A-Z in lower case; ``bytes.split`` parts at the same six characters."""
     return (text or "").encode("utf-8", "surrogatepass").translate(ASCII_LOWER).split()
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once under the cluster's shared folder and read again.
-
-    Later steps then neither repeat the work behind it nor depend on the executors that did it.
-    """
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,8 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workclock.llm.texts import read, stored
-from workclock.session import new_output_dir
+from workclock.llm.texts import read
+from workclock.session import new_output_dir, stored
 
 #: Payloads of fewer bytes are always archived in full.
 LEAST_REVISIT = 1000

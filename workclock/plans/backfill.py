@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from workclock.operators.calendar import WorkingClock
 from workclock.operators.milestones import KpiPair, Rule
 from workclock.operators.ordered import bucketed_events
-from workclock.plans.kpis import check_rules, fact_rows, joined_summaries, summarised
+from workclock.plans.kpis import check_rules, fact_rows, joined_summaries, marked, summarised
 
 
 def _from_until(dates: F.Column, start: F.Column, end: F.Column) -> F.Column:
@@ -39,7 +39,7 @@ def kpis_by_load_date(log: DataFrame, clock: WorkingClock, rules: list[Rule], pa
     in_bucket = Window.partitionBy("process_id", "bucket")
     versions = (events.withColumn("_versions", F.collect_set("_seen").over(in_bucket))
                 .withColumn("load_date", _from_until(F.col("_versions"), F.col("_seen"), F.lit(None).cast("date"))))
-    buckets = summarised(versions.drop("_versions", "_seen"), rules, version=("load_date",))
+    buckets = summarised(marked(versions, rules, version=("load_date",)), rules, version=("load_date",))
     changes = F.collect_set("load_date").over(Window.partitionBy("process_id"))
     until = F.lead("load_date").over(in_bucket.orderBy("load_date"))
     valid = (buckets.withColumn("_until", until).repartition(tasks, "process_id").withColumn("_changes", changes)

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from workclock.functions.time import DAY_US, HOUR_US, epoch_us, floor_div, from_epoch_us, week_monday
+from workclock.functions.time import DAY_US, HOUR_US, epoch_us, floor_div, from_epoch_us, round_minutes, week_monday
 from workclock.operators.calendar import WorkingClock, inverse_clock, valid_hours
 from workclock.operators.milestones import KpiPair, Rule, milestone_pivot, milestones_long, rule_match, spans
 from workclock.operators.net_time import blocked_valid_us, net_working_time
@@ -20,7 +20,9 @@ from workclock.operators.ordered import (
     EVENT_ORDER, SPLIT_US, bucket_window, dealt_by_bucket, prefix_within_process, process_window, timed_events,
 )
 from workclock.operators.runs import blocked_intervals_us, runs_us
+from workclock.plans.kpis import milestone_net_clock, net_reading
 from workclock.schemas import KPI_FACTS
+from workclock.session import stored
 
 
 def _last_event_struct() -> tuple[F.Column, F.Column]:
@@ -502,29 +504,29 @@ def remaining_time_forecast(log: DataFrame, clock: WorkingClock, rules: list[Rul
     it, never below zero.  Stages with no completed example give NULL.
     """
     first, last = rules[0], rules[-1]
-    log = log.filter(F.col("event_datetime") <= F.lit(as_of).cast("timestamp_ntz"))
-    pivot = milestone_pivot(log, rules)
-    reached = milestones_long(pivot, rules)
-    blocks = blocked_intervals_us(log, split_us=split_us)
-    done = pivot.filter(F.col(first.column).isNotNull() & F.col(last.column).isNotNull()).select(
-        "process_id", F.col(last.column).alias("done_at"))
-    examples = (reached.filter(F.col("milestone") != F.lit(last.milestone)).join(done, "process_id")
-                .filter(F.col("at") <= F.col("done_at"))
-                .withColumn("key", F.concat_ws("\u0000", "process_id", "milestone")))
-    left = net_working_time(examples, clock, blocks, ["key", "process_id"], "at", "done_at")
-    model = (examples.select("key", "milestone").join(left, "key")
-             .groupBy("milestone").agg(F.count("*").alias("trained_on"),
-                                       F.percentile_approx("minutes", 0.5, accuracy).alias("median_minutes")))
-    open_ = pivot.filter(F.col(first.column).isNotNull() & F.col(last.column).isNull())
-    stage_of = F.max_by(F.struct("milestone", "at"), F.struct("at", "milestone"))
-    stages = (reached.join(open_.select("process_id"), "process_id").groupBy("process_id")
-              .agg(stage_of.alias("s"))
-              .select("process_id", F.col("s.milestone").alias("stage"), F.col("s.at").alias("stage_at"),
-                      F.lit(as_of).cast("timestamp_ntz").alias("as_of")))
-    spent = net_working_time(stages, clock, blocks, ["process_id"], "stage_at", "as_of")
-    return (stages.join(spent.select("process_id", F.col("minutes").alias("elapsed_minutes")), "process_id")
-            .join(model, F.col("stage") == F.col("milestone"), "left")
-            .select("process_id", "stage", "stage_at", "elapsed_minutes",
+    now = F.lit(as_of).cast("timestamp_ntz")
+    net = milestone_net_clock(log.filter(F.col("event_datetime") <= now), clock, rules, split_us=split_us, settled=True)
+    done_us = F.col(f"{last.column}_us")
+    # One row per process; both the model and the forecast read it.
+    net = stored(net.where(F.col(f"{first.column}_us").isNotNull()).select(
+        "process_id", "settled", done_us.alias("done_us"), F.coalesce(done_us, epoch_us(now)).alias("until_us"),
+        F.col(f"{last.column}_n").alias("until_n"), F.array(*[
+            F.struct(F.col(f"{r.column}_us").alias("at_us"), F.lit(r.milestone).alias("milestone"), F.col(f"{r.column}_n").alias("n"))
+            for r in rules]).alias("reached")), "milestone_clocks")
+
+    def timed(spans: DataFrame) -> DataFrame:
+        read = clock.attach_many(spans, [("at_us", "_w_at"), ("until_us", "_w_until")])
+        return read.withColumn("minutes", round_minutes(net_reading("until_n", "_w_until") - net_reading("n", "_w_at")))
+
+    examples = (net.select("settled", "until_us", "until_n", "done_us", F.inline("reached"))
+                .where((F.col("at_us") <= F.col("done_us")) & (F.col("milestone") != F.lit(last.milestone))))
+    model = timed(examples).groupBy("milestone").agg(F.count("*").alias("trained_on"),
+                                                     F.percentile_approx("minutes", 0.5, accuracy).alias("median_minutes"))
+    stages = net.where("done_us is null").withColumn("stage", F.array_max("reached")).select(
+        "process_id", "settled", "until_us", "until_n", "stage.*")
+    return (timed(stages).withColumnsRenamed({"milestone": "stage", "minutes": "elapsed_minutes"})
+            .join(F.broadcast(model), F.col("stage") == F.col("milestone"), "left")  # a row per milestone
+            .select("process_id", "stage", from_epoch_us("at_us").alias("stage_at"), "elapsed_minutes",
                     F.greatest(F.lit(0), F.col("median_minutes") - F.col("elapsed_minutes")).cast("int")
                     .alias("forecast_remaining_minutes"),
                     F.coalesce("trained_on", F.lit(0)).cast("long").alias("trained_on")))
