@@ -32,6 +32,12 @@ def stored_log(spark, folder, statuses):
     return str(folder)
 
 
+def test_running_spans_are_timed_in_one_pass(spark, capsys):
+    log, clock = jobs._log(spark, data_dir("sf0.001")), WorkingClock.build(jobs._calendar(spark, data_dir("sf0.001")))
+    found = plan(reports.running_minutes(log, clock, *jobs._config(spark, data_dir("sf0.001"))), capsys)
+    assert sum("FileScan" in line and "process_id" in line for line in found.splitlines()) == 1
+
+
 def test_the_forecast_reads_a_row_per_process(spark, capsys):
     assert "event_datetime" not in plan(jobs.remaining_time_forecast(spark, data_dir("sf0.001")), capsys)
 

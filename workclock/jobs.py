@@ -737,8 +737,8 @@ def breach_drivers(spark: SparkSession, tables_dir: str, allowances: dict[str, i
     lo, hi = F.least("start_at", "until"), F.greatest("start_at", "until")
     judged = running.withColumn("breached", F.col("minutes") > allowed).where("breached or end_at is not null")
     folder = new_output_dir(spark, "breach_outcomes")
-    judged.select("process_id", "kpi", epoch_us(lo).alias("lo_us"), epoch_us(hi).alias("hi_us"), "breached").write.parquet(folder)
-    outcomes = spark.read.schema("process_id string, kpi string, lo_us long, hi_us long, breached boolean").parquet(folder)
+    judged.select("process_id", "kpi", lo.alias("lo"), hi.alias("hi"), "breached").write.parquet(folder)
+    outcomes = spark.read.schema("process_id string, kpi string, lo timestamp_ntz, hi timestamp_ntz, breached boolean").parquet(folder)
     drivers = breaches.span_drivers(outcomes.drop("breached"), log, read_table(spark, tables_dir, "block_windows"))
     return breaches.breach_drivers(outcomes, drivers, support)
 

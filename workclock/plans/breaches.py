@@ -12,19 +12,21 @@ from workclock.session import new_output_dir
 
 
 def span_drivers(spans: DataFrame, log: DataFrame, windows: DataFrame) -> DataFrame:
-    """(process_id, kpi, drivers): what happened within each span (process_id, kpi, lo_us, hi_us), as a sorted set.
+    """(process_id, kpi, drivers): what happened within each span (process_id, kpi, lo, hi), as a sorted set.
 
     ``status:`` stands before the status of each event strictly inside, ``reason:`` before the lower-case reason of each
     supplied window that shares time with the span.  NULLs give none.
     """
+    at = F.col("event_datetime")
     events = (log.where("process_id is not null and process_status is not null and event_datetime is not null")
-              .select("process_id", epoch_us("event_datetime").alias("from_us"), epoch_us("event_datetime").alias("to_us"),
-                      F.concat(F.lit("status:"), "process_status").alias("driver")))
-    held = (windows.select("process_id", epoch_us("block_start").alias("from_us"), epoch_us("block_end").alias("to_us"),
+              .select("process_id", at.alias("since"), at.alias("until"), F.concat(F.lit("status:"), "process_status").alias("driver")))
+    held = (windows.select("process_id", F.col("block_start").alias("since"), F.col("block_end").alias("until"),
                            F.concat(F.lit("reason:"), F.lower("reason")).alias("driver"))
-            .where("process_id is not null and driver is not null and from_us < to_us"))
-    inside = events.unionByName(held).join(spans, "process_id").where("from_us < hi_us and to_us > lo_us and lo_us < hi_us")
-    return inside.groupBy("process_id", "kpi").agg(F.array_sort(F.collect_set("driver")).alias("drivers"))
+            .where("process_id is not null and driver is not null and since < until"))
+    # A process has few spans, so looking them up by hash saves sorting the log.
+    inside = (events.unionByName(held).join(spans.where("lo < hi").hint("shuffle_hash"), "process_id")
+              .where("since < hi and until > lo").select("process_id", "kpi", "driver").distinct())
+    return inside.groupBy("process_id", "kpi").agg(F.sort_array(F.collect_list("driver")).alias("drivers"))
 
 
 def breach_drivers(outcomes: DataFrame, drivers: DataFrame, support: float) -> DataFrame:

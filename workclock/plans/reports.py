@@ -97,13 +97,17 @@ def running_minutes(log: DataFrame, clock: WorkingClock, rules: list[Rule], pair
 
     A span without its end milestone is measured up to the latest event of the log.
     """
-    now = log.agg(F.max("event_datetime").alias("now"))
-    started = (spans(milestone_pivot(log, rules), rules, pairs, complete_only=False)
-               .filter(F.col("start_at").isNotNull()).select("process_id", "kpi", "start_at", "end_at")
-               .crossJoin(now))  # one row
-    started = started.select("process_id", "kpi", "start_at", "end_at", F.coalesce("end_at", "now").alias("until"))
-    used = net_working_time(started, clock, blocked_intervals_us(log, split_us=split_us), ["process_id", "kpi"], "start_at", "until")
-    return started.join(used.select("process_id", "kpi", "minutes"), ["process_id", "kpi"])
+    now = log.agg(epoch_us(F.max("event_datetime")).alias("now_us"))
+    of = {r.milestone: r.column for r in rules}
+    each = F.array(*[F.struct(F.lit(p.name).alias("kpi"), *[F.col(f"{of[milestone]}_{what}").alias(f"{end}_{what}") for end, milestone in (
+        ("start", p.start), ("end", p.end)) for what in ("us", "n")]) for p in pairs])
+    started = (milestone_net_clock(log, clock, rules, split_us=split_us, settled=True)
+               .select("process_id", "settled", F.inline(each)).where("start_us is not null").crossJoin(now)  # one row
+               .withColumn("until_us", F.coalesce("end_us", "now_us")))
+    read = clock.attach_many(started, [("start_us", "_w_start"), ("until_us", "_w_until")])
+    return read.select("process_id", "kpi", from_epoch_us("start_us").alias("start_at"), from_epoch_us("end_us").alias("end_at"),
+                       from_epoch_us("until_us").alias("until"),
+                       round_minutes(net_reading("end_n", "_w_until") - net_reading("start_n", "_w_start")).alias("minutes"))
 
 
 def sla_compliance_weekly(log: DataFrame, clock: WorkingClock, rules: list[Rule], pairs: list[KpiPair],
