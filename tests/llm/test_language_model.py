@@ -5,9 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from workclock.llm.language_model import DISCOUNTS, STRENGTHS, fit, score, seat
+from workclock.llm.language_model import DISCOUNTS, STRENGTHS, fit, packed, score, seat, summed, tokens, unpacked
+from workclock.llm.texts import lower_words
 
 
 def corpus(n, seed):
@@ -61,6 +63,36 @@ def test_held_out_texts_and_the_base_score(spark, model):
         assert (other.base_score, other.score) == pytest.approx((r.base_score, r.score), rel=1e-5)
 
 
+def test_rare_words_are_learnt_like_common_ones(spark, model):
+    table = spark.createDataFrame(corpus(200, 2) + corpus(50, 1), "doc_id long, text string")
+    texts = spark.createDataFrame(corpus(400, 1), "doc_id long, text string")
+    all_common = {tuple(r)[:3]: r for r in score(table, model).collect()}
+    for common_words in (0, 30):
+        learnt = fit(texts, common_words=common_words)
+        assert learnt.words.count() == model.words.count() and learnt.pairs.count() == model.pairs.count()
+        for r in score(table, learnt).collect():
+            other = all_common[tuple(r)[:3]]
+            assert (r.base_score, r.score) == (pytest.approx(other.base_score), pytest.approx(other.score, rel=0.03))
+
+
+def test_word_pairs_take_few_bytes():
+    # As many pairs as words of a large corpus: written as two hashes and a count, each would take 17 bytes or more.
+    rng = np.random.default_rng(1)
+    c, h = (np.minimum(rng.zipf(1.3, 300_000), 1 << 20) for _ in range(2))
+    (c, h), (n,) = summed([c, h], [np.ones(len(c), np.int64)])
+    rows = pa.table({name: [packed(x)] for name, x in (("c", c), ("h", h), ("n", n))})
+    assert all((unpacked(rows, name) == x).all() for name, x in (("c", c), ("h", h), ("n", n)))
+    assert sum(len(rows[name][0].as_py()) for name in ("c", "h", "n")) < 5 * len(c)
+
+
+def test_tokens_are_words_and_ends():
+    texts = ["  A\x0bb\x1cc É ", None, "", " \t", "a a"]
+    hashes, ids, begins = tokens(pa.array(texts))
+    words = [w for t in texts for w in (*(w.decode() for w in lower_words(t)), "")]
+    assert begins.tolist() == [0, 4, 5, 6, 7, 10] and len(words) == len(ids) == 10
+    assert len(set(zip(words, hashes[ids].tolist()))) == len(set(words)) == len(hashes)
+
+
 def test_seating_follows_the_expected_number_of_tables():
     rng, customers, opens = np.random.default_rng(1), 300, 5.0
     expected = 1.0
